@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -20,45 +21,34 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalize(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
-            out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
-        elif pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object:
-            out[c] = s.map(lambda x: tuple(x) if isinstance(x, (list, tuple)) or hasattr(x, "tolist") else x)
-    return out
+def _norm(x):
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return None
+    if isinstance(x, decimal.Decimal):
+        x = float(x)
+    if isinstance(x, float):
+        return round(x, 6)
+    if isinstance(x, (list, tuple)):
+        return tuple(_norm(v) for v in x)
+    if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+        return x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return x
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    def norm(x):
-        if x is None or (isinstance(x, float) and math.isnan(x)):
-            return None
-        if isinstance(x, float):
-            return round(x, 6)
-        if hasattr(x, "tolist"):
-            x = x.tolist()
-        if isinstance(x, list):
-            return tuple(x)
-        if isinstance(x, pd.Timestamp):
-            return x.to_pydatetime()
-        return x
-
-    return sorted((tuple(norm(v) for v in r) for r in df.itertuples(index=False, name=None)),
-                  key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))
+def rows_of(rows) -> list[tuple]:
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    return list(pdf.columns), rows_of(_normalize(pdf))
+    return list(df.columns), rows_of(tuple(r) for r in df.collect())
 
 
 def sql_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = duck(tables_dir).sql(sql).df()
-    return list(pdf.columns), rows_of(_normalize(pdf))
+    con = duck(tables_dir)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, rows_of(cur.fetchall())
 
 
 def assert_same(df: DataFrame, tables_dir: str, sql: str) -> None:

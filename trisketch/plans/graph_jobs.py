@@ -414,7 +414,7 @@ def color_estimates_per_run(spark: SparkSession, tables_dir: str, colors: int =
 
 
 MEDIAN_TRIANGLE_ESTIMATE_SQL = COLOR_ESTIMATES_PER_RUN_SQL.replace(
-    "SELECT graphs.graph, CAST(r.run", "runs AS (SELECT graphs.graph, CAST(r.run", 1) + """)
+    "SELECT graphs.graph, CAST(r.run", ", runs AS (SELECT graphs.graph, CAST(r.run", 1) + """)
 SELECT graph, CAST(count(*) AS INTEGER) AS runs, CAST(trunc(median(estimate)) AS BIGINT) AS estimate
 FROM runs GROUP BY graph"""
 
