@@ -531,15 +531,43 @@ def physical_partition_estimate(spark: SparkSession, tables_dir: str, parts: int
 
 # ---------------------------------------------------------------- reports
 
-def _estimator_rows(e: DataFrame, simple: DataFrame, rows: list[HashRow], colors: int) -> DataFrame:
-    color = T.median_estimate(_per_run(e, simple, rows, colors))
-    part_est = _part_estimate(e, simple, rows[0], colors)
-    return (color.select("graph", F.lit("color").alias("method"), "runs", F.col("estimate").alias("triangles"))
-            .unionByName(part_est.select("graph", F.lit("part").alias("method"), F.lit(1).alias("runs"),
-                                         F.col("estimate").alias("triangles"))))
+REPORT_METHODS = ("color", "part", "exact")
 
 
-def _report(raw: DataFrame, per_method: DataFrame, colors: int, group: str = "graph") -> DataFrame:
+def triangle_report(edges: DataFrame, groups: DataFrame, rows: list[HashRow] | None, colors: int, runs: int,
+                    methods: tuple[str, ...], group: str = "graph") -> DataFrame:
+    """One row per group and method: raw edge rows, ``colors``, ``runs`` and the triangle figure.
+
+    'color' is the truncated median of ``runs`` colour estimates (hash rows ``0 .. runs-1``),
+    'part' the hashed edge-part estimate (hash row 0, one run) and 'exact' the exact count.
+    Parameters are checked before any work; the simple edge set is computed once and shared by
+    every run and method.  Every group of ``groups`` is reported, with 0 edges when it has none.
+    """
+    unknown = [m for m in methods if m not in REPORT_METHODS]
+    if unknown or not methods:
+        raise ValueError(f"unknown methods {unknown}; expected some of {REPORT_METHODS}")
+    check_positive(colors=colors, runs=runs)
+    if ("color" in methods or "part" in methods) and (rows is None or len(rows) < runs):
+        raise ValueError(f"the sampling methods need {runs} hash rows")
+    raw = T.zero_fill(G.edge_count(edges, by=(group,)), groups, [group], "n_edges")
+    simple = materialize(G.simple_edges(edges, by=(group,)))
+    parts = []
+    if "color" in methods:
+        est = T.color_estimates(simple, groups, [(r.row_no, r, colors) for r in rows[:runs]], group=group)
+        med = T.median_estimate(est, group)
+        parts.append(med.select(group, F.lit("color").alias("method"), F.lit(runs).alias("runs"),
+                                F.col("estimate").alias("triangles")))
+    if "part" in methods:
+        per_part = T.triangles_per_part(simple, groups, rows[0], colors, group)
+        est = T.scaled_total(per_part, colors * colors, group)
+        parts.append(est.select(group, F.lit("part").alias("method"), F.lit(1).alias("runs"),
+                                F.col("estimate").alias("triangles")))
+    if "exact" in methods:
+        tri = T.count_triangles(simple, groups, by=(group,))
+        parts.append(tri.select(group, F.lit("exact").alias("method"), F.lit(1).alias("runs"), "triangles"))
+    per_method = parts[0]
+    for p in parts[1:]:
+        per_method = per_method.unionByName(p)
     return (per_method.join(raw, group)
             .select(group, "method", F.col("n_edges").cast("bigint").alias("n_edges"),
                     F.lit(colors).cast("int").alias("colors"), F.col("runs").cast("int").alias("runs"),
@@ -568,9 +596,9 @@ def triangle_estimate_errors(spark: SparkSession, tables_dir: str, colors: int =
     check_positive(colors=colors, runs=runs)
     rows = _rows(spark, tables_dir, runs)
     e = _edges(spark, tables_dir)
-    simple = materialize(G.simple_edges(e))
-    est = _estimator_rows(e, simple, rows, colors)
-    exact = T.count_triangles(simple, _graphs(e)).withColumnRenamed("triangles", "exact")
+    report = triangle_report(e, _graphs(e), rows, colors, runs, REPORT_METHODS)
+    est = report.where(F.col("method") != "exact")
+    exact = report.where(F.col("method") == "exact").select("graph", F.col("triangles").alias("exact"))
     return (est.join(exact, "graph")
             .select("graph", "method", F.col("triangles").alias("estimate"), "exact",
                     F.when(F.col("exact") != 0,
@@ -603,8 +631,7 @@ def estimator_comparison_report(spark: SparkSession, tables_dir: str, colors: in
     check_positive(colors=colors, runs=runs)
     rows = _rows(spark, tables_dir, runs)
     e = _edges(spark, tables_dir)
-    simple = materialize(G.simple_edges(e))
-    return _report(G.edge_count(e), _estimator_rows(e, simple, rows, colors), colors)
+    return triangle_report(e, _graphs(e), rows, colors, runs, ("color", "part"))
 
 
 CLUSTER_COLOR_ESTIMATE_REPORT_SQL = ESTIMATOR_COMPARISON_REPORT_SQL.rsplit("UNION ALL", 1)[0]
@@ -616,39 +643,16 @@ SELECT graph, 'exact' AS method, CAST(raw.n AS BIGINT) AS n_edges, 4 AS colors,
   CAST(coalesce(t.n, 0) AS BIGINT) AS triangles
 FROM raw LEFT JOIN t USING (graph)"""
 
-METHODS = ("color", "exact")
-
-
-def cluster_report(edges: DataFrame, rows: list[HashRow] | None, method: str, colors: int, runs: int,
-                   group: str = "graph") -> DataFrame:
-    """The cluster entry point: per group, raw edges and either the colour median or the exact count."""
-    if method not in METHODS:
-        raise ValueError(f"unknown method {method!r}; expected one of {METHODS}")
-    check_positive(colors=colors, runs=runs)
-    raw = G.edge_count(edges, by=(group,))
-    groups = edges.select(group).distinct()
-    simple = G.simple_edges(edges, by=(group,))
-    if method == "exact":
-        tri = T.count_triangles(simple, groups, by=(group,))
-        per = tri.select(group, F.lit("exact").alias("method"), F.lit(1).alias("runs"), "triangles")
-    else:
-        if rows is None or len(rows) < runs:
-            raise ValueError(f"the colour method needs {runs} hash rows")
-        est = T.color_estimates(simple, groups, [(r.row_no, r, colors) for r in rows[:runs]], group=group)
-        med = T.median_estimate(est, group)
-        per = med.select(group, F.lit("color").alias("method"), "runs", F.col("estimate").alias("triangles"))
-    return _report(raw, per, colors, group)
-
-
 def cluster_color_estimate_report(spark: SparkSession, tables_dir: str, colors: int = COLORS,
                                   runs: int = RUNS) -> DataFrame:
     """The cluster entry point in approximate mode: raw edges and the median colour estimate."""
     check_positive(colors=colors, runs=runs)
-    return cluster_report(_edges(spark, tables_dir), _rows(spark, tables_dir, runs), "color", colors, runs)
+    e = _edges(spark, tables_dir)
+    return triangle_report(e, _graphs(e), _rows(spark, tables_dir, runs), colors, runs, ("color",))
 
 
 def cluster_exact_count_report(spark: SparkSession, tables_dir: str, colors: int = COLORS) -> DataFrame:
     """The cluster entry point in exact mode: raw edges and the exact triangle count."""
     check_positive(colors=colors)
-    return cluster_report(_edges(spark, tables_dir), None, "exact", colors, 1)
-
+    e = _edges(spark, tables_dir)
+    return triangle_report(e, _graphs(e), None, colors, 1, ("exact",))
