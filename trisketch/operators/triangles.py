@@ -39,8 +39,9 @@ class TriangleJob:
     """
 
     def __init__(self, simple: DataFrame, by: Sequence[str] = ("graph",),
-                 split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT):
+                 split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT, carry: Sequence[str] = ()):
         self.by = list(by)
+        self.carry = list(carry)
         self.simple = simple
         self.degrees = simple_degrees(simple, self.by)
         self.hot = hot_keys(self.degrees, [*self.by, "vertex"], "degree", split_rows, max_hot)
@@ -58,7 +59,8 @@ class TriangleJob:
         u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
         return with_both.select(*by,
                                 F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
-                                F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"))
+                                F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+                                *self.carry)
 
     def closing(self) -> DataFrame:
         """One row per oriented edge ``u -> v`` whose head has out-neighbours:
@@ -111,6 +113,32 @@ class TriangleJob:
                 .agg(F.sum("n").alias("triangles")))
 
 
+def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph",), **tuning) -> DataFrame:
+    """Per group, the triangles of ``old + new`` that use at least one edge of ``new``.
+
+    Both inputs are simple edge tables ``(*by, u, v)`` with ``u < v`` and no edge in both.  Edges
+    carry a flag through the same oriented plan as the exact count; out-neighbour lists become
+    maps from neighbour to flag, and a triangle found at edge ``u -> v`` with third corner ``w``
+    counts when any of ``uv``, ``uw``, ``vw`` is new.  Edges whose lists hold no new edge are
+    skipped before any intersection.
+    """
+    by = list(by)
+    edges = (old.select(*by, "u", "v", F.lit(False).alias("new"))
+             .unionByName(new.select(*by, "u", "v", F.lit(True).alias("new"))))
+    job = TriangleJob(edges, by, carry=["new"], **tuning)
+    out = (job.oriented().groupBy(*by, "src")
+           .agg(F.map_from_entries(F.collect_list(F.struct("dst", "new"))).alias("out"),
+                F.max("new").alias("any_new")))
+    tails = out.select(*by, F.col("src").alias("u"), F.col("out").alias("mu"), F.col("any_new").alias("au"),
+                       F.explode("out").alias("v", "new_uv"))
+    heads = out.select(*by, F.col("src").alias("v"), F.col("out").alias("mv"), F.col("any_new").alias("av"))
+    joined = salted_join(tails, heads, [*by, "v"], job._hot_as("v"), ["u"])
+    common = F.array_intersect(F.map_keys("mu"), F.map_keys("mv"))
+    counted = F.size(F.filter(common, lambda w: F.col("new_uv") | F.col("mu")[w] | F.col("mv")[w]))
+    return (joined.where(F.col("new_uv") | F.col("au") | F.col("av"))
+            .groupBy(*by).agg(F.sum(counted).cast("bigint").alias("triangles")))
+
+
 def zero_fill(counts: DataFrame, groups: DataFrame, keys: Sequence[str], value: str = "triangles") -> DataFrame:
     """Every row of ``groups`` with its count from ``counts``, 0 where absent."""
     keys = list(keys)

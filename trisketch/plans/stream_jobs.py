@@ -534,3 +534,7 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str, depths: tuple[in
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+RUNNING_COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS) + """SELECT stream, CAST(sketch_row AS INTEGER) AS sketch_row,
+  CAST(bucket AS INTEGER) AS bucket, CAST(counter AS BIGINT) AS counter FROM cells"""
