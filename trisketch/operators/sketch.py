@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow, affine_hash, check_positive, sign_hash
-from trisketch.operators.skew import hot_keys, salted_join
+from trisketch.operators.skew import find_hot_keys, salted_join
 from trisketch.storage import materialize
 
 # Largest sketch, in cells over all groups, joined by broadcasting it to every task.
@@ -123,7 +123,7 @@ def point_estimates(keys: DataFrame, cells: DataFrame, spec: SketchSpec, by: Seq
         return joined.select(*keys.columns, median_of(ests, spec.depth).alias("est_freq"))
     expanded = keys.select(*by, "item", F.inline(spec.entries(F.col("item"))))
     load = expanded.groupBy(*by, "sketch_row", "bucket").agg(F.count("*").alias("n"))
-    hot = hot_keys(load, [*by, "sketch_row", "bucket"], "n")
+    hot = find_hot_keys(load, [*by, "sketch_row", "bucket"], "n")
     joined = salted_join(expanded, cells, [*by, "sketch_row", "bucket"], hot, ["item"], "left")
     signed = F.col("sign") * F.coalesce(F.col("counter"), F.lit(0))
     est = (joined.groupBy(*by, "item").agg(F.collect_list(signed).alias("_e"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.storage import materialize
+
 # Rows of one key that one task should receive at most, and the most keys treated as hot.
 DEFAULT_SPLIT_ROWS = 1 << 20
 DEFAULT_MAX_HOT = 100_000
@@ -32,15 +34,29 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
             .select(*keys, F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("_salts")))
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame,
+def find_hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
+                  split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame | None:
+    """``hot_keys`` computed once and checkpointed, or ``None`` when no key is hot.
+
+    ``counts`` should itself be checkpointed: it is scanned once for the test and, when hot keys
+    exist, once more to store them.
+    """
+    hot = hot_keys(counts, keys, count_col, split_rows, max_hot)
+    return materialize(hot) if hot.take(1) else None
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame | None,
                 salt_from: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small`` on ``on``, where ``small`` has at most one row per key.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``salt_from`` (a deterministic
     choice, so a recomputed task sends every row to the same place); the row of ``small`` for that
     key is copied once per salt.  Other keys use salt 0.  ``how`` is ``inner`` or ``left``.
+    With ``hot=None`` (no hot key was found) this is a plain join.
     """
     on = list(on)
+    if hot is None:
+        return big.join(small, on, how)
     hot_b = F.broadcast(hot)
     big_s = (big.join(hot_b, on, "left")
              .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*salt_from), F.col("_salts")).cast("int"),

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow, affine_hash, edge_part, sorted_triplet
 from trisketch.operators.graph import simple_degrees
-from trisketch.operators.skew import DEFAULT_MAX_HOT, DEFAULT_SPLIT_ROWS, hot_keys, salted_join
+from trisketch.operators.skew import DEFAULT_MAX_HOT, DEFAULT_SPLIT_ROWS, find_hot_keys, salted_join
+from trisketch.storage import materialize
 
 
 class TriangleJob:
@@ -42,12 +43,14 @@ class TriangleJob:
                  split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT, carry: Sequence[str] = ()):
         self.by = list(by)
         self.carry = list(carry)
-        self.simple = simple
-        self.degrees = simple_degrees(simple, self.by)
-        self.hot = hot_keys(self.degrees, [*self.by, "vertex"], "degree", split_rows, max_hot)
-
-    def _hot_as(self, name: str) -> DataFrame:
-        return self.hot.withColumnRenamed("vertex", name)
+        # The edge set is read by the degree count and by both orientation joins: compute it once.
+        self.simple = materialize(simple)
+        # Degrees feed the orientation and the hub test; they are computed once and checkpointed.
+        self.degrees = materialize(simple_degrees(simple, self.by))
+        self.hot = find_hot_keys(self.degrees, [*self.by, "vertex"], "degree", split_rows, max_hot)
+
+    def _hot_as(self, name: str) -> DataFrame | None:
+        return None if self.hot is None else self.hot.withColumnRenamed("vertex", name)
 
     def oriented(self) -> DataFrame:
         """Edges ``src -> dst`` from the lower to the higher ``(degree, id)``."""
