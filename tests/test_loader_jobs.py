@@ -75,3 +75,21 @@ def test_item_parser_cases(spark):
         if want is not None:
             assert item == want
     assert F is not None
+
+
+def test_read_edge_list_from_text_files(spark, scratch):
+    import os
+    import uuid
+
+    folder = os.path.join(scratch, f"edges-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("1,2\n2,3\n 3 , 1\n+4,5,extra\n")
+    edges = L.read_edge_list(spark, folder, partitions=3)
+    assert sorted((r["u"], r["v"]) for r in edges.collect()) == [(1, 2), (2, 3), (3, 1), (4, 5)]
+    assert edges.rdd.getNumPartitions() == 3
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("u,v\n7,8\n")
+    with pytest.raises(ValueError):
+        L.read_edge_list(spark, folder)
+    assert L.read_edge_list(spark, folder, strict=False).count() == 5

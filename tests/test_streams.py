@@ -174,3 +174,24 @@ def test_running_queries_resume_and_match_batch(spark, scratch):
     assert windows.agg(F.sum("n_items")).collect()[0][0] == I.present(items).count()
     with pytest.raises(ValueError):
         R.keep_count_sketch(_source(spark, base), state["sketch"], S.SketchSpec(ROWS, 4), 1, 5)
+
+
+def test_monitor_on_raw_text_lines(spark, scratch):
+    from trisketch.sources.lines import read_item_stream
+
+    base = os.path.join(scratch, f"lines-{uuid.uuid4().hex}")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+    # Made-up received lines, one file per micro-batch, one bad line among them.
+    files = [["1", " 2", "2", "9"], ["3", "3\r", "+3", "0", "2", "abc"], ["4", "5", "3", "-1"], ["1", "1", "1"]]
+    for i, lines in enumerate(files):
+        path = os.path.join(src, f"batch-{i}.txt")
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    monitor = Monitor(spark, os.path.join(base, "state"), S.SketchSpec(ROWS, 3), 1, 5, 10, 10)
+    monitor.run(read_item_stream(spark, "text", src, maxFilesPerTrigger="1"), stream_name="s")
+    report, top = monitor.report()
+    r = report.collect()[0]
+    assert (r["n_batches"], r["n_items"], r["n_distinct"], r["f2"], r["f2_est"]) == (3, 13, 8, 28.0, 30.0)
+    assert [x["line"] for x in monitor.rejected().collect()] == ["abc"]

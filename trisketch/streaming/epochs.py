@@ -15,10 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _fs_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _any_match(spark: SparkSession, pattern: str) -> bool:
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
 
 
 class EpochTables:
@@ -40,7 +50,8 @@ class EpochTables:
                 .groupBy("epoch").agg(F.min("attempt").alias("attempt")))
 
     def is_committed(self, epoch: int) -> bool:
-        return _exists(self.spark, f"{self._commits_path()}/epoch={epoch}")
+        """True once a commit mark of ``epoch`` was completely written (its job left _SUCCESS)."""
+        return _any_match(self.spark, f"{self._commits_path()}/epoch={epoch}/attempt=*/_SUCCESS")
 
     def begin(self, epoch: int) -> "EpochWriter":
         # The "a" prefix keeps the attempt a string when partition values are read back.

@@ -16,6 +16,7 @@ stops once every stream seen has reached the threshold, or at the end of the inp
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,17 @@ class Monitor:
         self.spec, self.left, self.right, self.k, self.threshold = spec, left, right, k, threshold
         self.tables = EpochTables(spark, f"{self.state_dir}/tables")
         self._reached = threading.Event()
+        self._totals: dict[str, int] = {}
 
     # ------------------------------------------------------------ per micro-batch
 
-    def _process(self, batch: DataFrame, epoch_id: int, parse_lines: bool) -> None:
+    def _process(self, batch: DataFrame, epoch_id: int, parse_lines: bool, stream_name: str | None) -> None:
         if self.tables.is_committed(epoch_id):
             return
+        if stream_name is not None:
+            # A raw line source has no stream or batch columns: the micro-batch is the batch.
+            batch = batch.select(F.lit(None).cast("long").alias("line_id"), F.lit(stream_name).alias("stream"),
+                                 F.lit(epoch_id).cast("long").alias("batch_id"), "line")
         writer = self.tables.begin(epoch_id)
         if parse_lines:
             # Invalid lines keep their batch in the ledger, with a null item that counts for nothing.
@@ -71,31 +77,47 @@ class Monitor:
             interval = values.where(F.col("item").between(self.left, self.right))
             cells = S.sketch_cells(interval, self.spec, by=("stream", "batch_id"), weight="n")
             writer.write("cells", cells)
-            writer.write("ledger", items.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size")))
+            ledger = items.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
+            writer.write("ledger", ledger)
             writer.commit()
+            # One small row per stream of this micro-batch keeps the stop test current.
+            for row in ledger.groupBy("stream").agg(F.sum("batch_size").alias("n")).collect():
+                self._totals[row["stream"]] = self._totals.get(row["stream"], 0) + row["n"]
         finally:
             items.unpersist()
-        reached = (self.ledger().groupBy("stream").agg(F.sum("batch_size").alias("n"))
-                   .agg(F.min(F.col("n") >= self.threshold).alias("all")).collect())
-        if reached and reached[0]["all"]:
+        if self._totals and min(self._totals.values()) >= self.threshold:
             self._reached.set()
 
-    def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True) -> None:
-        """Process all input available now (or until every stream reached the threshold).
+    def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True,
+            stream_name: str | None = None, processing_time: str | None = None,
+            timeout: float | None = None) -> None:
+        """Process the stream until every stream seen has reached the threshold.
 
         ``stream`` holds ``event_id, stream, batch_id, item``, or ``line_id, stream, batch_id,
-        line`` with ``parse_lines``.  Redelivered events are dropped across micro-batches by the
-        state store when ``deduplicate`` is set.
+        line`` with ``parse_lines``, or only ``line`` with ``stream_name`` (a raw text or socket
+        source, whose micro-batches become the batches).  Redelivered events are dropped across
+        micro-batches by the state store when ``deduplicate`` is set.  Without
+        ``processing_time`` all input available now is processed; with it (e.g. ``"1 second"``)
+        the query follows a live source until the threshold is reached or ``timeout`` seconds
+        pass.  The query is stopped from this thread, never from inside a micro-batch.
         """
+        if stream_name is not None:
+            parse_lines, deduplicate = True, False
         use_rocksdb_state(self.spark)
         check_spec(self.spark, self.state_dir, self.spec.to_json())
+        self._totals = {r["stream"]: r["n"] for r in
+                        self.ledger().groupBy("stream").agg(F.sum("batch_size").alias("n")).collect()}
+        if self._totals and min(self._totals.values()) >= self.threshold:
+            return
         if deduplicate and not parse_lines:
             stream = stream.dropDuplicates(["event_id"])
-        query = (stream.writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")
-                 .foreachBatch(lambda df, epoch: self._process(df, epoch, parse_lines))
-                 .trigger(availableNow=True).start())
+        writer = (stream.writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")
+                  .foreachBatch(lambda df, epoch: self._process(df, epoch, parse_lines, stream_name)))
+        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+        query = writer.start()
+        deadline = time.monotonic() + timeout if timeout else None
         while query.isActive:
-            if self._reached.is_set():
+            if self._reached.is_set() or (deadline is not None and time.monotonic() > deadline):
                 query.stop()
                 break
             query.awaitTermination(1)
