@@ -63,3 +63,25 @@ def test_sweep_point_equals_report(spark, mid_dir):
     b = {r["stream"]: (round(r["avg_rel_error"], 9), r["f2_est_norm"]) for r in report.collect()}
     assert a == b
     assert J.sketch_accuracy_sweep(spark, mid_dir).count() == 9 * len(b)
+
+
+def test_sweep_matches_each_sketch_built_alone(spark, mid_dir):
+    from trisketch.operators import items as I
+    from trisketch.operators import sketch as S
+
+    sweep = {(r["stream"], r["depth"], r["width"]): (round(r["avg_rel_error"], 9), r["f2_est_norm"])
+             for r in J.sketch_accuracy_sweep(spark, mid_dir, depths=(2, 3), widths=(16, 40)).collect()}
+    items = J._items(spark, mid_dir)
+    freqs = I.item_frequencies(items)
+    groups = I.streams(items)
+    totals = I.interval_totals(freqs, groups)
+    for d in (2, 3):
+        for w in (16, 40):
+            spec = J.load_spec(spark, mid_dir, d, w)
+            cells = S.sketch_cells(freqs, spec)
+            avg = J.top_k_mean_error(J.top_k_items(J.frequency_errors(freqs, cells, spec), 10), groups, 10)
+            f2 = J.sketched_f2(cells, groups, spec, totals)
+            for r in avg.join(f2, "stream").collect():
+                got = sweep[(r["stream"], d, w)]
+                assert got[0] == round(r["avg_rel_error"], 9)
+                assert got[1] == pytest.approx(r["f2_est_norm"])

@@ -139,3 +139,79 @@ def estimate_f2(full: DataFrame, spec: SketchSpec, by: Sequence[str] = ("stream"
     per_row = full.groupBy(*by, "sketch_row").agg(F.sum(sq).alias("_f2"))
     return (per_row.groupBy(*by).agg(F.collect_list("_f2").alias("_all"))
             .select(*by, median_of(F.col("_all"), spec.depth).alias("f2_est")))
+
+
+def grid_cells(freqs: DataFrame, rows: Sequence[HashRow], widths: Sequence[int],
+               by: Sequence[str] = ("stream",)) -> DataFrame:
+    """Cells of the sketches of every width in ``widths`` with all ``rows``, in one aggregation:
+    ``(*by, width, sketch_row, bucket, counter)``.  A sketch of depth ``D`` is the rows ``j < D``."""
+    by = list(by)
+    item = F.col("item")
+    entries = F.array(*[F.struct(F.lit(w).alias("width"), F.lit(j).alias("sketch_row"),
+                                 affine_hash(item, r.a, r.b, w).alias("bucket"), sign_hash(item, r).alias("sign"))
+                        for w in widths for j, r in enumerate(rows)])
+    return (freqs.select(*by, "freq", F.inline(entries))
+            .groupBy(*by, "width", "sketch_row", "bucket")
+            .agg(F.sum(F.col("sign") * F.col("freq")).cast("bigint").alias("counter")))
+
+
+def grid_point_estimates(keys: DataFrame, cells: DataFrame, rows: Sequence[HashRow], widths: Sequence[int],
+                         depths: Sequence[int], by: Sequence[str] = ("stream",),
+                         max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+    """Point estimates of every key under every (depth, width) sketch of ``grid_cells``:
+    ``keys`` columns plus ``depth``, ``width`` and ``est_freq``.
+
+    One size-checked map per group holds all grid sketches, so the keys are read once for the
+    whole grid.  Beyond the size bound, each grid point falls back to ``point_estimates``.
+    """
+    by = list(by)
+    widths, depths = list(widths), list(depths)
+    cells = materialize(cells.select(*by, "width", "sketch_row", "bucket", "counter"))
+    if cells.count() > max_broadcast_cells:
+        parts = []
+        for w in widths:
+            for d in depths:
+                one = cells.where(F.col("width") == w).drop("width")
+                est = point_estimates(keys, one.where(F.col("sketch_row") < d), SketchSpec(tuple(rows[:d]), w), by)
+                parts.append(est.withColumn("depth", F.lit(d)).withColumn("width", F.lit(w)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    depth_max = len(rows)
+    offsets, acc = {}, 0
+    for w in widths:
+        offsets[w] = acc
+        acc += depth_max * w
+    offset = F.lit(0)
+    for w in widths:
+        offset = F.when(F.col("width") == w, F.lit(offsets[w])).otherwise(offset)
+    cell_id = offset + F.col("sketch_row") * F.col("width") + F.col("bucket")
+    maps = cells.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(cell_id, F.col("counter")))).alias("_sketch"))
+    joined = keys.join(F.broadcast(maps), by, "left")
+    item = F.col("item")
+    signed = {}
+    for w in widths:
+        for j, r in enumerate(rows):
+            signed[(w, j)] = sign_hash(item, r) * F.coalesce(
+                F.try_element_at("_sketch", F.lit(offsets[w] + j * w) + affine_hash(item, r.a, r.b, w)),
+                F.lit(0).cast("bigint"))
+    points = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit(w).alias("width"),
+                                median_of(F.array(*[signed[(w, j)] for j in range(d)]), d).alias("est_freq"))
+                       for w in widths for d in depths])
+    return joined.select(*keys.columns, F.inline(points))
+
+
+def grid_f2(cells: DataFrame, depths: Sequence[int], by: Sequence[str] = ("stream",)) -> DataFrame:
+    """Per group, depth and width: the median over rows ``j < depth`` of the sum of squared
+    counters.  ``cells`` are the touched cells of ``grid_cells``; a group with interval items
+    touches every row, and a group without any is absent (its estimate is 0)."""
+    by = list(by)
+    sq = F.col("counter").cast("decimal(38,0)") * F.col("counter").cast("decimal(38,0)")
+    per_row = cells.groupBy(*by, "width", "sketch_row").agg(F.sum(sq).alias("_f2"))
+    rows = per_row.groupBy(*by, "width").agg(
+        F.array_sort(F.collect_list(F.struct("sketch_row", "_f2"))).alias("_rows"))
+    points = F.array(*[F.struct(F.lit(d).alias("depth"),
+                                median_of(F.transform(F.slice("_rows", 1, d), lambda x: x["_f2"]), d).alias("f2_est"))
+                       for d in depths])
+    return rows.select(*by, "width", F.inline(points))

@@ -513,27 +513,27 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str, depths: tuple[in
                           left: int = I.LEFT, right: int = I.RIGHT) -> DataFrame:
     """Per stream, depth and width: the top-K mean error and the normalized F2 estimate.
 
-    Frequencies are computed once and shared by every grid point.
+    One pass builds the sketches of every width with the deepest row set (a shallower sketch is
+    a prefix of its rows), and one pass estimates every item under every grid point.
     """
     check_positive(top_k=k, **{f"depth_{d}": d for d in depths}, **{f"width_{w}": w for w in widths})
     items, freqs = _interval_freqs(spark, tables_dir, left, right)
     groups = I.streams(items)
     rows = load_hash_rows(read_table(spark, tables_dir, "hash_rows"), max(depths))
-    totals = I.interval_totals(freqs, groups)
-    parts = []
-    for d in depths:
-        for w in widths:
-            spec = S.SketchSpec(tuple(rows[:d]), w)
-            cells = S.sketch_cells(freqs, spec)
-            avg = top_k_mean_error(top_k_items(frequency_errors(freqs, cells, spec), k), groups, k)
-            f2 = sketched_f2(cells, groups, spec, totals)
-            parts.append(avg.join(f2, "stream")
-                         .select("stream", F.lit(d).alias("depth"), F.lit(w).alias("width"),
-                                 "avg_rel_error", "f2_est_norm"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = S.grid_cells(freqs, rows, widths)
+    est = S.grid_point_estimates(freqs.select("stream", "item", "freq"), cells, rows, widths, depths)
+    errors = est.withColumn("rel_error", F.abs(F.col("freq") - F.col("est_freq")) / F.col("freq").cast("double"))
+    top = I.ranked(errors, ["stream", "depth", "width"], [F.desc("freq"), F.desc("est_freq"), F.asc("item")], k)
+    grid = groups.select("stream", F.inline(F.array(*[F.struct(F.lit(d).alias("depth"), F.lit(w).alias("width"))
+                                                      for d in depths for w in widths])))
+    avg = top.groupBy("stream", "depth", "width").agg((F.sum("rel_error") / F.lit(float(k))).alias("avg_rel_error"))
+    totals = I.interval_totals(freqs, groups).select("stream", "n_in_interval")
+    f2 = S.grid_f2(cells, depths)
+    return (grid.join(avg, ["stream", "depth", "width"], "left").join(f2, ["stream", "depth", "width"], "left")
+            .join(totals, "stream", "left")
+            .select("stream", F.col("depth").cast("int").alias("depth"), F.col("width").cast("int").alias("width"),
+                    F.coalesce("avg_rel_error", F.lit(0.0)).alias("avg_rel_error"),
+                    I.normalized("f2_est", "n_in_interval").alias("f2_est_norm")))
 
 
 RUNNING_COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS) + """SELECT stream, CAST(sketch_row AS INTEGER) AS sketch_row,
