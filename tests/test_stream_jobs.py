@@ -85,3 +85,22 @@ def test_sweep_matches_each_sketch_built_alone(spark, mid_dir):
                 got = sweep[(r["stream"], d, w)]
                 assert got[0] == round(r["avg_rel_error"], 9)
                 assert got[1] == pytest.approx(r["f2_est_norm"])
+
+
+def test_estimates_without_broadcast_match(spark, mid_dir):
+    from trisketch.operators import sketch as S
+
+    spec = J.load_spec(spark, mid_dir)
+    _, freqs = J._interval_freqs(spark, mid_dir, 1, 8000)
+    cells = S.sketch_cells(freqs, spec)
+    keys = freqs.select("stream", "item")
+    small = {(r[0], r[1]): r[2] for r in S.point_estimates(keys, cells, spec).collect()}
+    large = {(r[0], r[1]): r[2] for r in S.point_estimates(keys, cells, spec, max_broadcast_cells=0).collect()}
+    assert small == large
+    rows = list(spec.rows)
+    grid = S.grid_cells(freqs, rows, (16, 64))
+    a = {tuple(r[:4]): r[4] for r in S.grid_point_estimates(keys, grid, rows, (16, 64), (2, 5))
+         .select("stream", "item", "depth", "width", "est_freq").collect()}
+    b = {tuple(r[:4]): r[4] for r in S.grid_point_estimates(keys, grid, rows, (16, 64), (2, 5), max_broadcast_cells=0)
+         .select("stream", "item", "depth", "width", "est_freq").collect()}
+    assert a == b

@@ -99,27 +99,40 @@ def median_of(values: Column, count: int) -> Column:
     return (F.get(s, count // 2 - 1).cast("double") + F.get(s, count // 2).cast("double")) / 2.0
 
 
+def dense_sketches(cells: DataFrame, cell_id: Column, n_cells: int, by: Sequence[str]) -> DataFrame:
+    """One row per group holding all its counters as an array indexed by ``cell_id`` (untouched
+    cells 0), so a lookup is one array access instead of a search through a map."""
+    by = list(by)
+    ids = cells.select(*by, cell_id.alias("_id"), "counter")
+    grid = ids.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))).alias("_id"))
+    full = grid.join(ids, [*by, "_id"], "left").select(*by, "_id", F.coalesce("counter", F.lit(0)).alias("counter"))
+    return (full.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_id", "counter"))).alias("_cells"))
+            .select(*by, F.transform("_cells", lambda c: c["counter"]).alias("_sketch")))
+
+
+def _lookup(index: Column) -> Column:
+    return F.coalesce(F.get(F.col("_sketch"), index), F.lit(0).cast("bigint"))
+
+
 def point_estimates(keys: DataFrame, cells: DataFrame, spec: SketchSpec, by: Sequence[str] = ("stream",),
                     max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Per key ``(*by, item)``: ``est_freq`` = the median over sketch rows of ``sign * counter``.
 
     Untouched cells count as 0 and every sketch row takes part.  The sketch is checkpointed and
-    its size checked: up to ``max_broadcast_cells`` it is shipped to every task as one map per
-    group and the keys are never shuffled; beyond that, keys are expanded per sketch row and
+    its size checked: up to ``max_broadcast_cells`` it is shipped to every task as one dense
+    counter array per group and the keys are never shuffled; beyond that, keys are expanded per sketch row and
     joined to the cells with hot cells salted.
     """
     by = list(by)
     cells = materialize(cells.select(*by, "sketch_row", "bucket", "counter"))
-    n_cells = cells.count()
-    if n_cells <= max_broadcast_cells:
+    n_dense = cells.select(*by).distinct().count() * spec.depth * spec.width
+    if n_dense <= max_broadcast_cells:
         cell_id = F.col("sketch_row") * F.lit(spec.width) + F.col("bucket")
-        maps = cells.groupBy(*by).agg(
-            F.map_from_entries(F.collect_list(F.struct(cell_id, F.col("counter")))).alias("_sketch"))
-        joined = keys.join(F.broadcast(maps), by, "left")
+        sketches = dense_sketches(cells, cell_id, spec.depth * spec.width, by)
+        joined = keys.join(F.broadcast(sketches), by, "left")
         item = F.col("item")
-        ests = F.array(*[sign_hash(item, r) * F.coalesce(
-            F.try_element_at("_sketch", F.lit(j * spec.width) + affine_hash(item, r.a, r.b, spec.width)),
-            F.lit(0).cast("bigint")) for j, r in enumerate(spec.rows)])
+        ests = F.array(*[sign_hash(item, r) * _lookup(F.lit(j * spec.width) + affine_hash(item, r.a, r.b, spec.width))
+                         for j, r in enumerate(spec.rows)])
         return joined.select(*keys.columns, median_of(ests, spec.depth).alias("est_freq"))
     expanded = keys.select(*by, "item", F.inline(spec.entries(F.col("item"))))
     load = expanded.groupBy(*by, "sketch_row", "bucket").agg(F.count("*").alias("n"))
@@ -161,13 +174,14 @@ def grid_point_estimates(keys: DataFrame, cells: DataFrame, rows: Sequence[HashR
     """Point estimates of every key under every (depth, width) sketch of ``grid_cells``:
     ``keys`` columns plus ``depth``, ``width`` and ``est_freq``.
 
-    One size-checked map per group holds all grid sketches, so the keys are read once for the
+    One size-checked counter array per group holds all grid sketches, so the keys are read once for the
     whole grid.  Beyond the size bound, each grid point falls back to ``point_estimates``.
     """
     by = list(by)
     widths, depths = list(widths), list(depths)
     cells = materialize(cells.select(*by, "width", "sketch_row", "bucket", "counter"))
-    if cells.count() > max_broadcast_cells:
+    n_dense = cells.select(*by).distinct().count() * len(rows) * sum(widths)
+    if n_dense > max_broadcast_cells:
         parts = []
         for w in widths:
             for d in depths:
@@ -187,15 +201,13 @@ def grid_point_estimates(keys: DataFrame, cells: DataFrame, rows: Sequence[HashR
     for w in widths:
         offset = F.when(F.col("width") == w, F.lit(offsets[w])).otherwise(offset)
     cell_id = offset + F.col("sketch_row") * F.col("width") + F.col("bucket")
-    maps = cells.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(cell_id, F.col("counter")))).alias("_sketch"))
-    joined = keys.join(F.broadcast(maps), by, "left")
+    sketches = dense_sketches(cells, cell_id, acc, by)
+    joined = keys.join(F.broadcast(sketches), by, "left")
     item = F.col("item")
     signed = {}
     for w in widths:
         for j, r in enumerate(rows):
-            signed[(w, j)] = sign_hash(item, r) * F.coalesce(
-                F.try_element_at("_sketch", F.lit(offsets[w] + j * w) + affine_hash(item, r.a, r.b, w)),
-                F.lit(0).cast("bigint"))
+            signed[(w, j)] = sign_hash(item, r) * _lookup(F.lit(offsets[w] + j * w) + affine_hash(item, r.a, r.b, w))
     points = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit(w).alias("width"),
                                 median_of(F.array(*[signed[(w, j)] for j in range(d)]), d).alias("est_freq"))
                        for w in widths for d in depths])

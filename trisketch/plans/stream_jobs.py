@@ -22,7 +22,7 @@ from trisketch.operators import items as I
 from trisketch.operators import sketch as S
 from trisketch.plans.sql_text import affine, sign
 from trisketch.sources.tables import read_table
-from trisketch.storage import fresh_folder, write_table
+from trisketch.storage import fresh_folder, materialize, write_table
 
 DEPTH = 5
 WIDTH = 64
@@ -290,8 +290,10 @@ COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS, _FULL) + """SELECT stream, CAST(
 
 
 def _interval_freqs(spark: SparkSession, tables_dir: str, left: int, right: int):
+    """The item table and its interval frequencies, checkpointed: the sketch, the estimates and
+    the totals all read them, and recomputing them would repeat the de-duplication shuffle."""
     items = _items(spark, tables_dir)
-    return items, I.item_frequencies(items, left, right)
+    return items, materialize(I.item_frequencies(items, left, right))
 
 
 def count_sketch(spark: SparkSession, tables_dir: str, depth: int = DEPTH, width: int = WIDTH,
@@ -441,7 +443,7 @@ def frequency_report_tables(items: DataFrame, spec: S.SketchSpec, left: int, rig
     """The report row per stream and its top-K table over an item table."""
     groups = I.streams(items)
     present = I.present(items)
-    freqs = I.item_frequencies(items, left, right)
+    freqs = materialize(I.item_frequencies(items, left, right))
     cells = S.sketch_cells(freqs, spec)
     return frequency_summary(stream_counts(present), freqs, cells, groups, spec, left, right, k)
 
