@@ -66,8 +66,12 @@ def approx_distinct_items(items: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def in_interval(items: DataFrame, left: int = LEFT, right: int = RIGHT) -> DataFrame:
-    """Items with ``left <= item <= right`` (none when ``left > right``)."""
-    return present(items).where(F.col("item").between(left, right))
+    """Items with ``left <= item <= right`` (none when ``left > right``), one per ``event_id``.
+
+    Copies of an event are equal in every column, so the interval filter runs before the
+    de-duplication: it reaches the parquet scan and only interval rows are shuffled.
+    """
+    return delivered(items.where(F.col("item").isNotNull() & F.col("item").between(left, right)))
 
 
 def item_frequencies(items: DataFrame, left: int = LEFT, right: int = RIGHT,
@@ -111,7 +115,11 @@ def batch_ledger(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     admitted while the items before it number fewer than ``threshold``; the batch that reaches
     the threshold is admitted whole.
     """
-    sizes = delivered(items).groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
+    return _ledger(delivered(items), threshold)
+
+
+def _ledger(events: DataFrame, threshold: int) -> DataFrame:
+    sizes = events.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
     with_before = exclusive_prefix(sizes, ["stream"], "batch_id", "batch_size", "items_before", "sum")
     return with_before.select("stream", "batch_id", "batch_size",
                               F.col("items_before").cast("bigint").alias("items_before"),
@@ -119,9 +127,13 @@ def batch_ledger(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def admit_batches(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Items of admitted batches, one per ``event_id``."""
-    admitted = batch_ledger(items, threshold).where("admitted").select("stream", "batch_id")
-    return (present(items).join(admitted, ["stream", "batch_id"], "left_semi")
+    """Items of admitted batches, one per ``event_id``.
+
+    The ledger and the items come from one de-duplicated table, so the shuffle runs once.
+    """
+    events = delivered(items)
+    admitted = _ledger(events, threshold).where("admitted").select("stream", "batch_id")
+    return (events.where(F.col("item").isNotNull()).join(admitted, ["stream", "batch_id"], "left_semi")
             .select("event_id", "stream", "batch_id", "item"))
 
 
