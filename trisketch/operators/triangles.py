@@ -53,7 +53,7 @@ class TriangleJob:
         return None if self.hot is None else self.hot.withColumnRenamed("vertex", name)
 
     def oriented(self) -> DataFrame:
-        """Edges ``src -> dst`` from the lower to the higher ``(degree, id)``."""
+        """Edges ``src -> dst`` from the lower to the higher ``(degree, id)``, with ``dst_degree``."""
         by = self.by
         deg_u = self.degrees.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("du"))
         deg_v = self.degrees.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("dv"))
@@ -63,16 +63,26 @@ class TriangleJob:
         return with_both.select(*by,
                                 F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
                                 F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"),
                                 *self.carry)
 
     def closing(self) -> DataFrame:
-        """One row per oriented edge ``u -> v`` whose head has out-neighbours:
-        ``common`` = the third corners of the triangles found at this edge."""
+        """One row per oriented edge ``u -> v`` that can close a triangle:
+        ``common`` = the third corners of the triangles found at this edge.
+
+        Out-lists are sorted by rank.  A third corner ``w`` ranks above ``v``, so the row for
+        ``u -> v`` carries only the part of ``N+(u)`` after ``v``; rows with nothing after ``v``
+        are dropped before the shuffle.  This halves the shuffled list volume.
+        """
         by = self.by
-        out = self.oriented().groupBy(*by, "src").agg(F.collect_list("dst").alias("out"))
-        tails = out.select(*by, F.col("src").alias("u"), F.col("out").alias("nu"),
-                           F.explode("out").alias("v"))
-        heads = out.select(*by, F.col("src").alias("v"), F.col("out").alias("nv"))
+        out = (self.oriented().groupBy(*by, "src")
+               .agg(F.array_sort(F.collect_list(F.struct("dst_degree", "dst"))).alias("out")))
+        tails = (out.select(*by, F.col("src").alias("u"), "out", F.posexplode("out").alias("pos", "head"))
+                 .select(*by, "u", F.col("head.dst").alias("v"),
+                         F.transform(F.slice("out", F.col("pos") + 2, F.size("out") - F.col("pos") - 1),
+                                     lambda x: x["dst"]).alias("nu"))
+                 .where(F.size("nu") > 0))
+        heads = out.select(*by, F.col("src").alias("v"), F.transform("out", lambda x: x["dst"]).alias("nv"))
         joined = salted_join(tails, heads, [*by, "v"], self._hot_as("v"), ["u"])
         return joined.select(*by, "u", "v", F.array_intersect("nu", "nv").alias("common"))
 
@@ -129,7 +139,7 @@ def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph
     edges = (old.select(*by, "u", "v", F.lit(False).alias("new"))
              .unionByName(new.select(*by, "u", "v", F.lit(True).alias("new"))))
     job = TriangleJob(edges, by, carry=["new"], **tuning)
-    out = (job.oriented().groupBy(*by, "src")
+    out = (job.oriented().drop("dst_degree").groupBy(*by, "src")
            .agg(F.map_from_entries(F.collect_list(F.struct("dst", "new"))).alias("out"),
                 F.max("new").alias("any_new")))
     tails = out.select(*by, F.col("src").alias("u"), F.col("out").alias("mu"), F.col("any_new").alias("au"),
