@@ -193,3 +193,53 @@ def test_triplet_sizes_sum_to_copies(spark):
     rep = G.replicate_by_triplet(e, ROW0, 4)
     assert rep.count() == 4 * 17
     assert rep.where((F.col("c1") > F.col("c2")) | (F.col("c2") > F.col("c3"))).count() == 0
+
+
+def test_running_triangle_count_across_restarts(spark, scratch):
+    import os
+    import uuid
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from trisketch.streaming.triangles import keep_triangle_count
+    from trisketch.sources.tables import read_stream_table
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(0, 12), rng.randint(0, 12)) for _ in range(90)] + [(None, 3), (4, 4)]
+    other = CLIQUE6 + [(2, 1), (6, 5)]
+    rows = [("a", u, v) for u, v in pairs] + [("b", u, v) for u, v in other] + [("c", 1, 1)]
+    base = os.path.join(scratch, f"edges-{uuid.uuid4().hex}")
+    target = os.path.join(base, "graph_edges.parquet")
+    os.makedirs(target)
+    schema = pa.schema([("edge_id", pa.int64()), ("graph", pa.string()), ("u", pa.int64()), ("v", pa.int64()),
+                        ("added_at", pa.timestamp("us", tz="UTC"))])
+
+    def land(chunk, first):
+        cols = {"edge_id": list(range(first, first + len(chunk))), "graph": [r[0] for r in chunk],
+                "u": [r[1] for r in chunk], "v": [r[2] for r in chunk], "added_at": [None] * len(chunk)}
+        pq.write_table(pa.table(cols, schema=schema), os.path.join(target, f"part-{uuid.uuid4().hex}.parquet"))
+
+    state = os.path.join(base, "state")
+    cuts = [0, 30, 31, 70, len(rows)]
+    for i in range(2):
+        land(rows[cuts[i]:cuts[i + 1]], cuts[i])
+    keep_triangle_count(read_stream_table(spark, base, "graph_edges", max_files_per_trigger=1), state)
+    for i in range(2, 4):
+        land(rows[cuts[i]:cuts[i + 1]], cuts[i])
+    # The first chunk lands again: repeated edges add nothing.
+    land(rows[:30], 10_000)
+    got = keep_triangle_count(read_stream_table(spark, base, "graph_edges", max_files_per_trigger=1), state)
+    got = {r["graph"]: r["triangles"] for r in got.collect()}
+    assert got == {"a": len(brute_triangles(pairs)[1]), "b": 20, "c": 0}
+
+
+def test_physical_partitions_with_one_part_are_exact(spark, small_dir):
+    from trisketch.plans import graph_jobs as J
+
+    one = {r["graph"]: r["estimate"] for r in J.physical_partition_estimate(spark, small_dir, parts=1).collect()}
+    exact_counts = {r["graph"]: r["triangles"] for r in J.count_triangles(spark, small_dir).collect()}
+    assert one == exact_counts
+    four = J.physical_partition_estimate(spark, small_dir)
+    assert four.columns == ["graph", "parts", "estimate"]
+    assert four.count() == len(exact_counts)
