@@ -31,6 +31,7 @@ CASES = [
     (J.color_estimates_per_run, J.COLOR_ESTIMATES_PER_RUN_SQL),
     (J.median_triangle_estimate, J.MEDIAN_TRIANGLE_ESTIMATE_SQL),
     (J.color_count_sweep, J.COLOR_COUNT_SWEEP_SQL),
+    (J.color_run_spread, J.COLOR_RUN_SPREAD_SQL),
     (J.split_edges, J.SPLIT_EDGES_SQL),
     (J.triangles_per_part, J.TRIANGLES_PER_PART_SQL),
     (J.approx_triangles_by_part, J.APPROX_TRIANGLES_BY_PART_SQL),

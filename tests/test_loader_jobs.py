@@ -93,3 +93,9 @@ def test_read_edge_list_from_text_files(spark, scratch):
     with pytest.raises(ValueError):
         L.read_edge_list(spark, folder)
     assert L.read_edge_list(spark, folder, strict=False).count() == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_edge_file_quality_matches_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(J.edge_file_quality_summary(spark, d), d, J.EDGE_FILE_QUALITY_SUMMARY_SQL)

@@ -427,6 +427,26 @@ def median_triangle_estimate(spark: SparkSession, tables_dir: str, colors: int =
     return T.median_estimate(_per_run(e, G.simple_edges(e), rows, colors))
 
 
+COLOR_RUN_SPREAD_SQL = COLOR_ESTIMATES_PER_RUN_SQL.replace(
+    "SELECT graphs.graph, CAST(r.run", ", runs AS (SELECT graphs.graph, CAST(r.run", 1) + """)
+SELECT graph, CAST(count(*) AS INTEGER) AS runs, min(estimate) AS min_estimate, max(estimate) AS max_estimate,
+  avg(estimate) AS mean_estimate, CAST(trunc(median(estimate)) AS BIGINT) AS estimate
+FROM runs GROUP BY graph"""
+
+
+def color_run_spread(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS) -> DataFrame:
+    """Per graph, how far the ``R`` colour runs spread: smallest, largest and mean run estimate
+    beside their truncated median, to judge whether ``R`` runs are enough."""
+    check_positive(colors=colors, runs=runs)
+    rows = _rows(spark, tables_dir, runs)
+    e = _edges(spark, tables_dir)
+    per_run = _per_run(e, G.simple_edges(e), rows, colors)
+    return per_run.groupBy("graph").agg(
+        F.count("*").cast("int").alias("runs"), F.min("estimate").alias("min_estimate"),
+        F.max("estimate").alias("max_estimate"), F.avg("estimate").alias("mean_estimate"),
+        T.truncate(F.median("estimate")).alias("estimate"))
+
+
 COLOR_COUNT_SWEEP_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
 cs AS (SELECT * FROM (VALUES (1), (2), (4), (8)) v(c)),
 mono AS (SELECT graph, cs.c, count(*) AS n FROM tri, {_H0} h, cs

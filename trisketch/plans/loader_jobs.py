@@ -117,3 +117,46 @@ def edge_file_triangle_report(spark: SparkSession, tables_dir: str, colors: int
     edges, _ = load_edges(lines, fresh_folder(spark, "edge_file_triangle_report"), strict)
     files = lines.select("file_path").distinct()
     return triangle_report(edges, files, rows, colors, runs, ("color", "part", "exact"), group="file_path")
+
+
+EDGE_FILE_QUALITY_SUMMARY_SQL = f"""WITH {_PARSED_EDGE_LINES_CTE},
+k AS (SELECT file_path, CASE WHEN ok THEN least(u, v) END AS lo, CASE WHEN ok THEN greatest(u, v) END AS hi,
+        CASE WHEN NOT coalesce(ok, false) THEN 'rejected' WHEN u = v THEN 'loop' ELSE 'pair' END AS kind FROM q),
+per_pair AS (SELECT file_path, lo, hi, kind, count(*) AS n FROM k GROUP BY ALL)
+SELECT file_path,
+  CAST(sum(n) AS BIGINT) AS n_lines,
+  CAST(sum(CASE WHEN kind <> 'rejected' THEN n ELSE 0 END) AS BIGINT) AS n_valid,
+  CAST(sum(CASE WHEN kind = 'rejected' THEN n ELSE 0 END) AS BIGINT) AS n_rejected,
+  CAST(sum(CASE WHEN kind = 'loop' THEN n ELSE 0 END) AS BIGINT) AS n_loops,
+  CAST(count(CASE WHEN kind = 'pair' THEN 1 END) AS BIGINT) AS n_simple,
+  CAST(sum(CASE WHEN kind = 'pair' THEN n ELSE 0 END) - count(CASE WHEN kind = 'pair' THEN 1 END) AS BIGINT) AS n_repeats
+FROM per_pair GROUP BY file_path"""
+
+
+def edge_file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed edge file: lines, valid and rejected lines, loops, distinct simple edges and
+    repeats, so a bad file can be spotted before its triangles are counted.
+
+    Lines are counted per (file, unordered pair, kind) first, with map-side combining, then
+    folded per file.
+    """
+    parsed = L.parse_edge_lines(read_table(spark, tables_dir, "edge_lines"))
+    valid = F.col("reason").isNull()
+    kind = (F.when(~valid, F.lit("rejected")).when(F.col("u") == F.col("v"), F.lit("loop"))
+            .otherwise(F.lit("pair")))
+    per_pair = (parsed.groupBy("file_path",
+                               F.when(valid, F.least("u", "v")).alias("lo"),
+                               F.when(valid, F.greatest("u", "v")).alias("hi"), kind.alias("kind"))
+                .agg(F.count("*").alias("n")))
+    is_pair = F.col("kind") == "pair"
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("bigint")
+
+    return per_pair.groupBy("file_path").agg(
+        F.sum("n").cast("bigint").alias("n_lines"),
+        total(F.col("kind") != "rejected").alias("n_valid"),
+        total(F.col("kind") == "rejected").alias("n_rejected"),
+        total(F.col("kind") == "loop").alias("n_loops"),
+        F.count(F.when(is_pair, 1)).cast("bigint").alias("n_simple"),
+        (total(is_pair) - F.count(F.when(is_pair, 1))).cast("bigint").alias("n_repeats"))

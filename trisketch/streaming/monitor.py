@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import threading
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from trisketch.operators.prefix import exclusive_prefix
 from trisketch.plans import stream_jobs as SJ
 from trisketch.sources import lines as L
 from trisketch.sources.tables import read_stream_table
-from trisketch.storage import fresh_folder
+from trisketch.storage import fresh_folder, write_table
 from trisketch.streaming.epochs import EpochTables
 from trisketch.streaming.running import check_spec, use_rocksdb_state
 
@@ -161,6 +162,14 @@ class Monitor:
         return report.select("stream", "n_batches", *[c for c in report.columns if c not in ("stream", "n_batches")]), top
 
 
+    def publish(self) -> tuple[DataFrame, DataFrame]:
+        """Write the report and the top-K table to a new folder under the state folder and
+        return readers over them (``report`` and ``top_k``)."""
+        folder = f"{self.state_dir}/published/{uuid.uuid4().hex}"
+        report, top = self.report()
+        return write_table(report, f"{folder}/report"), write_table(top, f"{folder}/top_k")
+
+
 def _monitor(spark: SparkSession, tables_dir: str, name: str) -> Monitor:
     spec = SJ.load_spec(spark, tables_dir)
     return Monitor(spark, fresh_folder(spark, name), spec)
@@ -170,21 +179,21 @@ def stream_frequency_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor ``stream_items`` as a stream and return the report row per stream."""
     monitor = _monitor(spark, tables_dir, "stream_frequency_monitor")
     monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
-    return monitor.report()[0]
+    return monitor.publish()[0]
 
 
 def stream_monitor_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor ``stream_items`` as a stream and return its top-K table."""
     monitor = _monitor(spark, tables_dir, "stream_monitor_top_k")
     monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
-    return monitor.report()[1]
+    return monitor.publish()[1]
 
 
 def line_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor raw item lines as a text stream (invalid lines quarantined) and report per stream."""
     monitor = _monitor(spark, tables_dir, "line_stream_monitor")
     monitor.run(read_stream_table(spark, tables_dir, "item_lines"), parse_lines=True)
-    return monitor.report()[0]
+    return monitor.publish()[0]
 
 
 def _admitted_sql(items_cte: str, streams_cte: str) -> str:
