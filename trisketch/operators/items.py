@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.operators.prefix import exclusive_prefix
+from trisketch.operators.skew import find_hot_keys, salted_join
+from trisketch.storage import materialize
 
 THRESHOLD = 10_000_000
 LEFT = 1
@@ -132,8 +134,12 @@ def admit_batches(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     The ledger and the items come from one de-duplicated table, so the shuffle runs once.
     """
     events = delivered(items)
-    admitted = _ledger(events, threshold).where("admitted").select("stream", "batch_id")
-    return (events.where(F.col("item").isNotNull()).join(admitted, ["stream", "batch_id"], "left_semi")
+    ledger = materialize(_ledger(events, threshold))
+    admitted = ledger.where("admitted").select("stream", "batch_id")
+    # One batch may hold a large share of the items: its rows are spread over several salts.
+    hot = find_hot_keys(ledger, ["stream", "batch_id"], "batch_size")
+    return (salted_join(events.where(F.col("item").isNotNull()), admitted, ["stream", "batch_id"], hot,
+                        ["event_id"])
             .select("event_id", "stream", "batch_id", "item"))
 
 
@@ -145,11 +151,13 @@ def late_item_rows(items: DataFrame, delay_seconds: int = 600) -> DataFrame:
     other late.
     """
     items = present(items)
-    latest = items.groupBy("stream", "batch_id").agg(F.max("sent_at").alias("latest"))
+    latest = materialize(items.groupBy("stream", "batch_id")
+                         .agg(F.max("sent_at").alias("latest"), F.count("*").alias("n")))
     with_mark = exclusive_prefix(latest, ["stream"], "batch_id", "latest", "seen", "max")
     marks = with_mark.select("stream", "batch_id",
                              (F.col("seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
-    return (items.join(marks, ["stream", "batch_id"])
+    hot = find_hot_keys(latest, ["stream", "batch_id"], "n")
+    return (salted_join(items, marks, ["stream", "batch_id"], hot, ["event_id"])
             .where(F.col("sent_at") < F.col("watermark"))
             .select("event_id", "stream", "batch_id", "sent_at", "watermark"))
 

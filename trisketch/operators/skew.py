@@ -19,6 +19,8 @@ from trisketch.storage import materialize
 # Rows of one key that one task should receive at most, and the most keys treated as hot.
 DEFAULT_SPLIT_ROWS = 1 << 20
 DEFAULT_MAX_HOT = 100_000
+# Session setting that overrides DEFAULT_SPLIT_ROWS for every job of the session.
+SPLIT_ROWS_CONF = "trisketch.skew.splitRows"
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
@@ -35,12 +37,14 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
 
 
 def find_hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
-                  split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame | None:
+                  split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame | None:
     """``hot_keys`` computed once and checkpointed, or ``None`` when no key is hot.
 
     ``counts`` should itself be checkpointed: it is scanned once for the test and, when hot keys
     exist, once more to store them.
     """
+    if split_rows is None:
+        split_rows = int(counts.sparkSession.conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS)))
     hot = hot_keys(counts, keys, count_col, split_rows, max_hot)
     return materialize(hot) if hot.take(1) else None
 

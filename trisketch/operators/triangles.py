@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow, affine_hash, edge_part, sorted_triplet
 from trisketch.operators.graph import simple_degrees
-from trisketch.operators.skew import DEFAULT_MAX_HOT, DEFAULT_SPLIT_ROWS, find_hot_keys, salted_join
+from trisketch.operators.skew import DEFAULT_MAX_HOT, find_hot_keys, salted_join
 from trisketch.storage import materialize
 
 
@@ -40,7 +40,7 @@ class TriangleJob:
     """
 
     def __init__(self, simple: DataFrame, by: Sequence[str] = ("graph",),
-                 split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT, carry: Sequence[str] = ()):
+                 split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT, carry: Sequence[str] = ()):
         self.by = list(by)
         self.carry = list(carry)
         # The edge set is read by the degree count and by both orientation joins: compute it once.
