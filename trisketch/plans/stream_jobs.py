@@ -86,7 +86,8 @@ def frequency_summary(counts: DataFrame, freqs: DataFrame, cells: DataFrame, gro
     ``counts`` holds ``n_items`` and ``n_distinct`` over all items of each group.
     """
     by = list(by)
-    errors = frequency_errors(freqs, cells, spec, by)
+    # The errors feed both the top-K table and the report row built from it.
+    errors = materialize(frequency_errors(freqs, cells, spec, by))
     top = top_k_items(errors, k, by)
     avg = top_k_mean_error(top, groups, k, by)
     totals = I.interval_totals(freqs, groups, by)

@@ -28,7 +28,7 @@ from trisketch.operators.prefix import exclusive_prefix
 from trisketch.plans import stream_jobs as SJ
 from trisketch.sources import lines as L
 from trisketch.sources.tables import read_stream_table
-from trisketch.storage import fresh_folder, write_table
+from trisketch.storage import fresh_folder, materialize, write_table
 from trisketch.streaming.epochs import EpochTables
 from trisketch.streaming.running import check_spec, use_rocksdb_state
 
@@ -144,16 +144,17 @@ class Monitor:
 
     def report(self) -> tuple[DataFrame, DataFrame]:
         """The report row per stream (with ``n_batches``) and the top-K table, over admitted batches."""
-        ledger = self.batch_ledger()
+        # Each piece below feeds several branches of the report, so each is computed once.
+        ledger = materialize(self.batch_ledger())
         admitted = ledger.where("admitted").select("stream", "batch_id", "batch_size")
         keys = admitted.select("stream", "batch_id")
         values = self.tables.read("values", VALUES_SCHEMA).join(keys, ["stream", "batch_id"], "left_semi")
         cells = self.tables.read("cells", CELLS_SCHEMA).join(keys, ["stream", "batch_id"], "left_semi")
         groups = ledger.select("stream").distinct()
-        per_value = values.groupBy("stream", "item").agg(F.sum("n").alias("freq"))
+        per_value = materialize(values.groupBy("stream", "item").agg(F.sum("n").alias("freq")))
         counts = per_value.groupBy("stream").agg(F.sum("freq").alias("n_items"), F.count("*").alias("n_distinct"))
         freqs = per_value.where(F.col("item").between(self.left, self.right))
-        report, top = SJ.frequency_summary(counts, freqs, S.merge_sketches(cells), groups, self.spec,
+        report, top = SJ.frequency_summary(counts, freqs, materialize(S.merge_sketches(cells)), groups, self.spec,
                                            self.left, self.right, self.k)
         n_batches = (admitted.where(F.col("batch_size") > 0).groupBy("stream")
                      .agg(F.count("*").alias("n_batches")))
