@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from tests.compare import assert_same, sql_rows
 from trisketch.plans import loader_jobs as J
 from trisketch.sources import lines as L
@@ -74,7 +72,6 @@ def test_item_parser_cases(spark):
         assert (reason is None) == (want is not None), cases[i]
         if want is not None:
             assert item == want
-    assert F is not None
 
 
 def test_read_edge_list_from_text_files(spark, scratch):
