@@ -243,3 +243,22 @@ def test_physical_partitions_with_one_part_are_exact(spark, small_dir):
     four = J.physical_partition_estimate(spark, small_dir)
     assert four.columns == ["graph", "parts", "estimate"]
     assert four.count() == len(exact_counts)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 5])
+def test_gained_triangles_on_several_graphs(spark, seed):
+    rng = random.Random(seed)
+    old_rows, new_rows, want = [], [], {}
+    for g in ("p", "q", "r"):
+        pairs = list({(min(u, v), max(u, v)) for u, v in
+                      ((rng.randint(0, 10), rng.randint(0, 10)) for _ in range(45)) if u != v})
+        rng.shuffle(pairs)
+        cut = rng.randint(0, len(pairs))
+        old_rows += [(g, u, v) for u, v in pairs[:cut]]
+        new_rows += [(g, u, v) for u, v in pairs[cut:]]
+        want[g] = len(brute_triangles(pairs)[1]) - len(brute_triangles(pairs[:cut])[1])
+    schema = "graph string, u long, v long"
+    got = {r["graph"]: r["triangles"] for r in
+           T.triangles_gained(spark.createDataFrame(old_rows, schema), spark.createDataFrame(new_rows, schema),
+                              max_broadcast_keys=0 if seed == 5 else 1_000_000).collect()}
+    assert {g: got.get(g, 0) for g in want} == want

@@ -40,9 +40,8 @@ class TriangleJob:
     """
 
     def __init__(self, simple: DataFrame, by: Sequence[str] = ("graph",),
-                 split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT, carry: Sequence[str] = ()):
+                 split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT):
         self.by = list(by)
-        self.carry = list(carry)
         # The edge set is read by the degree count and by both orientation joins: compute it once.
         self.simple = materialize(simple)
         # Degrees feed the orientation and the hub test; they are computed once and checkpointed.
@@ -63,8 +62,7 @@ class TriangleJob:
         return with_both.select(*by,
                                 F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
                                 F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
-                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"),
-                                *self.carry)
+                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"))
 
     def closing(self) -> DataFrame:
         """One row per oriented edge ``u -> v`` that can close a triangle:
@@ -126,30 +124,50 @@ class TriangleJob:
                 .agg(F.sum("n").alias("triangles")))
 
 
-def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph",), **tuning) -> DataFrame:
+def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph",),
+                     max_broadcast_keys: int = 1_000_000) -> DataFrame:
     """Per group, the triangles of ``old + new`` that use at least one edge of ``new``.
 
-    Both inputs are simple edge tables ``(*by, u, v)`` with ``u < v`` and no edge in both.  Edges
-    carry a flag through the same oriented plan as the exact count; out-neighbour lists become
-    maps from neighbour to flag, and a triangle found at edge ``u -> v`` with third corner ``w``
-    counts when any of ``uv``, ``uw``, ``vw`` is new.  Edges whose lists hold no new edge are
-    skipped before any intersection.
+    Both inputs are simple edge tables ``(*by, u, v)`` with ``u < v`` and no edge in both; ``new``
+    is the small side (one micro-batch).  The work is confined to the neighbourhoods of the new
+    edges' endpoints: the old edge table is only scanned and filtered against those endpoints
+    (broadcast when their number is within ``max_broadcast_keys``), never shuffled whole.
+
+    Each new edge ``(u, v)`` walks the neighbours ``w`` of its lower-degree endpoint and looks up
+    the pair from the other endpoint.  A triangle holding several new edges is counted only at
+    the greatest of them (edges ordered by ``(u, v)``), so it is counted exactly once.
     """
     by = list(by)
-    edges = (old.select(*by, "u", "v", F.lit(False).alias("new"))
-             .unionByName(new.select(*by, "u", "v", F.lit(True).alias("new"))))
-    job = TriangleJob(edges, by, carry=["new"], **tuning)
-    out = (job.oriented().drop("dst_degree").groupBy(*by, "src")
-           .agg(F.map_from_entries(F.collect_list(F.struct("dst", "new"))).alias("out"),
-                F.max("new").alias("any_new")))
-    tails = out.select(*by, F.col("src").alias("u"), F.col("out").alias("mu"), F.col("any_new").alias("au"),
-                       F.explode("out").alias("v", "new_uv"))
-    heads = out.select(*by, F.col("src").alias("v"), F.col("out").alias("mv"), F.col("any_new").alias("av"))
-    joined = salted_join(tails, heads, [*by, "v"], job._hot_as("v"), ["u"])
-    common = F.array_intersect(F.map_keys("mu"), F.map_keys("mv"))
-    counted = F.size(F.filter(common, lambda w: F.col("new_uv") | F.col("mu")[w] | F.col("mv")[w]))
-    return (joined.where(F.col("new_uv") | F.col("au") | F.col("av"))
-            .groupBy(*by).agg(F.sum(counted).cast("bigint").alias("triangles")))
+
+    def adjacency(edges: DataFrame, is_new: bool) -> DataFrame:
+        flag = F.lit(is_new)
+        return (edges.select(*by, F.col("u").alias("x"), F.col("v").alias("y"), flag.alias("new"))
+                .unionByName(edges.select(*by, F.col("v").alias("x"), F.col("u").alias("y"), flag.alias("new"))))
+
+    new = materialize(new.select(*by, "u", "v"))
+    touched = materialize(adjacency(new, True).select(*by, "x").distinct())
+    old_adj = adjacency(old.select(*by, "u", "v"), False)
+    if touched.count() <= max_broadcast_keys:
+        touched = F.broadcast(touched)
+    adj = materialize(old_adj.join(touched, [*by, "x"], "left_semi").unionByName(adjacency(new, True)))
+    deg = adj.groupBy(*by, "x").agg(F.count("*").alias("d"))
+    with_deg = (new.join(deg.select(*by, F.col("x").alias("u"), F.col("d").alias("du")), [*by, "u"])
+                .join(deg.select(*by, F.col("x").alias("v"), F.col("d").alias("dv")), [*by, "v"]))
+    u_low = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
+    edges = with_deg.select(*by, "u", "v", F.when(u_low, F.col("u")).otherwise(F.col("v")).alias("s"),
+                            F.when(u_low, F.col("v")).otherwise(F.col("u")).alias("t"))
+    walks = (edges.join(adj.select(*by, F.col("x").alias("s"), F.col("y").alias("w"), F.col("new").alias("new_sw")),
+                        [*by, "s"])
+             .where(F.col("w") != F.col("t")))
+    closed = walks.join(adj.select(*by, F.col("x").alias("t"), F.col("y").alias("w"), F.col("new").alias("new_tw")),
+                        [*by, "t", "w"])
+
+    def before(p: str, q: str) -> Column:
+        lo, hi = F.least(p, q), F.greatest(p, q)
+        return (lo < F.col("u")) | ((lo == F.col("u")) & (hi < F.col("v")))
+
+    keep = (~F.col("new_sw") | before("s", "w")) & (~F.col("new_tw") | before("t", "w"))
+    return closed.where(keep).groupBy(*by).agg(F.count("*").cast("bigint").alias("triangles"))
 
 
 def zero_fill(counts: DataFrame, groups: DataFrame, keys: Sequence[str], value: str = "triangles") -> DataFrame:

@@ -3,8 +3,9 @@
 The stream is reduced to new simple edges by Spark's state store: loops and null endpoints are
 set aside and every unordered pair passes once, whichever direction and micro-batch it comes in.
 Each micro-batch then adds the triangles that use at least one of its new edges (see
-``triangles_gained``) to the graph's committed count, and appends its new edges to the committed
-edge table.  Both are written through ``EpochTables``, so a replayed micro-batch is skipped and a
+``triangles_gained``: only the neighbourhoods of the new edges' endpoints are read from the
+committed edges, which are filtered, not shuffled) to the graph's committed count, and appends
+its new edges to the committed edge table.  Both are written through ``EpochTables``, so a replayed micro-batch is skipped and a
 stop and restart resumes from the checkpoint without counting anything twice.
 """
 
