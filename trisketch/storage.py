@@ -40,9 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where several branches of one job read the same intermediate, so it is computed once,
     and a lost executor re-reads it from shared storage instead of recomputing its whole lineage.
+    A DataFrame this function returned is passed through unchanged.
     """
+    if getattr(df, "_trisketch_checkpointed", False):
+        return df
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    done = df.checkpoint(eager=True)
+    done._trisketch_checkpointed = True
+    return done
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
