@@ -45,8 +45,15 @@ def find_hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
     """
     if split_rows is None:
         split_rows = int(counts.sparkSession.conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS)))
-    hot = hot_keys(counts, keys, count_col, split_rows, max_hot)
-    return materialize(hot) if hot.take(1) else None
+    # One pass decides whether any key is hot: only two numbers come back to the driver.
+    stats = counts.agg(F.max(count_col).alias("top"), F.sum(count_col).alias("total")).first()
+    if stats is None or stats["top"] is None:
+        return None
+    threshold = max(float(split_rows), float(stats["total"]) / max_hot)
+    if stats["top"] <= threshold:
+        return None
+    return materialize(counts.where(F.col(count_col) > F.lit(threshold))
+                       .select(*keys, F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("_salts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame | None,
