@@ -195,3 +195,12 @@ def test_monitor_on_raw_text_lines(spark, scratch):
     r = report.collect()[0]
     assert (r["n_batches"], r["n_items"], r["n_distinct"], r["f2"], r["f2_est"]) == (3, 13, 8, 28.0, 30.0)
     assert [x["line"] for x in monitor.rejected().collect()] == ["abc"]
+
+
+def test_interval_keys_cover_the_interval_in_chunks(spark):
+    groups = spark.createDataFrame([("a",), ("b",)], "stream string")
+    keys = I.interval_keys(groups, -5, 20, chunk=4)
+    got = sorted((r["stream"], r["item"]) for r in keys.collect())
+    assert got == sorted((s, x) for s in ("a", "b") for x in range(-5, 21))
+    assert I.interval_keys(groups, 3, 2).count() == 0
+    assert I.interval_keys(groups, 7, 7).count() == 2

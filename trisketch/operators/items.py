@@ -170,3 +170,22 @@ def ranked(df: DataFrame, by: Sequence[str], order: list, k: int) -> DataFrame:
     w = Window.partitionBy(*by).orderBy(*order)
     return (df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))
+
+
+def interval_keys(groups: DataFrame, left: int, right: int, chunk: int = 1 << 16,
+                  by: Sequence[str] = ("stream",)) -> DataFrame:
+    """Every integer of ``[left, right]`` for every group, as ``(*by, item)``.
+
+    The interval is cut into chunks of ``chunk`` values; chunks are spread over tasks before each
+    is expanded, so a wide interval never becomes one array in one task.
+    """
+    by = list(by)
+    if left > right:
+        return groups.select(*by, F.lit(None).cast("bigint").alias("item")).where(F.lit(False))
+    n_chunks = (right - left) // chunk + 1
+    starts = groups.select(*by, F.explode(F.sequence(F.lit(left).cast("bigint"), F.lit(right).cast("bigint"),
+                                                     F.lit(chunk).cast("bigint"))).alias("_start"))
+    if n_chunks > 1:
+        starts = starts.repartition(*by, "_start")
+    end = F.least(F.col("_start") + F.lit(chunk - 1), F.lit(right).cast("bigint"))
+    return starts.select(*by, F.explode(F.sequence("_start", end)).alias("item"))

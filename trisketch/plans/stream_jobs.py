@@ -477,10 +477,7 @@ def sketch_point_queries(spark: SparkSession, tables_dir: str, depth: int = DEPT
     """Per stream, the sketch's estimate for every value of the interval, seen or not."""
     spec = load_spec(spark, tables_dir, depth, width)
     items, freqs = _interval_freqs(spark, tables_dir, left, right)
-    keys = I.streams(items).select("stream", F.explode(F.sequence(F.lit(left).cast("bigint"),
-                                                                  F.lit(right).cast("bigint"))).alias("item"))
-    if left > right:
-        keys = keys.where(F.lit(False))
+    keys = I.interval_keys(I.streams(items), left, right)
     return S.point_estimates(keys, S.sketch_cells(freqs, spec), spec)
 
 
