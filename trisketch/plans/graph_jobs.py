@@ -1,8 +1,8 @@
 """Graph jobs over a folder of input tables.
 
 Each job takes a ``SparkSession`` and the folder holding ``graph_edges`` (and ``hash_rows`` for
-the hashed methods), and returns a DataFrame.  Parameters default to the values the command-line
-scripts used: ``C = 4`` colours or parts, ``R = 5`` runs, hash rows ``0 .. R-1``.
+the hashed methods), and returns a DataFrame.  Parameters default to
+``C = 4`` colours or parts, ``R = 5`` runs, hash rows ``0 .. R-1``.
 
 Rows with a null endpoint are dropped first.  Counting works on each graph's simple graph, where
 repeats, reversed copies and self-loops add nothing; raw edge counts keep them.  Beside most jobs

@@ -1,5 +1,5 @@
 """Loading jobs: parse landed edge lines and received item lines, quarantine invalid ones, and
-run the triangle script on every landed edge file.
+run the triangle report on every landed edge file.
 
 Valid rows and rejected lines are written as two tables in a new folder under the checkpoint
 folder.  A strict run checks for invalid lines first and fails before writing anything.

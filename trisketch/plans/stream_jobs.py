@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and the folder holding ``stream_items`` (and ``hash_rows`` for
 sketches) and returns a DataFrame.  Items are rows with a non-null item, one per ``event_id``
-(redelivered copies count once).  Parameters default to the stream script's usual values: sketch
+(redelivered copies count once).  Parameters default to: sketch
 depth ``D = 5`` (hash rows ``0 .. D-1``), width ``W = 64``, watched interval ``[1, 8000]``,
 top ``K = 10`` and a stop threshold of 10,000,000 items.
 
