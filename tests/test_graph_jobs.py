@@ -12,6 +12,7 @@ CASES = [
     (J.edge_quality_summary, J.EDGE_QUALITY_SUMMARY_SQL),
     (J.simple_graph_edges, J.SIMPLE_GRAPH_EDGES_SQL),
     (J.distinct_vertices, J.DISTINCT_VERTICES_SQL),
+    (J.vertex_adjacency, J.VERTEX_ADJACENCY_SQL),
     (J.vertex_degrees, J.VERTEX_DEGREES_SQL),
     (J.degree_distribution, J.DEGREE_DISTRIBUTION_SQL),
     (J.top_degree_vertices, J.TOP_DEGREE_VERTICES_SQL),

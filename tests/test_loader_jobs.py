@@ -96,3 +96,50 @@ def test_read_edge_list_from_text_files(spark, scratch):
 def test_edge_file_quality_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(J.edge_file_quality_summary(spark, d), d, J.EDGE_FILE_QUALITY_SUMMARY_SQL)
+
+
+def _rule(text):
+    """The integer rule stated directly: strip padding, optional sign, ASCII digits, 64-bit range."""
+    stripped = text.strip(" \t\r")
+    body = stripped[1:] if stripped[:1] in "+-" else stripped
+    if not body or any(c not in "0123456789" for c in body):
+        return None
+    value = int(stripped)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def test_integer_parser_matches_the_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(17)
+    # Made-up text from characters that stress the rule.
+    alphabet = list("0123456789+- \t\r,.xe_") + ["٣", " ", "\n"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(600)]
+    texts += [str(2**63 - 1), str(-(2**63)), str(2**63), str(-(2**63) - 1), "0" * 30 + "7", " +0 "]
+    df = spark.createDataFrame([(i, "s", 0, t) for i, t in enumerate(texts)],
+                               "line_id long, stream string, batch_id long, line string")
+    got = {r["line_id"]: (r["item"], r["reason"]) for r in L.parse_item_lines(df).collect()}
+    for i, t in enumerate(texts):
+        want = _rule(t)
+        item, reason = got[i]
+        assert item == want and (reason is None) == (want is not None), (t, item, reason, want)
+
+
+def test_edge_parser_matches_the_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(23)
+    # Made-up edge lines built from valid and invalid fields.
+    fields = ["1", " 2", "+3 ", "-4\r", "007", "x", "", "1.5", " ", "9223372036854775808", "5\n", "٣", "6 7"]
+    texts = [",".join(rng.choice(fields) for _ in range(rng.randint(1, 4))) for _ in range(500)]
+    df = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(texts)],
+                               "line_id long, file_path string, line_no int, line string")
+    got = {r["line_id"]: (r["u"], r["v"], r["reason"]) for r in L.parse_edge_lines(df).collect()}
+    for i, t in enumerate(texts):
+        parts = t.split(",")
+        want = (_rule(parts[0]), _rule(parts[1])) if len(parts) >= 2 else (None, None)
+        ok = want[0] is not None and want[1] is not None
+        u, v, reason = got[i]
+        assert (reason is None) == ok, (t, reason)
+        if ok:
+            assert (u, v) == want, t

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional padding, an optional sign, ASCII digits, optional padding.
-INTEGER_FIELD = r"^[ \t\r]*([+-]?[0-9]+)[ \t\r]*$"
+# Optional padding, an optional sign, ASCII digits, optional padding.  ``\z`` is the very end of
+# the text: Java's ``$`` would also accept a final line break.
+INTEGER_FIELD = r"^[ \t\r]*([+-]?[0-9]+)[ \t\r]*\z"
 # Padding characters stripped around a field.
-PADDING = r"^[ \t\r]+|[ \t\r]+$"
+PADDING = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def parse_long(text: Column) -> Column:

@@ -113,6 +113,12 @@ def distinct_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.distinct_vertices(_edges(spark, tables_dir))
 
 
+VERTEX_ADJACENCY_SQL = """
+WITH c AS (SELECT graph, u, v FROM graph_edges WHERE u IS NOT NULL AND v IS NOT NULL),
+p AS (SELECT graph, u AS vertex, v AS neighbor FROM c UNION ALL SELECT graph, v, u FROM c)
+SELECT graph, vertex, list_sort(list_distinct(list(neighbor))) AS neighbors FROM p GROUP BY ALL"""
+
+
 def vertex_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per graph and vertex, its sorted list of distinct neighbours."""
     return G.vertex_adjacency(_edges(spark, tables_dir))

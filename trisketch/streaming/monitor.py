@@ -190,6 +190,14 @@ def stream_monitor_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.publish()[1]
 
 
+def stream_monitor_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitor ``stream_items`` as a stream and return the batch ledger it committed: per stream
+    and batch, its size, the items before it and whether the threshold admitted it."""
+    monitor = _monitor(spark, tables_dir, "stream_monitor_ledger")
+    monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
+    return write_table(monitor.batch_ledger(), f"{monitor.state_dir}/published/{uuid.uuid4().hex}/ledger")
+
+
 def line_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor raw item lines as a text stream (invalid lines quarantined) and report per stream."""
     monitor = _monitor(spark, tables_dir, "line_stream_monitor")
@@ -228,4 +236,6 @@ _VALID_LINES = ("raw_items AS (SELECT line_id AS event_id, stream, batch_id, NUL
                 "FROM item_lines WHERE regexp_full_match(line, '^[ \\t\\r]*([+-]?[0-9]+)[ \\t\\r]*$') "
                 "AND try_cast(regexp_extract(line, '^[ \\t\\r]*([+-]?[0-9]+)[ \\t\\r]*$', 1) AS BIGINT) IS NOT NULL)")
 
+STREAM_MONITOR_LEDGER_SQL = SJ.STREAM_BATCH_LEDGER_SQL
+
 LINE_STREAM_MONITOR_SQL = _admitted_sql(_VALID_LINES, "streams AS (SELECT DISTINCT stream FROM item_lines)")
