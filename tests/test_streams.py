@@ -204,3 +204,22 @@ def test_interval_keys_cover_the_interval_in_chunks(spark):
     assert got == sorted((s, x) for s in ("a", "b") for x in range(-5, 21))
     assert I.interval_keys(groups, 3, 2).count() == 0
     assert I.interval_keys(groups, 7, 7).count() == 2
+
+
+def test_bounded_dedup_matches_exact_on_ordered_arrivals(spark, scratch):
+    base = os.path.join(scratch, f"bounded-{uuid.uuid4().hex}")
+    rows = item_rows(BATCHES)
+    by_batch = [[r for r in rows if r[2] == b] for b in range(4)]
+    # Each batch lands with a copy of itself: copies share every column, arrival time included.
+    _write_batches(spark, base, [b + b for b in by_batch])
+    src = _source(spark, base)
+    got = R.keep_stream_length(src, os.path.join(base, "len"), dedup_delay="1 hour").collect()
+    assert [(r["stream"], r["n_items"]) for r in got] == [("s", 16)]
+    spec = S.SketchSpec(ROWS, 3)
+    cells = R.keep_count_sketch(src, os.path.join(base, "sketch"), spec, 1, 5, dedup_delay="1 hour")
+    want = S.sketch_cells(I.item_frequencies(items_df(spark, rows), 1, 5), spec)
+    assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, want.collect()))
+    monitor = Monitor(spark, os.path.join(base, "monitor"), spec, 1, 5, 10, 10)
+    monitor.run(src, dedup_delay="1 hour")
+    r = monitor.report()[0].collect()[0]
+    assert (r["n_batches"], r["n_items"], r["f2_est"]) == (3, 13, 30.0)

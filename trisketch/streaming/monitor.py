@@ -30,7 +30,7 @@ from trisketch.sources import lines as L
 from trisketch.sources.tables import read_stream_table
 from trisketch.storage import fresh_folder, materialize, write_table
 from trisketch.streaming.epochs import EpochTables
-from trisketch.streaming.running import check_spec, use_rocksdb_state
+from trisketch.streaming.running import check_spec, deduplicated, use_rocksdb_state
 
 LEDGER_SCHEMA = "stream string, batch_id long, batch_size long"
 VALUES_SCHEMA = "stream string, batch_id long, item long, n long"
@@ -91,7 +91,7 @@ class Monitor:
 
     def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True,
             stream_name: str | None = None, processing_time: str | None = None,
-            timeout: float | None = None) -> None:
+            timeout: float | None = None, dedup_delay: str | None = None) -> None:
         """Process the stream until every stream seen has reached the threshold.
 
         ``stream`` holds ``event_id, stream, batch_id, item``, or ``line_id, stream, batch_id,
@@ -100,7 +100,9 @@ class Monitor:
         micro-batches by the state store when ``deduplicate`` is set.  Without
         ``processing_time`` all input available now is processed; with it (e.g. ``"1 second"``)
         the query follows a live source until the threshold is reached or ``timeout`` seconds
-        pass.  The query is stopped from this thread, never from inside a micro-batch.
+        pass.  ``dedup_delay`` bounds the de-duplication state (see ``running.deduplicated``; the
+        stream then needs ``arrived_at``).  The query is stopped from this thread, never from
+        inside a micro-batch.
         """
         if stream_name is not None:
             parse_lines, deduplicate = True, False
@@ -111,7 +113,7 @@ class Monitor:
         if self._totals and min(self._totals.values()) >= self.threshold:
             return
         if deduplicate and not parse_lines:
-            stream = stream.dropDuplicates(["event_id"])
+            stream = deduplicated(stream, dedup_delay).select("event_id", "stream", "batch_id", "item")
         writer = (stream.writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")
                   .foreachBatch(lambda df, epoch: self._process(df, epoch, parse_lines, stream_name)))
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -75,17 +75,26 @@ def latest(spark: SparkSession, state_dir: str, table: str, schema: str, keys: S
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def deduplicated(items: DataFrame) -> DataFrame:
-    """Drop redelivered rows across micro-batches (exact; the state holds every ``event_id``)."""
-    return items.dropDuplicates(["event_id"])
+def deduplicated(items: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop redelivered rows across micro-batches.
+
+    Without ``delay`` the de-duplication is exact and its state holds every ``event_id`` seen.
+    With ``delay`` (e.g. ``"10 minutes"``) the state keeps an ``event_id`` only until the
+    watermark on ``arrived_at`` passes it: state stays bounded, which suits a live source read in
+    arrival order, but a row arriving more than ``delay`` behind the others is dropped as late.
+    """
+    if delay is None:
+        return items.dropDuplicates(["event_id"])
+    return items.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
 # ---------------------------------------------------------------- the running statistics
 
-def keep_stream_length(items: DataFrame, state_dir: str) -> DataFrame:
-    """Per stream, the number of items so far; returns the final table after all input."""
+def keep_stream_length(items: DataFrame, state_dir: str, dedup_delay: str | None = None) -> DataFrame:
+    """Per stream, the number of items so far; returns the final table after all input.
+    ``dedup_delay`` bounds the de-duplication state (see ``deduplicated``)."""
     use_rocksdb_state(items.sparkSession)
-    counts = deduplicated(items).groupBy("stream").agg(F.count("item").alias("n_items"))
+    counts = deduplicated(items, dedup_delay).groupBy("stream").agg(F.count("item").alias("n_items"))
     run_until_done(start(counts, state_dir, "length", "update"))
     return latest(items.sparkSession, state_dir, "length", "stream string, n_items long", ["stream"])
 
@@ -99,26 +108,28 @@ def keep_distinct_items(items: DataFrame, state_dir: str) -> DataFrame:
     return rows.select("stream", "item").distinct()
 
 
-def keep_item_frequencies(items: DataFrame, state_dir: str, left: int = LEFT, right: int = RIGHT) -> DataFrame:
+def keep_item_frequencies(items: DataFrame, state_dir: str, left: int = LEFT, right: int = RIGHT,
+                          dedup_delay: str | None = None) -> DataFrame:
     """Per stream and interval item, its exact frequency so far."""
     use_rocksdb_state(items.sparkSession)
-    freqs = (deduplicated(items).where(F.col("item").isNotNull() & F.col("item").between(left, right))
+    freqs = (deduplicated(items, dedup_delay).where(F.col("item").isNotNull() & F.col("item").between(left, right))
              .groupBy("stream", "item").agg(F.count("*").alias("freq")))
     run_until_done(start(freqs, state_dir, "freq", "update"))
     return latest(items.sparkSession, state_dir, "freq", "stream string, item long, freq long", ["stream", "item"])
 
 
 def keep_count_sketch(items: DataFrame, state_dir: str, spec: S.SketchSpec,
-                      left: int = LEFT, right: int = RIGHT) -> DataFrame:
+                      left: int = LEFT, right: int = RIGHT, dedup_delay: str | None = None) -> DataFrame:
     """Per stream, the Count Sketch of the interval items so far; state is one row per cell.
 
     The spec is stored with the state on the first run, and a later run with a different spec
-    is refused: sketches only add up under identical hash parameters.
+    is refused: sketches only add up under identical hash parameters.  With ``dedup_delay`` the
+    whole state is bounded: cells plus the event ids within the delay.
     """
     spark = items.sparkSession
     use_rocksdb_state(spark)
     check_spec(spark, state_dir, spec.to_json())
-    interval = deduplicated(items).where(F.col("item").isNotNull() & F.col("item").between(left, right))
+    interval = deduplicated(items, dedup_delay).where(F.col("item").isNotNull() & F.col("item").between(left, right))
     cells = (S.cell_updates(interval, spec, weight=None)
              .groupBy("stream", "sketch_row", "bucket").agg(F.sum("delta").alias("counter")))
     run_until_done(start(cells, state_dir, "sketch", "update"))
@@ -126,14 +137,14 @@ def keep_count_sketch(items: DataFrame, state_dir: str, spec: S.SketchSpec,
                   ["stream", "sketch_row", "bucket"])
 
 
-def keep_windowed_counts(items: DataFrame, state_dir: str, minutes: int = 1) -> DataFrame:
+def keep_windowed_counts(items: DataFrame, state_dir: str, minutes: int = 1, dedup_delay: str | None = None) -> DataFrame:
     """Per stream and tumbling window of send time: items and distinct items, late ones included.
 
     State is one counter per (stream, window, item); no watermark is set, so no late item is
     ever dropped.
     """
     use_rocksdb_state(items.sparkSession)
-    per_item = (deduplicated(items).where(F.col("item").isNotNull())
+    per_item = (deduplicated(items, dedup_delay).where(F.col("item").isNotNull())
                 .groupBy("stream", F.window("sent_at", f"{minutes} minutes").alias("w"), "item")
                 .agg(F.count("*").alias("n"))
                 .select("stream", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
