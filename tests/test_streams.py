@@ -134,11 +134,14 @@ def test_monitor_resumes_without_double_counting(spark, scratch):
     spec = S.SketchSpec(ROWS, 3)
     _write_batches(spark, base, by_batch[:2])
     state = os.path.join(base, "state")
-    Monitor(spark, state, spec, 1, 5, 10, 10).run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
+    first = Monitor(spark, state, spec, 1, 5, 10, 10)
+    first.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
+    # Fold the epochs so far; the next run reads the compaction plus its own epochs.
+    assert first.compact() is not None
     # A redelivered copy of batch 1 lands with the remaining batches.
     _write_batches(spark, base, [by_batch[1], by_batch[2], by_batch[3]])
     monitor = Monitor(spark, state, spec, 1, 5, 10, 10)
-    monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
+    monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"), compact_every=1)
     report, top = monitor.report()
     r = report.collect()[0]
     assert (r["n_batches"], r["n_items"], r["n_distinct"], r["n_in_interval"]) == (3, 13, 8, 10)

@@ -5,10 +5,15 @@ last uncommitted epoch with the same input.  Each attempt writes its tables to a
 ``{root}/{table}/epoch=E/attempt=A`` and, last, a commit mark ``{root}/_commits/epoch=E/attempt=A``.
 Readers see only committed attempts, one per epoch, so a replay can neither lose nor double an
 epoch's rows, and nothing is ever deleted or overwritten.
+
+A long-running query writes many small folders, so ``compact`` folds every committed epoch up to
+the latest into one table per name under ``{root}/_compacted/upto=C/attempt=A``, marked complete
+last.  Readers then take the latest complete compaction and list only the epochs after it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +31,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _any_match(spark: SparkSession, pattern: str) -> bool:
+    return bool(_matches(spark, pattern))
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs_path(spark, pattern)
     found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return [] if found is None else [str(f.getPath().toString()) for f in found]
 
 
 class EpochTables:
@@ -57,14 +66,60 @@ class EpochTables:
         # The "a" prefix keeps the attempt a string when partition values are read back.
         return EpochWriter(self, epoch, "a" + uuid.uuid4().hex)
 
+    def latest_compaction(self) -> tuple[int, str] | None:
+        """``(upto, folder)`` of the latest compaction whose completion mark was written."""
+        best = None
+        for mark in _matches(self.spark, f"{self.root}/_compacted/upto=*/attempt=*/_done/_SUCCESS"):
+            found = re.search(r"/upto=(\d+)/(attempt=[^/]+)/_done/_SUCCESS$", mark)
+            if found:
+                upto = int(found.group(1))
+                folder = mark[: -len("/_done/_SUCCESS")]
+                if best is None or upto > best[0]:
+                    best = (upto, folder)
+        return best
+
     def read(self, table: str, schema: str) -> DataFrame:
         """Rows of ``table`` from committed attempts only (``epoch`` column added)."""
         path = f"{self.root}/{table}"
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], f"{schema}, epoch long")
-        rows = (self.spark.read.schema(f"{schema}, epoch long, attempt string")
-                .option("basePath", path).parquet(path))
-        return rows.join(self.committed(), ["epoch", "attempt"], "left_semi").drop("attempt")
+        empty = self.spark.createDataFrame([], f"{schema}, epoch long")
+        compaction = self.latest_compaction()
+        upto = -1
+        parts = []
+        if compaction is not None:
+            upto, folder = compaction
+            if _exists(self.spark, f"{folder}/{table}"):
+                parts.append(self.spark.read.schema(f"{schema}, epoch long").parquet(f"{folder}/{table}"))
+        later = []
+        for epoch_dir in _matches(self.spark, f"{path}/epoch=*"):
+            found = re.search(r"/epoch=(\d+)$", epoch_dir)
+            if found and int(found.group(1)) > upto:
+                later.append(epoch_dir)
+        if later:
+            rows = (self.spark.read.schema(f"{schema}, epoch long, attempt string")
+                    .option("basePath", path).parquet(*later))
+            parts.append(rows.join(self.committed().where(F.col("epoch") > upto), ["epoch", "attempt"], "left_semi")
+                         .drop("attempt"))
+        out = empty
+        for part in parts:
+            out = out.unionByName(part)
+        return out
+
+    def compact(self, schemas: dict[str, str]) -> int | None:
+        """Fold every committed epoch into one table per name; returns the last epoch folded.
+
+        Safe while the query keeps writing: only epochs already committed are read, and readers
+        switch to the compaction only once its completion mark exists.
+        """
+        last = self.committed().agg(F.max("epoch")).first()[0]
+        previous = self.latest_compaction()
+        if last is None or (previous is not None and previous[0] >= last):
+            return None if previous is None else previous[0]
+        folder = f"{self.root}/_compacted/upto={last}/attempt=a{uuid.uuid4().hex}"
+        for table, schema in schemas.items():
+            self.read(table, schema).where(F.col("epoch") <= last).write.mode("errorifexists").parquet(
+                f"{folder}/{table}")
+        self.spark.createDataFrame([(True,)], "ok boolean").write.mode("errorifexists").parquet(f"{folder}/_done")
+        return last
 
 
 class EpochWriter:

@@ -91,7 +91,7 @@ class Monitor:
 
     def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True,
             stream_name: str | None = None, processing_time: str | None = None,
-            timeout: float | None = None, dedup_delay: str | None = None) -> None:
+            timeout: float | None = None, dedup_delay: str | None = None, compact_every: int = 500) -> None:
         """Process the stream until every stream seen has reached the threshold.
 
         ``stream`` holds ``event_id, stream, batch_id, item``, or ``line_id, stream, batch_id,
@@ -101,8 +101,9 @@ class Monitor:
         ``processing_time`` all input available now is processed; with it (e.g. ``"1 second"``)
         the query follows a live source until the threshold is reached or ``timeout`` seconds
         pass.  ``dedup_delay`` bounds the de-duplication state (see ``running.deduplicated``; the
-        stream then needs ``arrived_at``).  The query is stopped from this thread, never from
-        inside a micro-batch.
+        stream then needs ``arrived_at``).  Every ``compact_every`` epochs the committed
+        per-epoch tables are compacted from this thread while the query runs on.  The query is
+        stopped from this thread, never from inside a micro-batch.
         """
         if stream_name is not None:
             parse_lines, deduplicate = True, False
@@ -119,14 +120,23 @@ class Monitor:
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
         query = writer.start()
         deadline = time.monotonic() + timeout if timeout else None
+        compacted = -1
         while query.isActive:
             if self._reached.is_set() or (deadline is not None and time.monotonic() > deadline):
                 query.stop()
                 break
             query.awaitTermination(1)
+            progress = query.lastProgress
+            if progress and progress["batchId"] - compacted >= compact_every:
+                compacted = self.compact() or compacted
         if query.exception() is not None:
             raise RuntimeError(f"monitor query failed: {query.exception()}")
 
+    def compact(self) -> int | None:
+        """Fold the committed per-epoch tables into one compaction (see ``EpochTables``)."""
+        return self.tables.compact({"ledger": LEDGER_SCHEMA, "values": VALUES_SCHEMA, "cells": CELLS_SCHEMA,
+                                    "rejected": REJECTED_SCHEMA})
+
     # ------------------------------------------------------------ the report
 
     def ledger(self) -> DataFrame:

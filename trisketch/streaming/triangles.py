@@ -24,9 +24,15 @@ EDGES_SCHEMA = "graph string, u long, v long"
 COUNTS_SCHEMA = "graph string, triangles long"
 
 
+COMPACT_EVERY = 200
+
+
 def _process(tables: EpochTables, state_dir: str, batch: DataFrame, epoch_id: int) -> None:
     if tables.is_committed(epoch_id):
         return
+    if epoch_id > 0 and epoch_id % COMPACT_EVERY == 0:
+        # The edge table is read by every micro-batch: keep the number of folders small.
+        tables.compact({"edges": EDGES_SCHEMA, "counts": COUNTS_SCHEMA})
     spark = batch.sparkSession
     batch = batch.persist()
     try:
