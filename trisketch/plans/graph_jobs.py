@@ -187,8 +187,9 @@ def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     simple = materialize(G.simple_edges(e))
     n_simple = simple.groupBy("graph").agg(F.count("*").alias("n_simple_edges"))
     vertices = G.distinct_vertices(e).groupBy("graph").agg(F.count("*").alias("n_vertices"))
-    max_deg = G.simple_degrees(simple).groupBy("graph").agg(F.max("degree").alias("max_degree"))
-    tri = T.TriangleJob(simple).per_group()
+    job = T.TriangleJob(simple)
+    max_deg = job.degrees.groupBy("graph").agg(F.max("degree").alias("max_degree"))
+    tri = job.per_group()
     out = raw
     for part_df in (n_simple, vertices, max_deg, tri):
         out = out.join(part_df, "graph", "left")
@@ -204,9 +205,9 @@ SELECT deg.graph, deg.vertex, CAST(coalesce(c.n, 0) AS BIGINT) AS triangles
 FROM deg LEFT JOIN c ON deg.graph = c.graph AND deg.vertex = c.vertex"""
 
 
-def _vertex_triangles(e: DataFrame) -> DataFrame:
-    per_vertex = T.TriangleJob(G.simple_edges(e)).per_vertex()
-    return T.zero_fill(per_vertex, G.distinct_vertices(e), ["graph", "vertex"])
+def _vertex_triangles(e: DataFrame, job: T.TriangleJob | None = None) -> DataFrame:
+    job = job or T.TriangleJob(G.simple_edges(e))
+    return T.zero_fill(job.per_vertex(), G.distinct_vertices(e), ["graph", "vertex"])
 
 
 def vertex_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +227,12 @@ FROM deg LEFT JOIN c ON deg.graph = c.graph AND deg.vertex = c.vertex"""
 def local_clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per graph and vertex: degree, triangles through it and ``2t / (d(d-1))`` (null if d < 2)."""
     e = _edges(spark, tables_dir)
+    job = T.TriangleJob(G.simple_edges(e))
+    # Degrees come from the triangle job's checkpoint; vertices seen only in loops get 0.
+    degrees = (G.distinct_vertices(e).join(job.degrees, ["graph", "vertex"], "left")
+               .select("graph", "vertex", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
     d = F.col("degree")
-    return (G.vertex_degrees(e).join(_vertex_triangles(e), ["graph", "vertex"])
+    return (degrees.join(_vertex_triangles(e, job), ["graph", "vertex"])
             .select("graph", "vertex", "degree", "triangles",
                     F.when(d >= 2, F.lit(2.0) * F.col("triangles") / (d * (d - 1)).cast("double"))
                     .alias("coefficient")))
@@ -244,10 +249,10 @@ FROM graphs LEFT JOIN t USING (graph) LEFT JOIN w USING (graph)"""
 def graph_transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per graph: triangles, connected triples ``sum d(d-1)/2`` and ``3 * triangles / triples``."""
     e = _edges(spark, tables_dir)
-    simple = G.simple_edges(e)
-    d = F.col("degree")
-    wedges = G.simple_degrees(simple).groupBy("graph").agg(F.sum(d * (d - 1) / 2).cast("bigint").alias("wedges"))
-    tri = T.count_triangles(simple, _graphs(e))
+    job = T.TriangleJob(G.simple_edges(e))
+    # Integer halving keeps the count exact (ANSI mode raises instead of wrapping on overflow).
+    wedges = job.degrees.groupBy("graph").agg(F.sum(F.expr("degree * (degree - 1) div 2")).alias("wedges"))
+    tri = T.zero_fill(job.per_group(), _graphs(e), ["graph"])
     return (tri.join(wedges, "graph", "left")
             .select("graph", "triangles", F.coalesce("wedges", F.lit(0)).cast("bigint").alias("wedges"))
             .withColumn("transitivity", F.when(F.col("wedges") > 0,
