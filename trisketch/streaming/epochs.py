@@ -50,13 +50,25 @@ class EpochTables:
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def committed(self) -> DataFrame:
-        """``(epoch, attempt)`` of the first committed attempt of every committed epoch."""
-        if not _exists(self.spark, self._commits_path()):
-            return self.spark.createDataFrame([], "epoch long, attempt string")
-        marks = self.spark.read.parquet(self._commits_path())
-        return (marks.select(F.col("epoch").cast("long").alias("epoch"), F.col("attempt").cast("string").alias("attempt"))
-                .groupBy("epoch").agg(F.min("attempt").alias("attempt")))
+    def committed_attempts(self, after: int = -1) -> dict[int, str]:
+        """The first committed attempt of every committed epoch above ``after``.
+
+        Read from the file system's listing of complete commit marks (one name per epoch), not
+        by reading the marks' files.
+        """
+        chosen: dict[int, str] = {}
+        for mark in _matches(self.spark, f"{self._commits_path()}/epoch=*/attempt=*/_SUCCESS"):
+            found = re.search(r"/epoch=(\d+)/attempt=([^/]+)/_SUCCESS$", mark)
+            if found:
+                epoch, attempt = int(found.group(1)), found.group(2)
+                if epoch > after and (epoch not in chosen or attempt < chosen[epoch]):
+                    chosen[epoch] = attempt
+        return chosen
+
+    def committed(self, after: int = -1) -> DataFrame:
+        """``(epoch, attempt)`` of the first committed attempt of every committed epoch above ``after``."""
+        pairs = sorted(self.committed_attempts(after).items())
+        return self.spark.createDataFrame(pairs, "epoch long, attempt string")
 
     def is_committed(self, epoch: int) -> bool:
         """True once a commit mark of ``epoch`` was completely written (its job left _SUCCESS)."""
@@ -97,7 +109,8 @@ class EpochTables:
         if later:
             rows = (self.spark.read.schema(f"{schema}, epoch long, attempt string")
                     .option("basePath", path).parquet(*later))
-            parts.append(rows.join(self.committed().where(F.col("epoch") > upto), ["epoch", "attempt"], "left_semi")
+            # One (epoch, attempt) pair per epoch since the last compaction, built from a listing.
+            parts.append(rows.join(F.broadcast(self.committed(upto)), ["epoch", "attempt"], "left_semi")
                          .drop("attempt"))
         out = empty
         for part in parts:
@@ -110,7 +123,7 @@ class EpochTables:
         Safe while the query keeps writing: only epochs already committed are read, and readers
         switch to the compaction only once its completion mark exists.
         """
-        last = self.committed().agg(F.max("epoch")).first()[0]
+        last = max(self.committed_attempts(), default=None)
         previous = self.latest_compaction()
         if last is None or (previous is not None and previous[0] >= last):
             return None if previous is None else previous[0]
