@@ -35,3 +35,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = S.item_frequencies(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "added_at" not in plan and "sent_at" not in plan and "arrived_at" not in plan
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("job", [S.top_k_items_job, S.sketch_top_k_items, G.top_degree_vertices],
+                         ids=lambda j: j.__name__)
+def test_top_k_keeps_k_rows_per_task_before_the_shuffle(spark, small_dir, job):
+    plan = executed_plan(job(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
