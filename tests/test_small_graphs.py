@@ -262,3 +262,20 @@ def test_gained_triangles_on_several_graphs(spark, seed):
            T.triangles_gained(spark.createDataFrame(old_rows, schema), spark.createDataFrame(new_rows, schema),
                               max_broadcast_keys=0 if seed == 5 else 1_000_000).collect()}
     assert {g: got.get(g, 0) for g in want} == want
+
+
+def test_hub_out_lists_stay_within_the_degree_bound(spark):
+    import math
+
+    n = 3000
+    cycle = [(i, (i + 1) % n) for i in range(n)]
+    spokes = [(-1, i) for i in range(n)]
+    e = spark.createDataFrame([("g", u, v) for u, v in cycle + spokes], "graph string, u long, v long")
+    simple = G.simple_edges(e)
+    job = T.TriangleJob(simple)
+    longest = job.oriented().groupBy("graph", "src").count().agg(F.max("count")).collect()[0][0]
+    assert longest <= math.sqrt(2 * 2 * n)
+    assert job.per_group().collect()[0]["triangles"] == n
+    salted = T.TriangleJob(simple, split_rows=100)
+    assert salted.hot is not None
+    assert salted.per_group().collect()[0]["triangles"] == n
