@@ -52,3 +52,21 @@ def test_job_matches_sql(spark, mid_dir, job, sql):
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_cluster_entry_checks_before_work(spark):
+    missing = "/nonexistent/tables"
+    # Bad parameters fail before the (missing) tables are touched.
+    for kwargs in ({"mode": 2}, {"mode": "median"}, {"colors": 0}, {"runs": 0}):
+        with pytest.raises(ValueError):
+            J.cluster_report(spark, missing, **kwargs)
+    with pytest.raises(ValueError):
+        J.estimator_comparison_report(spark, missing, colors=0)
+    with pytest.raises(ValueError):
+        J.cluster_exact_count_report(spark, missing, colors=-1)
+
+
+def test_cluster_modes_by_number(spark, small_dir):
+    a = sorted(map(tuple, J.cluster_report(spark, small_dir, mode=1).collect()))
+    b = sorted(map(tuple, J.cluster_exact_count_report(spark, small_dir).collect()))
+    assert a == b

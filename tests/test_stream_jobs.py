@@ -104,3 +104,12 @@ def test_estimates_without_broadcast_match(spark, mid_dir):
     b = {tuple(r[:4]): r[4] for r in S.grid_point_estimates(keys, grid, rows, (16, 64), (2, 5), max_broadcast_cells=0)
          .select("stream", "item", "depth", "width", "est_freq").collect()}
     assert a == b
+
+
+def test_reports_check_parameters_before_work(spark):
+    missing = "/nonexistent/tables"
+    for kwargs in ({"depth": 0}, {"width": 0}, {"k": 0}):
+        with pytest.raises(ValueError):
+            J.frequency_report(spark, missing, **kwargs)
+    with pytest.raises(ValueError):
+        J.top_k_items_job(spark, missing, k=0)

@@ -674,16 +674,34 @@ SELECT graph, 'exact' AS method, CAST(raw.n AS BIGINT) AS n_edges, 4 AS colors,
   CAST(coalesce(t.n, 0) AS BIGINT) AS triangles
 FROM raw LEFT JOIN t USING (graph)"""
 
-def cluster_color_estimate_report(spark: SparkSession, tables_dir: str, colors: int = COLORS,
-                                  runs: int = RUNS) -> DataFrame:
-    """The cluster entry point in approximate mode: raw edges and the median colour estimate."""
+# Modes of the cluster entry point, by name or by the numbers 0 (approximate) and 1 (exact).
+CLUSTER_MODES = {"color": "color", "exact": "exact", 0: "color", 1: "exact"}
+
+
+def cluster_report(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS,
+                   mode: str | int = "color") -> DataFrame:
+    """The cluster entry point: per graph, raw edges and either the median colour estimate over
+    ``runs`` runs ('color' or 0) or the exact count ('exact' or 1).
+
+    The mode and the numbers are checked before any data is touched; edges are read with their
+    declared schema.
+    """
+    if mode not in CLUSTER_MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected 'color' (0) or 'exact' (1)")
     check_positive(colors=colors, runs=runs)
+    method = CLUSTER_MODES[mode]
     e = _edges(spark, tables_dir)
+    if method == "exact":
+        return triangle_report(e, _graphs(e), None, colors, 1, ("exact",))
     return triangle_report(e, _graphs(e), _rows(spark, tables_dir, runs), colors, runs, ("color",))
 
 
+def cluster_color_estimate_report(spark: SparkSession, tables_dir: str, colors: int = COLORS,
+                                  runs: int = RUNS) -> DataFrame:
+    """The cluster entry point in approximate mode: raw edges and the median colour estimate."""
+    return cluster_report(spark, tables_dir, colors, runs, "color")
+
+
 def cluster_exact_count_report(spark: SparkSession, tables_dir: str, colors: int = COLORS) -> DataFrame:
     """The cluster entry point in exact mode: raw edges and the exact triangle count."""
-    check_positive(colors=colors)
-    e = _edges(spark, tables_dir)
-    return triangle_report(e, _graphs(e), None, colors, 1, ("exact",))
+    return cluster_report(spark, tables_dir, colors, 1, "exact")
