@@ -5,10 +5,11 @@ The exact count works on the simple graph of each group (columns ``by``):
 1. every vertex gets a rank ``(degree, id)`` and each edge points from its lower-ranked endpoint
    to the higher one; a vertex then has at most ``sqrt(2m)`` out-neighbours, even a hub, because
    each of them has a degree at least as large as its own;
-2. out-neighbours are collected per vertex (one bounded list per vertex);
+2. out-neighbours are collected per vertex, sorted by rank (one bounded list per vertex);
 3. each oriented edge ``u -> v`` meets the lists of both endpoints, and ``N+(u) ∩ N+(v)`` are
    exactly the third corners ``w`` of the triangles whose two lowest-ranked vertices are ``u, v``,
-   so each triangle is found once, at one edge.
+   so each triangle is found once, at one edge.  Only the part of ``N+(u)`` ranked after ``v``
+   can meet ``N+(v)``, so only that suffix travels with the edge.
 
 No step emits pairs of neighbours: the work per edge is one list intersection and the output per
 edge is one row.  Joins keyed by a vertex are salted for hub vertices (see ``skew``), because a hub
@@ -45,7 +46,7 @@ class TriangleJob:
         # The edge set is read by the degree count and by both orientation joins: compute it once.
         self.simple = materialize(simple)
         # Degrees feed the orientation and the hub test; they are computed once and checkpointed.
-        self.degrees = materialize(simple_degrees(simple, self.by))
+        self.degrees = materialize(simple_degrees(self.simple, self.by))
         self.hot = find_hot_keys(self.degrees, [*self.by, "vertex"], "degree", split_rows, max_hot)
 
     def _hot_as(self, name: str) -> DataFrame | None:
