@@ -10,7 +10,9 @@ Admission follows the threshold rule on source batch ids: a batch is admitted wh
 items of the stream's earlier batches number fewer than the threshold.  It is decided when the
 report is built, from the committed ledger in ``batch_id`` order, so the report is the same
 however the input was cut into micro-batches and after any stop and restart.  The query itself
-stops once every stream seen has reached the threshold, or at the end of the input.
+stops once every stream seen has reached the threshold, or at the end of the input (or of a
+timeout, for a live source on a processing-time trigger).  While it runs, the per-epoch tables
+are compacted every so many epochs, so a long run does not leave readers thousands of folders.
 """
 
 from __future__ import annotations
