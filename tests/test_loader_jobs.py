@@ -80,6 +80,7 @@ def test_read_edge_list_from_text_files(spark, scratch):
 
     folder = os.path.join(scratch, f"edges-{uuid.uuid4().hex}")
     os.makedirs(folder)
+    # Made-up edge files; the second one starts with a header line on purpose.
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("1,2\n2,3\n 3 , 1\n+4,5,extra\n")
     edges = L.read_edge_list(spark, folder, partitions=3)
