@@ -73,9 +73,9 @@ class Monitor:
         else:
             items = batch
         items = items.select("stream", "batch_id", "item").persist()
+        values = (items.where(F.col("item").isNotNull())
+                  .groupBy("stream", "batch_id", "item").agg(F.count("*").alias("n")).persist())
         try:
-            values = (items.where(F.col("item").isNotNull())
-                      .groupBy("stream", "batch_id", "item").agg(F.count("*").alias("n")))
             writer.write("values", values)
             interval = values.where(F.col("item").between(self.left, self.right))
             cells = S.sketch_cells(interval, self.spec, by=("stream", "batch_id"), weight="n")
@@ -87,6 +87,7 @@ class Monitor:
             for row in ledger.groupBy("stream").agg(F.sum("batch_size").alias("n")).collect():
                 self._totals[row["stream"]] = self._totals.get(row["stream"], 0) + row["n"]
         finally:
+            values.unpersist()
             items.unpersist()
         if self._totals and min(self._totals.values()) >= self.threshold:
             self._reached.set()
