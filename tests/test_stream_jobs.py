@@ -35,6 +35,7 @@ CASES = [
     (J.sketch_point_queries, J.SKETCH_POINT_QUERIES_SQL),
     (J.sketch_top_k_items, J.SKETCH_TOP_K_ITEMS_SQL),
     (J.sketch_heavy_hitters, J.SKETCH_HEAVY_HITTERS_SQL),
+    (J.sketch_accuracy_sweep, J.SKETCH_ACCURACY_SWEEP_SQL),
 ]
 
 

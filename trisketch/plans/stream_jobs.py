@@ -508,6 +508,33 @@ def sketch_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = HE
             .select("stream", "item", "est_freq", "freq"))
 
 
+SKETCH_ACCURACY_SWEEP_SQL = _with(_ITEMS, _FREQ) + f""",
+g AS (SELECT depth, width FROM (VALUES (1), (3), (5)) d(depth), (VALUES (16), (64), (256)) w(width)),
+ws AS (SELECT DISTINCT width FROM g),
+gc AS (SELECT f.stream, ws.width, h.row_no AS j, {affine('f.item', 'h', 'ws.width')} AS bucket,
+         sum({sign('f.item', 'h')} * f.freq) AS counter
+       FROM freq f, hash_rows h, ws WHERE h.row_no < 5 GROUP BY ALL),
+ge AS (SELECT f.stream, f.item, f.freq, g.depth, g.width,
+         CAST(median({sign('f.item', 'h')} * coalesce(c.counter, 0)) AS DOUBLE) AS est_freq
+       FROM freq f CROSS JOIN g JOIN hash_rows h ON h.row_no < g.depth
+       LEFT JOIN gc c ON c.stream = f.stream AND c.width = g.width AND c.j = h.row_no
+                     AND c.bucket = {affine('f.item', 'h', 'g.width')}
+       GROUP BY f.stream, f.item, f.freq, g.depth, g.width),
+gt AS (SELECT * FROM (SELECT ge.*, abs(freq - est_freq) / freq AS rel_error, row_number() OVER (
+         PARTITION BY stream, depth, width ORDER BY freq DESC, est_freq DESC, item) AS rank FROM ge) WHERE rank <= 10),
+ae AS (SELECT s.stream, g.depth, g.width, coalesce(sum(t.rel_error), 0) / 10.0 AS avg_rel_error
+       FROM streams s CROSS JOIN g LEFT JOIN gt t ON t.stream = s.stream AND t.depth = g.depth AND t.width = g.width
+       GROUP BY s.stream, g.depth, g.width),
+fr AS (SELECT stream, width, j, CAST(sum(CAST(counter AS HUGEINT) * counter) AS DOUBLE) AS r FROM gc GROUP BY ALL),
+fe AS (SELECT fr.stream, g.depth, g.width, CAST(median(fr.r) AS DOUBLE) AS f2_est
+       FROM fr JOIN g ON fr.width = g.width AND fr.j < g.depth GROUP BY fr.stream, g.depth, g.width),
+n AS (SELECT s.stream, coalesce(sum(f.freq), 0) AS n FROM streams s LEFT JOIN freq f USING (stream) GROUP BY s.stream)
+SELECT ae.stream, CAST(ae.depth AS INTEGER) AS depth, CAST(ae.width AS INTEGER) AS width, ae.avg_rel_error,
+  CASE WHEN n.n = 0 THEN NULL ELSE fe.f2_est / (CAST(n.n AS DOUBLE) * n.n) END AS f2_est_norm
+FROM ae JOIN n USING (stream)
+LEFT JOIN fe ON fe.stream = ae.stream AND fe.depth = ae.depth AND fe.width = ae.width"""
+
+
 def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = SWEEP_DEPTHS,
                           widths: tuple[int, ...] = SWEEP_WIDTHS, k: int = TOP_K,
                           left: int = I.LEFT, right: int = I.RIGHT) -> DataFrame:
