@@ -59,11 +59,19 @@ def simple_degrees(simple: DataFrame, by: Sequence[str] = ("graph",)) -> DataFra
 
 
 def vertex_degrees(edges: DataFrame, by: Sequence[str] = ("graph",)) -> DataFrame:
-    """Degree in the simple graph of every loaded vertex; vertices seen only in loops get 0."""
+    """Degree in the simple graph of every loaded vertex; vertices seen only in loops get 0.
+
+    One pass: every row is seen from both ends, the (vertex, neighbour) pairs are de-duplicated
+    (spread by the pair, so a hub's rows spread too), and each vertex counts its neighbours other
+    than itself with map-side combining.
+    """
     by = list(by)
-    degrees = simple_degrees(simple_edges(edges, by), by)
-    return (distinct_vertices(edges, by).join(degrees, [*by, "vertex"], "left")
-            .select(*by, "vertex", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
+    ends = F.array(F.struct(F.col("u").alias("vertex"), F.col("v").alias("other")),
+                   F.struct(F.col("v").alias("vertex"), F.col("u").alias("other")))
+    pairs = (clean_edges(edges).select(*by, F.inline(ends))
+             .dropDuplicates([*by, "vertex", "other"]))
+    return (pairs.groupBy(*by, "vertex")
+            .agg(F.count(F.when(F.col("other") != F.col("vertex"), 1)).cast("bigint").alias("degree")))
 
 
 def degree_distribution(degrees: DataFrame, by: Sequence[str] = ("graph",)) -> DataFrame:
