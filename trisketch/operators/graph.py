@@ -99,9 +99,9 @@ def vertex_adjacency(edges: DataFrame, by: Sequence[str] = ("graph",)) -> DataFr
     Pairs are deduplicated before grouping, so each list holds distinct neighbours only.
     """
     by = list(by)
-    clean = clean_edges(edges)
-    pairs = (clean.select(*by, F.col("u").alias("vertex"), F.col("v").alias("neighbor"))
-             .unionByName(clean.select(*by, F.col("v").alias("vertex"), F.col("u").alias("neighbor")))
+    ends = F.array(F.struct(F.col("u").alias("vertex"), F.col("v").alias("neighbor")),
+                   F.struct(F.col("v").alias("vertex"), F.col("u").alias("neighbor")))
+    pairs = (clean_edges(edges).select(*by, F.inline(ends))
              .dropDuplicates([*by, "vertex", "neighbor"]))
     return (pairs.groupBy(*by, "vertex")
             .agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors")))

@@ -95,10 +95,14 @@ class TriangleJob:
         by = self.by
         c = self.closing().where(F.size("common") > 0)
         t = F.size("common").cast("bigint")
-        corners = (c.select(*by, F.col("u").alias("vertex"), t.alias("t"))
-                   .unionByName(c.select(*by, F.col("v").alias("vertex"), t.alias("t")))
-                   .unionByName(c.select(*by, F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("t"))))
-        return corners.groupBy(*by, "vertex").agg(F.sum("t").alias("triangles"))
+        # One pass over the closing rows: both ends of the edge get all its triangles, and each
+        # third corner gets one.
+        corners = F.concat(
+            F.array(F.struct(F.col("u").alias("vertex"), t.alias("t")),
+                    F.struct(F.col("v").alias("vertex"), t.alias("t"))),
+            F.transform("common", lambda w: F.struct(w.alias("vertex"), F.lit(1).cast("bigint").alias("t"))))
+        return (c.select(*by, F.inline(corners))
+                .groupBy(*by, "vertex").agg(F.sum("t").alias("triangles")))
 
     def per_triplet(self, row: HashRow, colors: int) -> DataFrame:
         """Triangles per sorted colour triplet of their corners.
