@@ -145,9 +145,10 @@ def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph
     by = list(by)
 
     def adjacency(edges: DataFrame, is_new: bool) -> DataFrame:
-        flag = F.lit(is_new)
-        return (edges.select(*by, F.col("u").alias("x"), F.col("v").alias("y"), flag.alias("new"))
-                .unionByName(edges.select(*by, F.col("v").alias("x"), F.col("u").alias("y"), flag.alias("new"))))
+        """Both directions of every edge, from one scan."""
+        ends = F.array(F.struct(F.col("u").alias("x"), F.col("v").alias("y")),
+                       F.struct(F.col("v").alias("x"), F.col("u").alias("y")))
+        return edges.select(*by, F.inline(ends)).withColumn("new", F.lit(is_new))
 
     new = materialize(new.select(*by, "u", "v"))
     touched = materialize(adjacency(new, True).select(*by, "x").distinct())
