@@ -120,7 +120,14 @@ def _write_batches(spark, folder, rows_per_file):
         cols = {n: [r[i] for r in rows] for i, n in enumerate(names)}
         for n in ("sent_at", "arrived_at"):
             cols[n] = [t.replace(tzinfo=datetime.timezone.utc) for t in cols[n]]
-        pq.write_table(pa.table(cols, schema=schema), os.path.join(target, f"part-{uuid.uuid4().hex}.parquet"))
+        path = os.path.join(target, f"part-{uuid.uuid4().hex}.parquet")
+        pq.write_table(pa.table(cols, schema=schema), path)
+        # Files are picked up in modification-time order: make that the landing order.
+        _write_batches.clock += 10
+        os.utime(path, (_write_batches.clock, _write_batches.clock))
+
+
+_write_batches.clock = 1_000_000
 
 
 def _source(spark, folder):
@@ -226,3 +233,15 @@ def test_bounded_dedup_matches_exact_on_ordered_arrivals(spark, scratch):
     monitor.run(src, dedup_delay="1 hour")
     r = monitor.report()[0].collect()[0]
     assert (r["n_batches"], r["n_items"], r["f2_est"]) == (3, 13, 30.0)
+
+
+def test_monitor_report_ignores_landing_order(spark, scratch):
+    base = os.path.join(scratch, f"order-{uuid.uuid4().hex}")
+    rows = item_rows(BATCHES)
+    by_batch = [[r for r in rows if r[2] == b] for b in range(4)]
+    # Batch 3 lands before batch 2: it reaches the threshold first but must not be admitted.
+    _write_batches(spark, base, [by_batch[0], by_batch[1], by_batch[3], by_batch[2]])
+    monitor = Monitor(spark, os.path.join(base, "state"), S.SketchSpec(ROWS, 3), 1, 5, 10, 10)
+    monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
+    r = monitor.report()[0].collect()[0]
+    assert (r["n_batches"], r["n_items"], r["n_distinct"], r["n_in_interval"]) == (3, 13, 8, 10)

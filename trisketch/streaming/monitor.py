@@ -9,9 +9,9 @@ replayed epoch never counts twice and a batch split over several epochs adds up
 Admission follows the threshold rule on source batch ids: a batch is admitted whole while the
 items of the stream's earlier batches number fewer than the threshold.  It is decided when the
 report is built, from the committed ledger in ``batch_id`` order, so the report is the same
-however the input was cut into micro-batches and after any stop and restart.  The query itself
-stops once every stream seen has reached the threshold, or at the end of the input (or of a
-timeout, for a live source on a processing-time trigger).  While it runs, the per-epoch tables
+however the input was cut into micro-batches and after any stop and restart.  A live source
+(processing-time trigger) stops once every stream seen has reached the threshold or a timeout
+passes; a replay of files reads to the end of its input, since its batches may come out of order.  While it runs, the per-epoch tables
 are compacted every so many epochs, so a long run does not leave readers thousands of folders.
 """
 
@@ -54,12 +54,16 @@ class Monitor:
         self.tables = EpochTables(spark, f"{self.state_dir}/tables")
         self._reached = threading.Event()
         self._totals: dict[str, int] = {}
+        self._compact_every = 500
 
     # ------------------------------------------------------------ per micro-batch
 
     def _process(self, batch: DataFrame, epoch_id: int, parse_lines: bool, stream_name: str | None) -> None:
         if self.tables.is_committed(epoch_id):
             return
+        if epoch_id > 0 and epoch_id % self._compact_every == 0:
+            # Compaction runs here, between micro-batches, never beside one.
+            self.compact()
         if stream_name is not None:
             # A raw line source has no stream or batch columns: the micro-batch is the batch.
             batch = batch.select(F.lit(None).cast("long").alias("line_id"), F.lit(stream_name).alias("stream"),
@@ -95,7 +99,7 @@ class Monitor:
     def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True,
             stream_name: str | None = None, processing_time: str | None = None,
             timeout: float | None = None, dedup_delay: str | None = None, compact_every: int = 500) -> None:
-        """Process the stream until every stream seen has reached the threshold.
+        """Process the stream; a live one until every stream seen has reached the threshold.
 
         ``stream`` holds ``event_id, stream, batch_id, item``, or ``line_id, stream, batch_id,
         line`` with ``parse_lines``, or only ``line`` with ``stream_name`` (a raw text or socket
@@ -105,8 +109,8 @@ class Monitor:
         the query follows a live source until the threshold is reached or ``timeout`` seconds
         pass.  ``dedup_delay`` bounds the de-duplication state (see ``running.deduplicated``; the
         stream then needs ``arrived_at``).  Every ``compact_every`` epochs the committed
-        per-epoch tables are compacted from this thread while the query runs on.  The query is
-        stopped from this thread, never from inside a micro-batch.
+        per-epoch tables are compacted at the start of a micro-batch, so compaction never runs
+        beside a write.  The query is stopped from this thread, never from inside a micro-batch.
         """
         if stream_name is not None:
             parse_lines, deduplicate = True, False
@@ -118,20 +122,20 @@ class Monitor:
             return
         if deduplicate and not parse_lines:
             stream = deduplicated(stream, dedup_delay).select("event_id", "stream", "batch_id", "item")
+        self._compact_every = compact_every
         writer = (stream.writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")
                   .foreachBatch(lambda df, epoch: self._process(df, epoch, parse_lines, stream_name)))
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
         query = writer.start()
         deadline = time.monotonic() + timeout if timeout else None
-        compacted = -1
+        # A live source delivers batches in order, so it can stop at the threshold; a replay of
+        # files may deliver them in any order, so it reads all input and admission decides.
+        stop_at_threshold = processing_time is not None
         while query.isActive:
-            if self._reached.is_set() or (deadline is not None and time.monotonic() > deadline):
+            if (stop_at_threshold and self._reached.is_set()) or (deadline is not None and time.monotonic() > deadline):
                 query.stop()
                 break
             query.awaitTermination(1)
-            progress = query.lastProgress
-            if progress and progress["batchId"] - compacted >= compact_every:
-                compacted = self.compact() or compacted
         if query.exception() is not None:
             raise RuntimeError(f"monitor query failed: {query.exception()}")
 
