@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.llm.components import connected_components
-from trisketch.llm.tables import stored
+from trisketch.llm.tables import small_side, stored
 
 LEAST_CHARS = 20
 SIGNATURE = 5
@@ -52,8 +52,8 @@ def similar_lines(lines: DataFrame, distinct: DataFrame, similarity: float) -> D
     links = stored(near.where(F.get("others", F.lit(1)).isNotNull()).select("key", F.explode("others").alias("other"))
                    .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
                    .where("a < b").distinct())
-    wanted = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(lines.select("key", "line").join(wanted, "key", "leftsemi").dropDuplicates(["key"])
+    wanted = stored(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    texts = stored(lines.select("key", "line").join(small_side(wanted), "key", "leftsemi").dropDuplicates(["key"])
                    .select("key", F.transform(shingles(F.col("line")), lambda s: F.hash(s)).alias("set")))
     side = lambda s: texts.select(F.col("key").alias(s), F.col("set").alias(f"{s}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     kept = stored(members.groupBy("component").agg(F.min("place").alias("kept"), F.sum("copies").alias("copies"))
                   .where("copies > 1").drop("copies"))
     known = stored(members.select("key", "component").join(kept, "component").select("key", "kept"))
-    return (lines.select("id", "no", "key").join(known, "key").where(F.struct("id", "no") != F.col("kept"))
+    return (lines.select("id", "no", "key").join(small_side(known), "key").where(F.struct("id", "no") != F.col("kept"))
             .groupBy("id").agg(F.collect_set("no").alias("removed")))
 
 
@@ -94,7 +94,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_cha
     found = stored(repeated_lines(rows, similarity=similarity, least_chars=least_chars))
     found = found.select(F.col("id").alias("_id"), F.col("removed").alias("_removed"))
     rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_removed", k)), "\n")
-    return (docs.drop("n_removed").join(found, F.col(id_col) == F.col("_id"), "left")
+    return (docs.drop("n_removed").join(small_side(found), F.col(id_col) == F.col("_id"), "left")
             .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest))
             .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_id", "_removed"))
 

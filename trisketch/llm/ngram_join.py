@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.components import connected_components
 from trisketch.llm.shingles import mix, shingle_sets
-from trisketch.llm.tables import stored
+from trisketch.llm.tables import small_side, stored
 
 BAND_RATIO = 1.25
 BLOCK_SHINGLES = 1 << 20
@@ -183,7 +183,7 @@ def _routes(sets: DataFrame) -> DataFrame:
     rows = sets.select("id", "n", F.explode("segments").alias("segment"))
     common = stored(rows.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b"),
                                                      F.count("*").alias("size")).where("a < b").select("segment", "size"))
-    shared = stored(rows.join(common, "segment"))
+    shared = stored(rows.join(small_side(common), "segment"))
     homes = shared.groupBy("id").agg(F.max(F.struct("size", "segment"))["segment"].alias("block"), F.max("n").alias("n"))
     homes = stored(homes)
     parts = stored(homes.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")))
@@ -215,7 +215,7 @@ def join_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col:
                           .agg(F.min("id").alias("first")))
     chosen = sets.where(F.size("segments") > 0).join(classes.select(F.col("first").alias("id")).distinct(), "id")
     routes = _routes(chosen)
-    moved = (texts.join(routes.where("indexed").select("id"), "id")
+    moved = (texts.join(small_side(routes.where("indexed").select("id")), "id")
              .mapInArrow(partial(_shingle_partition, size=size), "id long, shingles binary"))
     links = (routes.join(moved, "id").repartition("block", "part")
              .sortWithinPartitions("block", "part", F.desc("indexed"), "id")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trisketch.storage import fresh_folder
 
+# Rows of a few numbers each that every executor can hold: some tens of megabytes.
+BROADCAST_ROWS = 1 << 20
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new folder of the shared checkpoint root and read it from there.
@@ -15,3 +19,11 @@ def stored(df: DataFrame) -> DataFrame:
     path = fresh_folder(df.sparkSession, "tables")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has at most ``BROADCAST_ROWS``.
+
+    A longer one is joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -28,7 +28,8 @@ from trisketch.storage import fresh_folder
 FILE_BYTES = 1 << 28
 READ_GAP = 1 << 16
 READ_BYTES = 1 << 23
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
+TASK_BYTES = 1 << 23
 WRITTEN_AT = "2024-01-01T00:00:00Z"
 
 INDEX = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("digest", pa.string()),
@@ -149,8 +150,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Returns page_id, url, payload (null for a revisit), payload_bytes, payload_digest (base32
     SHA-1), record_type, refers_to. Each payload is checked against its digest.
     """
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
     places = (index.select("file", "offset", "length")
-              .repartition("file", F.floor(F.col("offset") / BLOCK_BYTES)).sortWithinPartitions("file", "offset"))
+              .repartition(tasks, "file", F.floor(F.col("offset") / BLOCK_BYTES)).sortWithinPartitions("file", "offset"))
     return places.mapInArrow(
         partial(_read_partition, folder=folder),
         "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
