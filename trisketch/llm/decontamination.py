@@ -5,13 +5,14 @@ A randomized singular value decomposition over all passages gives the latent dir
 items and passages are compared there by cosine. For each candidate, the longest common subsequence
 of words with the item and a check for the item's answer decide.
 
-Terms are hashed, so that the decomposition has a fixed width: each task returns sums of that
-width and Spark adds them up. Every pass reads whole texts and all documents.
+Only words of the items take part: others add nothing to a product with an item. The matrix is
+therefore as wide as a block of items needs, each task returns sums of that width, and Spark adds
+them up. Every pass reads whole texts and all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.shingles import text_chunks, word_hashes
 
-TERM_BITS = 15
-RANK = 48
+RARE_WORDS = 16
 STEP_WORDS = 10
 PASSAGE_STEPS = 4
-ITEMS_AT_ONCE = 4096
+PASSAGE_WORDS = STEP_WORDS * PASSAGE_STEPS
+SPARE_DIRECTIONS = 16
+ITEMS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Limits:
     share of ``likely``, the answer must be there too.
     """
 
-    cosine: float = 0.55
+    cosine: float = 0.5
     sure: float = 0.75
     likely: float = 0.55
     answer: float = 0.8
@@ -67,102 +69,97 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _terms(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+class Terms:
+    """The words that items are sought by, found in texts by their hashes."""
 
+    def __init__(self, words: np.ndarray):
+        self.words = np.unique(words)
+        self.seen = np.zeros(1 << 20, dtype=bool)
+        self.seen[self.words >> np.uint64(44)] = True
 
-def _steps(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every step of a row's words, and each row's first step."""
-    counts = -(-np.diff(rows) // STEP_WORDS)
-    firsts = np.concatenate([[0], np.cumsum(counts)])
-    inside = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
-    return np.repeat(rows[:-1], counts) + inside * STEP_WORDS, firsts
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where terms stand in a run of words, and which they are."""
+        places = np.flatnonzero(self.seen[words >> np.uint64(44)])
+        terms = np.minimum(np.searchsorted(self.words, words[places]), len(self.words) - 1)
+        right = self.words[terms] == words[places]
+        return places[right], terms[right]
 
 
-def _passages(weights: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per step, the summed weight rows of the passage that begins there; also the steps' first words."""
-    starts, firsts = _steps(rows)
-    steps = np.add.reduceat(weights[terms], starts, axis=0)
-    owner = np.repeat(np.arange(len(rows) - 1), np.diff(firsts))
-    sums = steps.copy()
-    for k in range(1, PASSAGE_STEPS):
-        same = owner[k:] == owner[:-k]
-        sums[:-k][same] += steps[k:][same]
-    return sums, starts, owner
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many passages each term occurs, and their number under term -1."""
-    counts, passages = np.zeros(1 << TERM_BITS, np.int64), 0
+def _passage_terms(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Per run of texts: the passage and the number of each term in them, and how many passages there are."""
     for batch in batches:
         for _, _, data, bounds in text_chunks(batch.column("text")):
             words, _, rows = word_hashes(data, bounds)
-            if len(words):
-                starts, _ = _steps(rows)
-                owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-                seen = np.unique(owner << TERM_BITS | _terms(words))
-                counts += np.bincount(seen & (1 << TERM_BITS) - 1, minlength=len(counts))
-                passages += len(starts)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[found], passages))],
+            places, found = terms.find(words)
+            counts = -(-np.diff(rows) // PASSAGE_WORDS)
+            row = np.searchsorted(rows, places, side="right") - 1
+            yield (np.cumsum(counts) - counts)[row] + (places - rows[row]) // PASSAGE_WORDS, found, int(counts.sum())
+
+
+def _count_partition(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[pa.RecordBatch]:
+    """In how many passages each term occurs, and the number of passages under term -1."""
+    counts, passages = np.zeros(len(terms.words), np.int64), 0
+    for passage, found, number in _passage_terms(batches, terms):
+        counts += np.bincount(np.unique(passage * len(counts) + found) % len(counts), minlength=len(counts))
+        passages += number
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(counts))), pa.array(np.append(passages, counts))],
                                      names=["term", "n"])
 
 
-def _project_partition(batches: Iterator[pa.RecordBatch], weigh: np.ndarray, probe: Callable) -> Iterator[pa.RecordBatch]:
-    """Sums over passages a of a' (a P) and (a P)' (a P), P random: what the decomposition needs."""
-    directions = (probe() * weigh[:, None]).astype(np.float32)
-    total, square = np.zeros((len(weigh), RANK)), np.zeros((RANK, RANK))
-    for batch in batches:
-        for _, _, data, bounds in text_chunks(batch.column("text")):
-            words, _, rows = word_hashes(data, bounds)
-            if not len(words):
-                continue
-            terms, (starts, _) = _terms(words), _steps(rows)
-            steps = np.add.reduceat(directions[terms], starts, axis=0)
-            square += steps.T @ steps
-            owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-            order = np.argsort(terms, kind="stable")
-            found, first = np.unique(terms[order], return_index=True)
-            total[found] += np.add.reduceat(steps[owner[order]], first, axis=0)
-    total *= weigh[:, None]
-    rows = np.flatnonzero(total.any(axis=1))
-    values = np.concatenate([total[rows], square])
+def _project_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weigh: np.ndarray,
+                       rank: int) -> Iterator[pa.RecordBatch]:
+    """The product A' A P of the passages' matrix A with random directions P, a row per term."""
+    directions = (_directions(len(weigh), rank) * weigh[:, None]).astype(np.float32)
+    total = np.zeros((len(weigh), rank))
+    for passage, found, _ in _passage_terms(batches, terms):
+        if len(found):
+            _, first, owner = np.unique(passage, return_index=True, return_inverse=True)
+            sums = np.add.reduceat(directions[found], first, axis=0)
+            order = np.argsort(found, kind="stable")
+            known, first = np.unique(found[order], return_index=True)
+            total[known] += np.add.reduceat(sums[owner[order]], first, axis=0)
     yield pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([rows, -1 - np.arange(RANK)])),
-        pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), RANK).cast(pa.list_(pa.float64()))],
+        pa.array(np.arange(len(total))),
+        pa.FixedSizeListArray.from_arrays(pa.array((total * weigh[:, None]).ravel()), rank).cast(pa.list_(pa.float64()))],
         names=["term", "values"])
 
 
-def _probe() -> np.ndarray:
-    return np.random.default_rng(11).normal(size=(1 << TERM_BITS, RANK))
+def _directions(terms: int, rank: int) -> np.ndarray:
+    return np.random.default_rng(11).normal(size=(terms, rank))
 
 
-def latent_weights(texts: DataFrame) -> np.ndarray:
-    """Per term, its weight in each latent direction, scaled so that all directions count alike.
+def latent_weights(texts: DataFrame, items: list[Item]) -> tuple[Terms, np.ndarray]:
+    """The terms that items are sought by and, per term, its weight in each latent direction.
 
-    One pass counts terms. One multiplies the passages with random directions and back, which gives
-    the leading singular vectors and values of the whole matrix (the Nystrom form).
+    Terms are each item's ``RARE_WORDS`` rarest words, by counts over all passages. The directions
+    are the leading ones of the passages and the items together. Items weigh as much as all
+    passages, so that their own vectors lie in the latent space: there, the cosine of an item with
+    a passage is never less than between their whole vectors, and no candidate is lost.
     """
-    counts = (texts.mapInArrow(_count_partition, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-              .toPandas().set_index("term")["n"])
-    passages = max(int(counts.get(-1, 0)), 1)
-    often = np.zeros(1 << TERM_BITS)
-    known = counts.index[counts.index >= 0]
-    often[known] = counts[known]
-    weigh = np.log((passages + 1) / (often + 1))
-    sums = (texts.mapInArrow(partial(_project_partition, weigh=weigh, probe=_probe), "term long, values array<double>")
-            .groupBy("term").agg(*(F.sum(F.get("values", F.lit(k))).alias(f"v{k}") for k in range(RANK)))
-            .toPandas().set_index("term"))
-    total, square = np.zeros((1 << TERM_BITS, RANK)), np.zeros((RANK, RANK))
-    values = sums.to_numpy()
-    place = sums.index.to_numpy()
-    total[place[place >= 0]] = values[place >= 0]
-    square[-1 - place[place < 0]] = values[place < 0]
-    size, turn = np.linalg.eigh((square + square.T) / 2)
-    fine = size > max(size.max(), 1e-12) * 1e-9
-    vectors, singular, _ = np.linalg.svd(total @ (turn[:, fine] / np.sqrt(size[fine])), full_matrices=False)
-    fine = singular > max(singular.max(initial=0), 1e-12) * 1e-9
-    return (weigh[:, None] * vectors[:, fine] / singular[fine]).astype(np.float32)
+    terms = Terms(np.concatenate([i.words for i in items]))
+    counts = (texts.mapInArrow(partial(_count_partition, terms=terms), "term long, n long")
+              .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+    often = np.zeros(len(terms.words) + 1)
+    often[counts["term"]] = counts["n"]
+    passages, often = often[-1], often[:-1]
+    own = [np.unique(terms.find(i.words)[1]) for i in items]
+    chosen = np.unique(np.concatenate([w[np.argsort(often[w], kind="stable")[:RARE_WORDS]] for w in own]))
+    weigh = np.log((passages + 2) / (often[chosen] + 1))
+    terms = Terms(terms.words[chosen])
+    rank = min(len(items) + SPARE_DIRECTIONS, len(chosen))
+    sums = (texts.mapInArrow(partial(_project_partition, terms=terms, weigh=weigh, rank=rank),
+                             "term long, values array<double>")
+            .select("term", F.posexplode("values").alias("at", "value")).groupBy("term", "at")
+            .agg(F.sum("value").alias("value")).toPandas())
+    total = np.zeros((len(chosen), rank))
+    total[sums["term"], sums["at"]] = sums["value"]
+    known = np.zeros((len(items), len(chosen)))
+    for row, item in zip(known, items, strict=True):
+        np.add.at(row, terms.find(item.words)[1], 1)
+    known *= weigh
+    known *= np.linalg.norm(total) / max(np.linalg.norm(known), 1e-12)
+    vectors, sizes, _ = np.linalg.svd(np.column_stack([known.T, total]), full_matrices=False)
+    return terms, (weigh[:, None] * vectors[:, sizes > sizes.max(initial=0) * 1e-9][:, :rank]).astype(np.float32)
 
 
 def _read_items(rows: list, limits: Limits) -> list[Item]:
@@ -182,26 +179,43 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-30)
 
 
-def _search_partition(batches: Iterator[pa.RecordBatch], weights: np.ndarray, items: list[Item],
+def _passages(words: np.ndarray, rows: np.ndarray, terms: Terms,
+              weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Latent vectors of the passages that begin at a step with a term; their rows and first words."""
+    places, found = terms.find(words)
+    row = np.searchsorted(rows, places, side="right") - 1
+    step = (places - rows[row]) // STEP_WORDS
+    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 0))
+    if not len(first):
+        return np.zeros((0, weights.shape[1])), first, first
+    steps = np.add.reduceat(weights[found], first, axis=0)
+    row, step = row[first], step[first]
+    sums = steps.copy()
+    for k in range(1, PASSAGE_STEPS):
+        near = (row[k:] == row[:-k]) & (step[k:] - step[:-k] < PASSAGE_STEPS)
+        sums[:len(near)][near] += steps[k:][near]
+    return sums, row, rows[row] + step * STEP_WORDS
+
+
+def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights: np.ndarray, items: list[Item],
                       limits: Limits) -> Iterator[pa.RecordBatch]:
     """Matches of items in whole texts. An item longer than a passage is sought by each of its parts."""
-    size = STEP_WORDS * PASSAGE_STEPS
-    parts = [(k, at) for k, item in enumerate(items) for at in range(0, max(len(item.words) - size // 2, 1), size)]
-    sought = _unit(np.array([weights[_terms(items[k].words[at:at + size])].sum(axis=0) for k, at in parts]))
+    parts = [(k, at) for k, item in enumerate(items)
+             for at in range(0, max(len(item.words) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS)]
+    sought = _unit(np.array([weights[terms.find(items[k].words[at:at + PASSAGE_WORDS])[1]].sum(axis=0)
+                             for k, at in parts]))
     for batch in batches:
         ids, found = batch.column("id"), []
         for first, _, data, bounds in text_chunks(batch.column("text")):
             words, _, rows = word_hashes(data, bounds)
-            if not len(words):
-                continue
-            sums, starts, owner = _passages(weights, _terms(words), rows)
+            sums, owner, starts = _passages(words, rows, terms, weights)
             best: dict[tuple[int, int], tuple] = {}
             cosines = _unit(sums) @ sought.T
             for at, part in zip(*np.nonzero(cosines >= limits.cosine), strict=True):
                 item, row = items[parts[part][0]], owner[at]
                 key = (int(row), item.number)
-                start = max(rows[row], starts[at] - parts[part][1] - size // 2)
-                near = words[start:min(rows[row + 1], start + len(item.words) + size)]
+                start = max(rows[row], starts[at] - parts[part][1] - PASSAGE_WORDS // 2)
+                near = words[start:min(rows[row + 1], start + len(item.words) + PASSAGE_WORDS)]
                 share = common_subsequence(item.words, near) / len(item.words)
                 if share < limits.likely or share <= best.get(key, (0,))[0]:
                     continue
@@ -230,15 +244,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, limits: Limit
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     answer = F.lit(None).cast("string") if answer_col is None else F.col(answer_col)
     rows = benchmark.select(F.col(item_col).cast("long"), "text", answer).where("text is not null").toLocalIterator()
-    found, block, weights = None, [], None
+    found, block = None, []
 
     def search() -> DataFrame | None:
-        nonlocal weights
         items = _read_items(block, limits)
         if not items:
             return found
-        weights = latent_weights(texts) if weights is None else weights
-        matches = texts.mapInArrow(partial(_search_partition, weights=weights, items=items, limits=limits),
+        terms, weights = latent_weights(texts, items)
+        matches = texts.mapInArrow(partial(_search_partition, terms=terms, weights=weights, items=items, limits=limits),
                                    "id long, item long, share double, cosine double, word long, answered boolean")
         return matches if found is None else found.unionByName(matches)
 
