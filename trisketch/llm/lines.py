@@ -26,10 +26,11 @@ BLANK_EVERY = 24
 
 
 def shingles(line: Column) -> Column:
-    """The distinct character shingles of a line."""
+    """Hashes of the distinct character shingles of a line."""
     blanks = F.size(F.split(line, " "))
     found = F.when(blanks * BLANK_EVERY < F.length(line), F.regexp_extract_all(line, F.lit(ALL_SHINGLES), F.lit(1)))
-    return F.array_distinct(found.otherwise(F.regexp_extract_all(line, F.lit(WORD_SHINGLES), F.lit(1))))
+    found = found.otherwise(F.regexp_extract_all(line, F.lit(WORD_SHINGLES), F.lit(1)))
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -54,7 +55,7 @@ def similar_lines(lines: DataFrame, distinct: DataFrame, similarity: float) -> D
                    .where("a < b").distinct())
     wanted = stored(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = stored(lines.select("key", "line").join(small_side(wanted), "key", "leftsemi").dropDuplicates(["key"])
-                   .select("key", F.transform(shingles(F.col("line")), lambda s: F.hash(s)).alias("set")))
+                   .select("key", shingles(F.col("line")).alias("set")))
     side = lambda s: texts.select(F.col("key").alias(s), F.col("set").alias(f"{s}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (links.join(side("a"), "a").join(side("b"), "b")
@@ -68,7 +69,7 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     the smallest id stays, there the first.
     """
     lines = _lines(docs, least_chars)
-    signature = F.slice(F.array_sort(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))), 1, SIGNATURE)
+    signature = F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE)
     distinct = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
                                                F.min("line").alias("line"))
                       .select("key", "place", "copies", signature.alias("signature")))
@@ -94,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_cha
     found = stored(repeated_lines(rows, similarity=similarity, least_chars=least_chars))
     found = found.select(F.col("id").alias("_id"), F.col("removed").alias("_removed"))
     rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_removed", k)), "\n")
-    return (docs.drop("n_removed").join(small_side(found), F.col(id_col) == F.col("_id"), "left")
+    return (docs.drop("n_removed").join(small_side(found, F.size("_removed")), F.col(id_col) == F.col("_id"), "left")
             .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest))
             .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_id", "_removed"))
 

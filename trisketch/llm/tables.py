@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.storage import fresh_folder
@@ -21,9 +21,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame) -> DataFrame:
+def small_side(table: DataFrame, weight: Column | None = None) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if it has at most ``BROADCAST_ROWS``.
 
-    A longer one is joined by a shuffle.
+    ``weight`` counts a row's values where rows hold arrays. A longer table is joined by a shuffle.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    rows = table.count() if weight is None else table.agg(F.count("*") + F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
