@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.shingles import text_chunks, word_hashes
 
-RARE_WORDS = 16
+RARE_WORDS = 8
 STEP_WORDS = 10
 PASSAGE_STEPS = 4
 PASSAGE_WORDS = STEP_WORDS * PASSAGE_STEPS
