@@ -30,7 +30,7 @@ def shingles(line: Column) -> Column:
     blanks = F.size(F.split(line, " "))
     found = F.when(blanks * BLANK_EVERY < F.length(line), F.regexp_extract_all(line, F.lit(ALL_SHINGLES), F.lit(1)))
     found = found.otherwise(F.regexp_extract_all(line, F.lit(WORD_SHINGLES), F.lit(1)))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(found, lambda s: F.hash(s)))
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -70,9 +70,9 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     """
     lines = _lines(docs, least_chars)
     signature = F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE)
-    distinct = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
-                                               F.min("line").alias("line"))
-                      .select("key", "place", "copies", signature.alias("signature")))
+    distinct = stored(lines.select("id", "no", "key", signature.alias("signature")).groupBy("key")
+                      .agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
+                           F.min("signature").alias("signature")))
     groups = connected_components(similar_lines(lines, distinct, similarity), "a", "b")
     members = stored(distinct.join(groups, F.col("key") == F.col("vertex"), "left")
                      .select("key", "place", "copies", F.coalesce("component", "key").alias("component")))
