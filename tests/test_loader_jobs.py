@@ -144,3 +144,11 @@ def test_edge_parser_matches_the_rule_on_random_text(spark):
         assert (reason is None) == ok, (t, reason)
         if ok:
             assert (u, v) == want, t
+
+
+def test_median_of_color_runs_is_the_reported_estimate(spark, small_dir):
+    runs = {}
+    for r in J.edge_file_color_runs(spark, small_dir).collect():
+        runs.setdefault(r["file_path"], []).append(r["estimate"])
+    report = J.edge_file_triangle_report(spark, small_dir).where("method = 'color'").collect()
+    assert {f: sorted(e)[2] for f, e in runs.items()} == {r["file_path"]: r["triangles"] for r in report}

@@ -245,3 +245,26 @@ def test_monitor_report_ignores_landing_order(spark, scratch):
     monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
     r = monitor.report()[0].collect()[0]
     assert (r["n_batches"], r["n_items"], r["n_distinct"], r["n_in_interval"]) == (3, 13, 8, 10)
+
+
+def test_monitor_restarted_past_the_threshold_still_reads_late_batches(spark, scratch):
+    base = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+    rows = item_rows(BATCHES)
+    by_batch = [[r for r in rows if r[2] == b] for b in range(4)]
+    _write_batches(spark, base, [by_batch[0], by_batch[1], by_batch[3]])
+    for late in ([], [by_batch[2]]):
+        _write_batches(spark, base, late)
+        monitor = Monitor(spark, os.path.join(base, "state"), S.SketchSpec(ROWS, 3), 1, 5, 10, 10)
+        monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"))
+    r = monitor.report()[0].collect()[0]
+    assert (r["n_batches"], r["n_items"], r["f2"]) == (3, 13, 28.0)
+
+
+def test_live_monitor_waits_for_every_expected_stream(spark, scratch):
+    base = os.path.join(scratch, f"live-{uuid.uuid4().hex}")
+    first, second = item_rows(BATCHES), item_rows(BATCHES, "t", 100)
+    _write_batches(spark, base, [first, [r for r in second if r[2] < 2], [r for r in second if r[2] >= 2]])
+    monitor = Monitor(spark, os.path.join(base, "state"), S.SketchSpec(ROWS, 3), 1, 5, 10, 10)
+    monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"),
+                processing_time="0 seconds", timeout=120, expected_streams=["s", "t"])
+    assert {(r["stream"], r["n_batches"], r["n_items"]) for r in monitor.report()[0].collect()} == {("s", 3, 13), ("t", 3, 13)}

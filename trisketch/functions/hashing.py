@@ -90,6 +90,8 @@ def affine_hash(x: Column | str, a: int, b: int, buckets: int, prime: int = AFFI
     """``((a*x + b) mod prime) mod buckets`` as an int, exact for any 64-bit ``x``."""
     if buckets < 1:
         raise ValueError("the number of buckets must be at least 1")
+    if buckets > prime:
+        raise ValueError(f"a hash modulo {prime} cannot fill {buckets} buckets")
     x = F.col(x) if isinstance(x, str) else x
     reduced = F.pmod(x, _lit(prime))
     return F.pmod(F.pmod(_lit(a) * reduced + _lit(b), _lit(prime)), _lit(buckets)).cast("int")

@@ -23,8 +23,11 @@ RIGHT = 8000
 
 
 def delivered(items: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (copies collapse; map-side combining drops most copies early)."""
-    return items.dropDuplicates(["event_id"])
+    """One row per ``event_id``: copies are equal in every column, so they collapse by hash, without a sort.
+
+    Select the columns needed first; unused ones cannot be pruned through this.
+    """
+    return items.distinct()
 
 
 def present(items: DataFrame) -> DataFrame:
@@ -39,12 +42,14 @@ def streams(items: DataFrame) -> DataFrame:
 
 def stream_length(items: DataFrame) -> DataFrame:
     """Per stream, the number of items (0 when all its rows have null items)."""
-    return delivered(items).groupBy("stream").agg(F.count("item").alias("n_items"))
+    rows = delivered(items.select("event_id", "stream", "item"))
+    return rows.groupBy("stream").agg(F.count("item").alias("n_items"))
 
 
 def batch_item_counts(items: DataFrame) -> DataFrame:
     """Per stream and batch holding an item, its number of items."""
-    return present(items).groupBy("stream", "batch_id").agg(F.count("*").alias("n_items"))
+    rows = present(items.select("event_id", "stream", "batch_id", "item"))
+    return rows.groupBy("stream", "batch_id").agg(F.count("*").alias("n_items"))
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -80,7 +85,8 @@ def item_frequencies(items: DataFrame, left: int = LEFT, right: int = RIGHT,
                      by: Sequence[str] = ("stream",)) -> DataFrame:
     """Per group and interval item, its frequency."""
     by = list(by)
-    return in_interval(items, left, right).groupBy(*by, "item").agg(F.count("*").alias("freq"))
+    rows = items.select("event_id", *by, "item")
+    return in_interval(rows, left, right).groupBy(*by, "item").agg(F.count("*").alias("freq"))
 
 
 def interval_totals(freqs: DataFrame, groups: DataFrame, by: Sequence[str] = ("stream",)) -> DataFrame:
@@ -117,7 +123,7 @@ def batch_ledger(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     admitted while the items before it number fewer than ``threshold``; the batch that reaches
     the threshold is admitted whole.
     """
-    return _ledger(delivered(items), threshold)
+    return _ledger(delivered(items.select("event_id", "stream", "batch_id", "item")), threshold)
 
 
 def _ledger(events: DataFrame, threshold: int) -> DataFrame:

@@ -134,7 +134,7 @@ def point_estimates(keys: DataFrame, cells: DataFrame, spec: SketchSpec, by: Seq
         ests = F.array(*[sign_hash(item, r) * _lookup(F.lit(j * spec.width) + affine_hash(item, r.a, r.b, spec.width))
                          for j, r in enumerate(spec.rows)])
         return joined.select(*keys.columns, median_of(ests, spec.depth).alias("est_freq"))
-    expanded = keys.select(*by, "item", F.inline(spec.entries(F.col("item"))))
+    expanded = keys.select(*by, "item").distinct().select(*by, "item", F.inline(spec.entries(F.col("item"))))
     load = expanded.groupBy(*by, "sketch_row", "bucket").agg(F.count("*").alias("n"))
     hot = find_hot_keys(load, [*by, "sketch_row", "bucket"], "n")
     joined = salted_join(expanded, cells, [*by, "sketch_row", "bucket"], hot, ["item"], "left")

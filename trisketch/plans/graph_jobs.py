@@ -166,6 +166,18 @@ def count_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.count_triangles(G.simple_edges(e), _graphs(e))
 
 
+HUB_TRIANGLE_STRESS_SQL = """WITH e AS (
+  SELECT DISTINCT least(u, v) AS lo, greatest(u, v) AS hi FROM hub_edges WHERE u <> v)
+SELECT count(*) AS triangles FROM e a JOIN e b ON a.hi = b.lo JOIN e c ON c.lo = a.lo AND c.hi = b.hi"""
+
+
+def hub_triangle_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact number of triangles of ``hub_edges``, one graph where a vertex touches a third of all edges."""
+    edges = read_table(spark, tables_dir, "hub_edges").withColumn("graph", F.lit("hub"))
+    one = spark.range(1).select(F.lit("hub").alias("graph"))
+    return T.count_triangles(G.simple_edges(edges), one).select("triangles")
+
+
 GRAPH_SUMMARY_SQL = "WITH " + SIMPLE_EDGES_CTE + "," + DEGREES_CTE + """,
 t AS (SELECT graph, count(*) AS n FROM tri GROUP BY graph),
 raw AS (SELECT graph, count(CASE WHEN u IS NOT NULL AND v IS NOT NULL THEN 1 END) AS n FROM graph_edges GROUP BY graph),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import check_positive, load_hash_rows
+from trisketch.operators.graph import simple_edges
+from trisketch.operators.triangles import color_estimates
 from trisketch.plans.graph_jobs import COLORS, ESTIMATOR_COMPARISON_REPORT_SQL, RUNS, triangle_report
 from trisketch.sources import lines as L
 from trisketch.sources.tables import read_table
@@ -119,6 +121,20 @@ def edge_file_triangle_report(spark: SparkSession, tables_dir: str, colors: int
     return triangle_report(edges, files, rows, colors, runs, ("color", "part", "exact"), group="file_path")
 
 
+def edge_file_color_runs(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS) -> DataFrame:
+    """Per landed edge file and run, the colour estimate whose truncated median the triangle report gives.
+
+    Files without a valid line and runs that find no triangle have an estimate of 0.
+    """
+    check_positive(colors=colors, runs=runs)
+    rows = load_hash_rows(read_table(spark, tables_dir, "hash_rows"), runs)
+    lines = read_table(spark, tables_dir, "edge_lines")
+    edges, _ = load_edges(lines, fresh_folder(spark, "edge_file_color_runs"))
+    found = color_estimates(simple_edges(edges, ("file_path",)), lines.select("file_path").distinct(),
+                            [(r.row_no, r, colors) for r in rows], group="file_path")
+    return found.select("file_path", F.col("run").cast("int").alias("run"), "estimate")
+
+
 EDGE_FILE_QUALITY_SUMMARY_SQL = f"""WITH {_PARSED_EDGE_LINES_CTE},
 k AS (SELECT file_path, CASE WHEN ok THEN least(u, v) END AS lo, CASE WHEN ok THEN greatest(u, v) END AS hi,
         CASE WHEN NOT coalesce(ok, false) THEN 'rejected' WHEN u = v THEN 'loop' ELSE 'pair' END AS kind FROM q),

@@ -18,6 +18,12 @@ GRAPH_EDGES = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+HUB_EDGES = T.StructType([
+    T.StructField("edge_id", T.LongType()),
+    T.StructField("u", T.LongType()),
+    T.StructField("v", T.LongType()),
+])
+
 EDGE_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_path", T.StringType()),
@@ -54,6 +60,7 @@ HASH_ROWS = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "graph_edges": GRAPH_EDGES,
+    "hub_edges": HUB_EDGES,
     "edge_lines": EDGE_LINES,
     "stream_items": STREAM_ITEMS,
     "item_lines": ITEM_LINES,

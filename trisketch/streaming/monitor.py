@@ -10,8 +10,8 @@ Admission follows the threshold rule on source batch ids: a batch is admitted wh
 items of the stream's earlier batches number fewer than the threshold.  It is decided when the
 report is built, from the committed ledger in ``batch_id`` order, so the report is the same
 however the input was cut into micro-batches and after any stop and restart.  A live source
-(processing-time trigger) stops once every stream seen has reached the threshold or a timeout
-passes; a replay of files reads to the end of its input, since its batches may come out of order.  While it runs, the per-epoch tables
+(processing-time trigger) stops once every stream the caller expects is
+past that batch, or at a timeout; a replay of files reads to the end of its input, since its batches may come out of order.  While it runs, the per-epoch tables
 are compacted every so many epochs, so a long run does not leave readers thousands of folders.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,9 @@ class Monitor:
         self.spec, self.left, self.right, self.k, self.threshold = spec, left, right, k, threshold
         self.tables = EpochTables(spark, f"{self.state_dir}/tables")
         self._reached = threading.Event()
-        self._totals: dict[str, int] = {}
+        # Per stream: items before its latest batch, the latest batch, and that batch's items.
+        self._progress: dict[str, tuple[int, int, int]] = {}
+        self._expected: frozenset[str] = frozenset()
         self._compact_every = 500
 
     # ------------------------------------------------------------ per micro-batch
@@ -87,27 +90,46 @@ class Monitor:
             ledger = items.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
             writer.write("ledger", ledger)
             writer.commit()
-            # One small row per stream of this micro-batch keeps the stop test current.
-            for row in ledger.groupBy("stream").agg(F.sum("batch_size").alias("n")).collect():
-                self._totals[row["stream"]] = self._totals.get(row["stream"], 0) + row["n"]
+            if self._expected:
+                self._note_progress(ledger)
         finally:
             values.unpersist()
             items.unpersist()
-        if self._totals and min(self._totals.values()) >= self.threshold:
+
+    def _note_progress(self, ledger: DataFrame) -> None:
+        """Keep one small row per expected stream current, and note when all are past their last admitted batch.
+
+        A batch may be split over micro-batches, so it only counts as complete once a later one is seen.
+        """
+        rows = ledger.where(F.col("stream").isin(*self._expected)).groupBy("stream").agg(
+            F.sum("batch_size").alias("n"), F.max("batch_id").alias("last"),
+            F.max_by("batch_size", "batch_id").alias("size")).collect()
+        for row in rows:
+            before, last, size = self._progress.get(row["stream"], (0, row["last"], 0))
+            if row["last"] > last:
+                before, last, size = before + size + row["n"] - row["size"], row["last"], row["size"]
+            elif row["last"] == last:
+                before, size = before + row["n"] - row["size"], size + row["size"]
+            else:
+                before += row["n"]
+            self._progress[row["stream"]] = (before, last, size)
+        if all(self._progress.get(s, (0,))[0] >= self.threshold for s in self._expected):
             self._reached.set()
 
     def run(self, stream: DataFrame, parse_lines: bool = False, deduplicate: bool = True,
             stream_name: str | None = None, processing_time: str | None = None,
-            timeout: float | None = None, dedup_delay: str | None = None, compact_every: int = 500) -> None:
-        """Process the stream; a live one until every stream seen has reached the threshold.
+            timeout: float | None = None, dedup_delay: str | None = None, compact_every: int = 500,
+            expected_streams: Collection[str] = ()) -> None:
+        """Process the stream; a live one until every expected stream is past its last admitted batch.
 
         ``stream`` holds ``event_id, stream, batch_id, item``, or ``line_id, stream, batch_id,
         line`` with ``parse_lines``, or only ``line`` with ``stream_name`` (a raw text or socket
         source, whose micro-batches become the batches).  Redelivered events are dropped across
         micro-batches by the state store when ``deduplicate`` is set.  Without
         ``processing_time`` all input available now is processed; with it (e.g. ``"1 second"``)
-        the query follows a live source until the threshold is reached or ``timeout`` seconds
-        pass.  ``dedup_delay`` bounds the de-duplication state (see ``running.deduplicated``; the
+        the query follows a live source until all of ``expected_streams`` have moved past the batch
+        that reached the threshold, or ``timeout`` seconds pass; without their names, only the
+        timeout ends it.  A restart goes on with whatever input is left.  ``dedup_delay`` bounds the de-duplication state (see ``running.deduplicated``; the
         stream then needs ``arrived_at``).  Every ``compact_every`` epochs the committed
         per-epoch tables are compacted at the start of a micro-batch, so compaction never runs
         beside a write.  The query is stopped from this thread, never from inside a micro-batch.
@@ -116,10 +138,13 @@ class Monitor:
             parse_lines, deduplicate = True, False
         use_rocksdb_state(self.spark)
         check_spec(self.spark, self.state_dir, self.spec.to_json())
-        self._totals = {r["stream"]: r["n"] for r in
-                        self.ledger().groupBy("stream").agg(F.sum("batch_size").alias("n")).collect()}
-        if self._totals and min(self._totals.values()) >= self.threshold:
-            return
+        self._progress, self._reached = {}, threading.Event()
+        # Only a live source can stop early: it delivers batches in order. A replay of files may
+        # deliver them in any order, so it reads all input and admission decides.
+        live = processing_time is not None
+        self._expected = frozenset([stream_name] if stream_name is not None else expected_streams) if live else frozenset()
+        if self._expected:
+            self._note_progress(self.ledger())
         if deduplicate and not parse_lines:
             stream = deduplicated(stream, dedup_delay).select("event_id", "stream", "batch_id", "item")
         self._compact_every = compact_every
@@ -128,11 +153,8 @@ class Monitor:
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
         query = writer.start()
         deadline = time.monotonic() + timeout if timeout else None
-        # A live source delivers batches in order, so it can stop at the threshold; a replay of
-        # files may deliver them in any order, so it reads all input and admission decides.
-        stop_at_threshold = processing_time is not None
         while query.isActive:
-            if (stop_at_threshold and self._reached.is_set()) or (deadline is not None and time.monotonic() > deadline):
+            if self._reached.is_set() or (deadline is not None and time.monotonic() > deadline):
                 query.stop()
                 break
             query.awaitTermination(1)
