@@ -184,8 +184,13 @@ def _routes(sets: DataFrame) -> DataFrame:
     common = stored(rows.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b"),
                                                      F.count("*").alias("size")).where("a < b").select("segment", "size"))
     shared = stored(rows.join(small_side(common), "segment"))
-    homes = shared.groupBy("id").agg(F.max(F.struct("size", "segment"))["segment"].alias("block"), F.max("n").alias("n"))
-    homes = stored(homes)
+    homes = shared.groupBy("id").agg(F.max(F.struct("size", "segment")).alias("home"))
+    # A group's documents can differ in their largest segment. Each moves to the largest that any
+    # document it shares a segment with has chosen, so that a group fills few blocks.
+    near = stored(shared.select("id", "n", "segment").join(stored(homes), "id"))
+    best = stored(near.groupBy("segment").agg(F.max("home").alias("best")))
+    homes = stored(near.select("id", "n", "segment").join(best, "segment").groupBy("id")
+                   .agg(F.max("best")["segment"].alias("block"), F.max("n").alias("n")))
     parts = stored(homes.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")))
     homes = stored(homes.join(parts, "block")
                         .select("id", "block", F.pmod(F.xxhash64("id"), "parts").alias("part")))
