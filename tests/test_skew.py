@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from trisketch.operators.skew import SPLIT_ROWS_CONF
+from trisketch.operators.skew import SPLIT_ROWS_CONF, find_hot_keys, salted_join
 from trisketch.plans import graph_jobs as G
 from trisketch.plans import stream_jobs as S
 
@@ -36,3 +36,13 @@ def test_salting_is_used(spark, mid_dir, tiny_splits):
 
     job = T.TriangleJob(GO.simple_edges(read_table(spark, mid_dir, "graph_edges")))
     assert job.hot is not None and job.hot.count() > 0
+
+
+def test_large_totals_and_many_hot_keys_are_still_split(spark):
+    """A key counts as hot by its own rows alone, also when there are too many hot keys to broadcast."""
+    big = spark.range(3000).selectExpr("id % 3 as k", "id")
+    small = spark.range(4).selectExpr("id as k", "id * 10 as v")
+    hot = find_hot_keys(big.groupBy("k").count(), ["k"], "count", split_rows=100, max_hot=2)
+    assert {tuple(r) for r in hot.collect()} == {(0, 10), (1, 10), (2, 10)}
+    joined = salted_join(big, small, ["k"], hot, ["id"])
+    assert joined.count() == 3000 and joined.where("v <> 10 * k").count() == 0

@@ -3,8 +3,8 @@
 Graphs have hub vertices and streams have hot items: a plain shuffle join sends every row of a hot
 key to one task.  ``salted_join`` spreads the rows of each hot key over several salts and copies
 the matching row of the other side once per salt, so no task receives more than about
-``split_rows`` rows of one key.  Hot keys are found from a table of per-key counts; their number
-is bounded by construction (see ``hot_keys``), which is what makes broadcasting them safe.
+``split_rows`` rows of one key.  Hot keys are found from a table of per-key counts. They
+are broadcast only when few enough; beyond that, Spark chooses the join.
 """
 
 from __future__ import annotations
@@ -16,44 +16,31 @@ from pyspark.sql import functions as F
 
 from trisketch.storage import materialize
 
-# Rows of one key that one task should receive at most, and the most keys treated as hot.
+# Rows of one key that one task should receive at most, and the most hot keys to broadcast.
 DEFAULT_SPLIT_ROWS = 1 << 20
 DEFAULT_MAX_HOT = 100_000
 # Session setting that overrides DEFAULT_SPLIT_ROWS for every job of the session.
 SPLIT_ROWS_CONF = "trisketch.skew.splitRows"
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
-             split_rows: int = DEFAULT_SPLIT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """Keys whose count exceeds ``split_rows``, with the number of salts each should get.
-
-    A key is hot only when its count also exceeds ``total / max_hot``; since the counts add up to
-    ``total``, fewer than ``max_hot`` keys can qualify, so the result may be broadcast.
-    """
-    total = counts.agg(F.sum(count_col)).scalar()
-    threshold = F.greatest(F.lit(split_rows).cast("double"), total / F.lit(max_hot))
-    return (counts.where(F.col(count_col) > threshold)
-            .select(*keys, F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("_salts")))
-
-
 def find_hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
                   split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame | None:
-    """``hot_keys`` computed once and checkpointed, or ``None`` when no key is hot.
+    """Keys with more than ``split_rows`` rows and the number of salts for each, or ``None`` without any.
+
+    The table is checkpointed, and marked for broadcast if it has at most ``max_hot`` keys.
 
     ``counts`` should itself be checkpointed: it is scanned once for the test and, when hot keys
     exist, once more to store them.
     """
     if split_rows is None:
         split_rows = int(counts.sparkSession.conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS)))
-    # One pass decides whether any key is hot: only two numbers come back to the driver.
-    stats = counts.agg(F.max(count_col).alias("top"), F.sum(count_col).alias("total")).first()
-    if stats is None or stats["top"] is None:
-        return None
-    threshold = max(float(split_rows), float(stats["total"]) / max_hot)
-    if stats["top"] <= threshold:
+    is_hot = F.col(count_col) > F.lit(split_rows)
+    number = counts.agg(F.count_if(is_hot)).first()[0]
+    if not number:
         return None
-    return materialize(counts.where(F.col(count_col) > F.lit(threshold))
-                       .select(*keys, F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("_salts")))
+    hot = materialize(counts.where(is_hot)
+                      .select(*keys, F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("_salts")))
+    return F.broadcast(hot) if number <= max_hot else hot
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame | None,
@@ -68,12 +55,11 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFr
     on = list(on)
     if hot is None:
         return big.join(small, on, how)
-    hot_b = F.broadcast(hot)
-    big_s = (big.join(hot_b, on, "left")
+    big_s = (big.join(hot, on, "left")
              .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*salt_from), F.col("_salts")).cast("int"),
                                              F.lit(0)))
              .drop("_salts"))
-    small_s = (small.join(hot_b, on, "left")
+    small_s = (small.join(hot, on, "left")
                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                .drop("_salts"))
     return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")
