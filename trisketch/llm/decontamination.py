@@ -204,6 +204,7 @@ def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights:
              for at in range(0, max(len(item.words) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS)]
     sought = _unit(np.array([weights[terms.find(items[k].words[at:at + PASSAGE_WORDS])[1]].sum(axis=0)
                              for k, at in parts]))
+    known = [frozenset(item.words.tolist()) for item in items]
     for batch in batches:
         ids, found = batch.column("id"), []
         for first, _, data, bounds in text_chunks(batch.column("text")):
@@ -216,6 +217,9 @@ def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights:
                 key = (int(row), item.number)
                 start = max(rows[row], starts[at] - parts[part][1] - PASSAGE_WORDS // 2)
                 near = words[start:min(rows[row + 1], start + len(item.words) + PASSAGE_WORDS)]
+                # No common subsequence is longer than the number of words that the item has too.
+                if sum(map(known[parts[part][0]].__contains__, near.tolist())) < limits.likely * len(item.words):
+                    continue
                 share = common_subsequence(item.words, near) / len(item.words)
                 if share < limits.likely or share <= best.get(key, (0,))[0]:
                     continue

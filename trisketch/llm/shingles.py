@@ -8,6 +8,7 @@ and equal shingles have equal hashes on every machine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, size=256, dtype=np.uint64) | np.uint
 _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_BYTE_VALUES[_IS_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -29,8 +32,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(length: int) -> np.ndarray:
-    return np.cumprod(np.full(length, _STEP, dtype=np.uint64))
+@lru_cache(maxsize=1)
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(CHUNK_BYTES)
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's factor, from 1 up, and of its inverse, from 0 up."""
+    back = np.full(length, _BACK, dtype=np.uint64)
+    back[:1] = 1
+    return np.cumprod(np.full(length, _STEP, dtype=np.uint64)), np.cumprod(back)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -66,13 +77,10 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     first = np.flatnonzero(starts)
     if not len(first):
         return np.zeros(0, dtype=np.uint64), first, np.zeros(len(bounds), dtype=np.int64)
-    at = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data))))[:len(data)] \
-        if first[0] == 0 else np.concatenate([
-            np.zeros(first[0], dtype=np.int64),
-            np.arange(first[0], len(data)) - np.repeat(first, np.diff(np.append(first, len(data))))])
-    values = _BYTE_VALUES[data] * _powers(int(at.max()) + 1)[at]
-    values[~filled] = 0
-    return mix(np.add.reduceat(values, first)), first, np.searchsorted(first, bounds)
+    # Powers run on over the whole chunk; the inverse at a word's start makes them begin anew there.
+    powers, back = _chunk_powers() if len(data) <= CHUNK_BYTES else _powers(len(data))
+    sums = np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], first)
+    return mix(sums * back[first]), first, np.searchsorted(first, bounds)
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
