@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.shingles import text_chunks, word_hashes
+from trisketch.llm.shingles import distinct, text_chunks, word_hashes
 
 RARE_WORDS = 8
 STEP_WORDS = 10
@@ -100,7 +100,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterato
     """In how many passages each term occurs, and the number of passages under term -1."""
     counts, passages = np.zeros(len(terms.words), np.int64), 0
     for passage, found, number in _passage_terms(batches, terms):
-        counts += np.bincount(np.unique(passage * len(counts) + found) % len(counts), minlength=len(counts))
+        counts += np.bincount(distinct(passage * len(counts) + found) % len(counts), minlength=len(counts))
         passages += number
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(counts))), pa.array(np.append(passages, counts))],
                                      names=["term", "n"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.shingles import shingle_hashes, text_chunks, word_hashes
+from trisketch.llm.shingles import distinct, shingle_hashes, text_chunks, word_hashes
 
 STATISTICS = ("n_bytes", "n_words", "word_bytes", "upper", "digits", "blanks", "marks", "symbols", "line_words",
               "distinct_words", "distinct_triples", "top_word", "word_marks")
@@ -44,16 +44,16 @@ def _statistics(texts: pa.Array) -> np.ndarray:
             share.append(running[bounds[1:]] - running[bounds[:-1]])
         upper, digits, blanks, marks, symbols, lines = share
         blanks = blanks + lines
-        distinct, repeated, top = np.zeros((3, last - first))
+        varied, repeated, top = np.zeros((3, last - first))
         for k in np.flatnonzero(counts):
             _, seen = np.unique(words[rows[k]:rows[k + 1]], return_counts=True)
-            distinct[k], top[k] = len(seen) / counts[k], seen.max() / counts[k]
+            varied[k], top[k] = len(seen) / counts[k], seen.max() / counts[k]
             own = triples[firsts[k]:firsts[k + 1]]
-            repeated[k] = len(np.unique(own)) / len(own)
+            repeated[k] = len(distinct(own)) / len(own)
         some = np.maximum(counts, 1)
         out[first:last] = np.column_stack([
             sizes, counts, (sizes - blanks) / some, upper / filled, digits / filled, blanks / filled, marks / filled,
-            symbols / filled, counts / (lines + 1), distinct, repeated, top, (marks + symbols) / some])
+            symbols / filled, counts / (lines + 1), varied, repeated, top, (marks + symbols) / some])
     return out
 
 

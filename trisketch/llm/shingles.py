@@ -109,10 +109,18 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     return hashes[keep], np.concatenate([[0], np.cumsum(sizes)])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Sorting is several times faster here than ``np.unique``, which hashes."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its shingles."""
     for _, _, data, bounds in text_chunks(texts):
         words, _, rows = word_hashes(data, bounds)
         hashes, firsts = shingle_hashes(words, rows, size)
         for a, b in zip(firsts[:-1], firsts[1:], strict=True):
-            yield np.unique(hashes[a:b])
+            yield distinct(hashes[a:b])
