@@ -92,7 +92,8 @@ def _describe_partition(batches: Iterator[pa.RecordBatch], size: int, percent: i
 def _shingle_partition(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [hashes.tobytes() for hashes in shingle_sets(batch.column("text"), size)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("to"), pa.array(sets, pa.binary())],
+                                         names=["id", "to", "shingles"])
 
 
 class Block:
@@ -179,10 +180,9 @@ def _join_partition(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
 
 
 def _routes(sets: DataFrame) -> DataFrame:
-    """Which blocks each document goes to: ``id``, ``block``, ``part`` and whether it is indexed there."""
+    """Where each document goes: ``id`` and ``to``, a list of ``block``, ``part`` and whether it is indexed there."""
     rows = sets.select("id", "n", F.explode("segments").alias("segment"))
-    common = stored(rows.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b"),
-                                                     F.count("*").alias("size")).where("a < b").select("segment", "size"))
+    common = stored(rows.groupBy("segment").agg(F.count("*").alias("size")).where("size > 1"))
     shared = stored(rows.join(small_side(common), "segment"))
     homes = shared.groupBy("id").agg(F.max(F.struct("size", "segment")).alias("home"))
     # A group's documents can differ in their largest segment. Each moves to the largest that any
@@ -198,7 +198,8 @@ def _routes(sets: DataFrame) -> DataFrame:
     targets = stored(placed.select("segment", F.struct("block", "part").alias("to")).distinct())
     visits = (placed.select("id", "segment", F.struct("block", "part").alias("own")).join(targets, "segment")
               .where("to < own").select("id", "to.block", "to.part", F.lit(False).alias("indexed")).distinct())
-    return stored(homes.select("id", "block", "part", F.lit(True).alias("indexed")).unionByName(visits))
+    routes = homes.select("id", "block", "part", F.lit(True).alias("indexed")).unionByName(visits)
+    return stored(routes.groupBy("id").agg(F.collect_list(F.struct("block", "part", "indexed")).alias("to")))
 
 
 def join_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -215,21 +216,24 @@ def join_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(texts.mapInArrow(partial(_describe_partition, size=size, percent=percent),
-                                        "id long, n long, key long, check long, segments array<long>"))
+                                   "id long, n long, key long, check long, segments array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()))
+    # Equal sets have equal segments: one row of each class stands for all.
     classes = stored(sets.where("n > 0 and id is not null").groupBy("key", "check", "n")
-                          .agg(F.min("id").alias("first")))
-    chosen = sets.where(F.size("segments") > 0).join(classes.select(F.col("first").alias("id")).distinct(), "id")
-    routes = _routes(chosen)
-    moved = (texts.join(small_side(routes.where("indexed").select("id")), "id")
-             .mapInArrow(partial(_shingle_partition, size=size), "id long, shingles binary"))
-    links = (routes.join(moved, "id").repartition("block", "part")
+                     .agg(F.min("id").alias("first"), F.min("row").alias("row")))
+    chosen = (sets.where(F.size("segments") > 0).select("row", "n", "segments")
+              .join(classes.select("row", F.col("first").alias("id")), "row"))
+    moved = (texts.join(small_side(_routes(chosen), F.size("to")), "id").select("id", "to", "text")
+             .mapInArrow(partial(_shingle_partition, size=size),
+                         "id long, to array<struct<block:long,part:long,indexed:boolean>>, shingles binary"))
+    links = (moved.select("id", "shingles", F.inline("to")).repartition("block", "part")
              .sortWithinPartitions("block", "part", F.desc("indexed"), "id")
              .select("block", "part", "id", "indexed", "shingles")
              .mapInArrow(partial(_join_partition, percent=percent), "a long, b long"))
     groups = connected_components(links, "a", "b")
     classes = stored(classes.join(groups, F.col("first") == F.col("vertex"), "left")
                           .select("key", "check", "n", F.coalesce("component", "first").alias("component_id")))
-    return (sets.drop("segments").join(classes, ["key", "check", "n"], "left")
+    return (sets.drop("segments", "row").join(classes, ["key", "check", "n"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
