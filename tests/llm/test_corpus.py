@@ -127,6 +127,16 @@ def test_secrets_and_linked_parts(spark):
     assert found[5].spans == "assign:0:18"
 
 
+def test_parts_behind_a_long_one_are_linked(spark):
+    # Invented credentials.
+    bare = "aB3" + "xY9z" * 9 + "k"
+    rows = [(1, f"token={'xy12' * 200}\nuser=jane"), (2, f"https://example.org/{'a/' * 500} {bare}"),
+            (3, f"token={'xy12' * 200}{' .' * 101}\nuser=jane"), (4, f"user={'jane' * 200} {bare}")]
+    found = {r.doc_id: re.sub(r"[:\d]+", "", r.spans) for r in secrets.described_secrets(
+        secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    assert found == {1: "assign,identifier", 2: "endpoint,secret", 3: "assign", 4: "identifier,secret"}
+
+
 def test_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(12, 8))

@@ -62,20 +62,22 @@ def _written(spans: Column) -> Column:
 def _linked_parts(found: DataFrame, reach: int) -> DataFrame:
     """Weak parts that a complementary part stands near: ``key`` and ``linked``, the parts' spans.
 
-    Texts are cut into stretches of ``reach`` characters; a part is joined with those that begin in
-    its own stretch or a neighbouring one, so a long text is never joined with all of itself.
+    Texts are cut into stretches of ``reach`` characters. Of two parts, the one that begins first is
+    entered in every stretch from its start to ``reach`` behind its end and so meets the other where
+    that begins, however long the first is. A long text is never joined with all of itself.
     """
     role = {"assign": "secret", "access": "identifier", "hex": "secret"} | {k: k for k in PARTS}
     roles = F.element_at(F.array(*(F.lit(role[k]) for k in KINDS)), F.col("s.kind") + 1)
     parts = stored(
         found.where(F.size("weak") > 0).select("key", F.explode(F.concat("base", "weak")).alias("s")).distinct()
         .select("key", "s", roles.alias("role"), F.floor(F.col("s.start") / reach).alias("stretch")))
-    near = parts.select("key", F.col("s").alias("t"), F.col("role").alias("other"),
-                        F.explode(F.array(*(F.col("stretch") + d for d in (-1, 0, 1)))).alias("stretch"))
-    apart = F.greatest(F.col("s.start") - F.col("t.end"), F.col("t.start") - F.col("s.end"))
+    before = parts.select("key", F.col("s").alias("t"), F.col("role").alias("other"),
+                          F.explode(F.sequence("stretch", F.floor((F.col("s.end") + reach) / reach))).alias("stretch"))
+    near = (F.col("t.start") <= F.col("s.start")) & (F.col("s.start") - F.col("t.end") <= reach)
     complete = (F.col("role") != F.col("other")) & ((F.col("role") == "secret") | (F.col("other") == "secret"))
-    return (parts.where(F.col("s.kind") >= len(BASE)).join(near, ["key", "stretch"])
-            .where(complete & (apart <= reach)).groupBy("key").agg(F.collect_set("s").alias("linked")))
+    return (parts.join(before, ["key", "stretch"]).where(complete & near)
+            .select("key", F.explode(F.array("s", "t")).alias("s")).where(F.col("s.kind") >= len(BASE))
+            .groupBy("key").agg(F.collect_set("s").alias("linked")))
 
 
 def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", reach: int = REACH) -> DataFrame:
