@@ -168,7 +168,13 @@ def test_similar_lines_stay_once(spark):
     rows = [(1, f"{common}\nshort\n{other}"), (2, f"short\n{changed(common, 1, 1)}\n{made_up_text(7, 30)}"), (3, common), (4, None), (5, "")]
     found = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: (rows[0][1], 0), 2: (f"short\n{made_up_text(7, 30)}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+    assert found == {1: (rows[0][1], 0), 2: (made_up_text(7, 30), 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+
+
+def test_short_lines_go_only_where_they_are_equal(spark):
+    rows = [(1, "Les.\n\nshort one\n \nles. "), (2, "Les.\n\nshort ones\n")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Les.\n\nshort one\n ", 2: "\nshort ones\n"}
 
 
 def test_reworded_items_are_found(spark):

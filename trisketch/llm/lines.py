@@ -33,10 +33,10 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda s: F.hash(s)))
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Every line long enough to be judged: id, its number, its text and a key, equal for equal lines."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: id, its number, its text and a key, equal for equal lines."""
     return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-            .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= least_chars)
+            .withColumn("line", F.lower(F.trim("line"))).where("line <> ''")
             .withColumn("key", F.xxhash64("line")))
 
 
@@ -66,10 +66,11 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     """Lines to remove: ``id`` and ``removed``, the numbers of its lines that an earlier one repeats.
 
     ``docs`` has id and text. Of each group of equal or similar lines, the one in the document with
-    the smallest id stays, there the first.
+    the smallest id stays, there the first. Lines of fewer than ``least_chars`` characters are
+    repeated only by equal ones.
     """
-    lines = _lines(docs, least_chars)
-    signature = F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE)
+    lines = _lines(docs)
+    signature = F.when(F.length("line") >= least_chars, F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE))
     distinct = stored(lines.select("id", "no", "key", signature.alias("signature")).groupBy("key")
                       .agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
                            F.min("signature").alias("signature")))
@@ -87,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_cha
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, and ``n_removed``, the number of lines each row lost.
 
-    Lines of fewer than ``least_chars`` characters stay. A null or empty text stays as it is, and so
+    Lines of fewer than ``least_chars`` characters go only where an equal one came before. A null or empty text stays as it is, and so
     does a row without an id. Rows that repeat an id lose the same lines: those that repeat in any
     of them. Other columns are kept; one named ``n_removed`` is replaced.
     """
