@@ -177,6 +177,15 @@ def test_short_lines_go_only_where_they_are_equal(spark):
     assert {r.doc_id: r.text for r in found} == {1: "Les.\n\nshort one\n ", 2: "\nshort ones\n"}
 
 
+def test_lines_are_compared_at_every_character(spark):
+    report, path = "See https://example.org/reports/{} for the full text", "/srv/archive/collections/maps/sheets/{}/overview.tiff"
+    long = "/".join(made_up_text(8, 30).split())
+    rows = [(1, report.format(2021)), (2, report.format(2022)), (3, path.format("north")), (4, path.format("south")),
+            (5, f"Copy {long}"), (6, f"Copy {long}s")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {6}
+
+
 def test_reworded_items_are_found(spark):
     items = [(k, made_up_text(500 + k, 36, 3000)) for k in range(20)] + [(20, "too short"), (21, None)]
     rows = [(k, f"{made_up_text(k, 90, 3000)} {changed(items[k][1], k, 5)} {made_up_text(k + 50, 70, 3000)}") for k in range(20)]

@@ -1,10 +1,10 @@
 """Remove lines that repeat across a corpus, also when they differ a little. DataFrame functions only.
 
-Equal lines are counted first. Each distinct line then gets a MinHash signature of its character
-shingles, the smallest hashes of the set. Every pair of signature values is a band: two lines with
+Equal lines are counted first. Each distinct line then gets a MinHash signature, the smallest hashes
+of its character shingles: of those that begin words, and in lines of few words of all. Every pair of signature values is a band: two lines with
 four fifths of their shingles in common share a band in 99 of 100 cases. Lines of a band are paired
 with its most frequent line and with their neighbour, the exact similarity of those pairs is
-measured, and connected components of what remains keep one line each.
+measured over the shingles at every character, and connected components of what remains keep one line each.
 """
 
 from __future__ import annotations
@@ -19,18 +19,38 @@ from trisketch.llm.tables import small_side, stored
 
 LEAST_CHARS = 20
 SIGNATURE = 5
-# Shingles of up to 9 characters that begin a word; in a line with hardly any blanks, all of them.
+# Shingles of up to 9 characters: those that begin a word, and those at every character.
 WORD_SHINGLES = r"(?<!\S)(?=(\S.{0,8}))"
 ALL_SHINGLES = r"(?=(\S.{0,8}))"
+# Lines with fewer words than this, or with hardly any blanks, are sought by all their shingles too.
+FEW_WORDS = 10
 BLANK_EVERY = 24
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, pattern: str = ALL_SHINGLES) -> Column:
     """Hashes of the distinct character shingles of a line."""
-    blanks = F.size(F.split(line, " "))
-    found = F.when(blanks * BLANK_EVERY < F.length(line), F.regexp_extract_all(line, F.lit(ALL_SHINGLES), F.lit(1)))
-    found = found.otherwise(F.regexp_extract_all(line, F.lit(WORD_SHINGLES), F.lit(1)))
-    return F.array_distinct(F.transform(found, lambda s: F.hash(s)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
+
+
+def _pairs(signature: Column) -> Column:
+    """A hash for every pair of a signature's values; a single value stands for itself."""
+    at = lambda i: F.get(signature, F.lit(i))
+    pairs = [F.when(F.size(signature) > j, F.xxhash64(at(i), at(j))) for i, j in combinations(range(SIGNATURE), 2)]
+    return F.array_compact(F.array(F.when(F.size(signature) == 1, F.xxhash64(at(0))), *pairs))
+
+
+def _signed(lines: DataFrame, least_chars: int) -> DataFrame:
+    """Lines with ``signature``, the smallest hashes of the shingles that begin words, and ``dense``, those of all.
+
+    A line of many words needs no ``dense``. One with too few words for a whole signature has only
+    that, and one in between has both, so that it meets similar lines of either kind.
+    """
+    line = F.col("line")
+    smallest = lambda pattern, n: F.slice(F.sort_array(shingles(line, pattern)), 1, n)
+    sparse = (F.size("words") < FEW_WORDS) | (F.size(F.split(line, " ")) * BLANK_EVERY < F.length(line))
+    return (lines.withColumn("words", F.when(F.length(line) >= least_chars, smallest(WORD_SHINGLES, FEW_WORDS)))
+            .select("id", "no", "key", F.when(F.size("words") >= SIGNATURE, F.slice("words", 1, SIGNATURE)).alias("signature"),
+                    F.when(F.col("words").isNotNull() & sparse, smallest(ALL_SHINGLES, SIGNATURE)).alias("dense")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -43,11 +63,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between keys of distinct lines whose shingle sets are similar enough.
 
-    ``distinct`` has key, copies and signature.
+    ``distinct`` has key, copies, signature and dense.
     """
-    pairs = F.array(*(F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j)))
-                      for i, j in combinations(range(SIGNATURE), 2)))
-    bands = distinct.where(F.size("signature") == SIGNATURE).select("key", "copies", F.explode(pairs).alias("band"))
+    none = F.array().cast("array<bigint>")
+    pairs = F.array_distinct(F.concat(*(F.coalesce(F.when(F.col(c).isNotNull(), _pairs(F.col(c))), none)
+                                        for c in ("signature", "dense"))))
+    bands = distinct.select("key", "copies", F.explode(pairs).alias("band"))
     order = Window.partitionBy("band").orderBy(F.desc("copies"), "key")
     near = bands.select("key", F.array(F.first("key").over(order), F.lag("key").over(order)).alias("others"))
     links = stored(near.where(F.get("others", F.lit(1)).isNotNull()).select("key", F.explode("others").alias("other"))
@@ -70,10 +91,9 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     repeated only by equal ones.
     """
     lines = _lines(docs)
-    signature = F.when(F.length("line") >= least_chars, F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE))
-    distinct = stored(lines.select("id", "no", "key", signature.alias("signature")).groupBy("key")
+    distinct = stored(_signed(lines, least_chars).groupBy("key")
                       .agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
-                           F.min("signature").alias("signature")))
+                           F.min("signature").alias("signature"), F.min("dense").alias("dense")))
     groups = connected_components(similar_lines(lines, distinct, similarity), "a", "b")
     members = stored(distinct.join(groups, F.col("key") == F.col("vertex"), "left")
                      .select("key", "place", "copies", F.coalesce("component", "key").alias("component")))
