@@ -186,6 +186,17 @@ def test_lines_are_compared_at_every_character(spark):
     assert {r.doc_id for r in found if r.n_removed} == {6}
 
 
+def test_similar_lines_with_a_shared_template_are_found(spark):
+    template = made_up_text(9, 28)
+    rows = [(2 * k + j, f"{template} {changed(made_up_text(1000 + k, 16, 90000), k, j)}") for k in range(400) for j in range(2)]
+    sets = {i: {line[k:k + 9] for k in range(len(line)) if line[k] != " "} for i, line in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    repeated = {i for i, low in components(sets, links).items() if low != i}
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r.doc_id for r in found if r.n_removed}
+    assert len(repeated) >= 400 and removed <= repeated and len(removed) >= 0.98 * len(repeated)
+
+
 def test_reworded_items_are_found(spark):
     items = [(k, made_up_text(500 + k, 36, 3000)) for k in range(20)] + [(20, "too short"), (21, None)]
     rows = [(k, f"{made_up_text(k, 90, 3000)} {changed(items[k][1], k, 5)} {made_up_text(k + 50, 70, 3000)}") for k in range(20)]

@@ -2,16 +2,16 @@
 
 Equal lines are counted first. Each distinct line then gets a MinHash signature, the smallest hashes
 of its character shingles: of those that begin words, and in lines of few words of all. Every pair of signature values is a band: two lines with
-four fifths of their shingles in common share a band in 99 of 100 cases. Lines of a band are paired
-with its most frequent line and with their neighbour, the exact similarity of those pairs is
-measured over the shingles at every character, and connected components of what remains keep one line each.
+four fifths of their shingles in common share a band in 99 of 100 cases. All lines of a band are
+compared by the exact similarity of their shingles at every character, except pairs that other links
+have already brought together, and connected components of the similar ones keep one line each.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.components import connected_components
@@ -25,6 +25,8 @@ ALL_SHINGLES = r"(?=(\S.{0,8}))"
 # Lines with fewer words than this, or with hardly any blanks, are sought by all their shingles too.
 FEW_WORDS = 10
 BLANK_EVERY = 24
+# Lines of a band that are held against each other in one row.
+BLOCK_LINES = 128
 
 
 def shingles(line: Column, pattern: str = ALL_SHINGLES) -> Column:
@@ -60,27 +62,66 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.xxhash64("line")))
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
+    side = lambda s: sets.select(F.col("key").alias(s), F.col("set").alias(f"{s}_set"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(common >= similarity * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+
+
+def _pairs_in_bands(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of lines that share a band and may be similar, but are in different groups.
+
+    ``members`` has band, key, n (the size of the line's set) and component. A band is cut into
+    blocks of about ``BLOCK_LINES``. Every block meets itself and each later one in a row of its own,
+    so the pairs of a crowded band are spread over many tasks.
+    """
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("blocks"),
+                                        (F.min("component") != F.max("component")).alias("open"))
+    sizes = stored(sizes.where("open").drop("open"))
+    blocks = stored(members.join(small_side(sizes), "band")
+                    .groupBy("band", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+                    .agg(F.collect_list(F.struct("key", "n", "component")).alias("lines")))
+    first = blocks.select("band", F.col("block").alias("home"), F.col("lines").alias("others"),
+                          F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
+
+    def partners(x: Column) -> Column:
+        fits = lambda y: ((x["component"] != y["component"]) & (x["n"] >= similarity * y["n"]) & (y["n"] >= similarity * x["n"])
+                          & ((F.col("home") != F.col("block")) | (x["key"] < y["key"])))
+        return F.transform(F.filter("lines", fits), lambda y: F.struct(F.least(x["key"], y["key"]).alias("a"),
+                                                                       F.greatest(x["key"], y["key"]).alias("b")))
+
+    return (first.join(blocks.select("band", "block", "lines"), ["band", "block"])
+            .select(F.inline(F.flatten(F.transform("others", partners)))).distinct())
+
+
 def similar_lines(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between keys of distinct lines whose shingle sets are similar enough.
+    """Links (a, b) between keys of distinct lines that connect all similar lines sharing a band.
 
-    ``distinct`` has key, copies, signature and dense.
+    ``distinct`` has key, copies, signature and dense. Every line is compared with the most frequent
+    one of each of its bands first. What that brings together needs no further comparison; all other
+    pairs of a band are compared one by one.
     """
     none = F.array().cast("array<bigint>")
     pairs = F.array_distinct(F.concat(*(F.coalesce(F.when(F.col(c).isNotNull(), _pairs(F.col(c))), none)
                                         for c in ("signature", "dense"))))
     bands = distinct.select("key", "copies", F.explode(pairs).alias("band"))
-    order = Window.partitionBy("band").orderBy(F.desc("copies"), "key")
-    near = bands.select("key", F.array(F.first("key").over(order), F.lag("key").over(order)).alias("others"))
-    links = stored(near.where(F.get("others", F.lit(1)).isNotNull()).select("key", F.explode("others").alias("other"))
-                   .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-                   .where("a < b").distinct())
-    wanted = stored(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = stored(lines.select("key", "line").join(small_side(wanted), "key", "leftsemi").dropDuplicates(["key"])
-                   .select("key", shingles(F.col("line")).alias("set")))
-    side = lambda s: texts.select(F.col("key").alias(s), F.col("set").alias(f"{s}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (links.join(side("a"), "a").join(side("b"), "b")
-            .where(common >= similarity * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+    common = stored(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"))
+    bands = stored(bands.join(small_side(common), "band"))
+    wanted = stored(bands.select("key").distinct())
+    sets = stored(lines.select("key", "line").join(small_side(wanted), "key", "leftsemi").dropDuplicates(["key"])
+                  .select("key", shingles(F.col("line")).alias("set")).withColumn("n", F.size("set")))
+    leaders = stored(bands.groupBy("band").agg(F.max(F.struct("copies", "key"))["key"].alias("leader")))
+    led = stored(bands.join(small_side(leaders), "band").where("key <> leader").select("band", "key", "leader"))
+    near = stored(led.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
+    links = stored(_similar(near, sets, similarity))
+    groups = stored(connected_components(links, "a", "b"))
+    members = stored(led.select("band", "key").join(sets.select("key", "n"), "key")
+                     .join(groups, F.col("key") == F.col("vertex"), "left")
+                     .select("band", "key", "n", F.coalesce("component", "key").alias("component")))
+    rest = stored(_pairs_in_bands(members, similarity).join(near, ["a", "b"], "left_anti"))
+    return links.unionByName(_similar(rest, sets, similarity))
 
 
 def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int = LEAST_CHARS) -> DataFrame:
