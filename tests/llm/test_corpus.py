@@ -206,6 +206,18 @@ def test_reworded_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(20)}
 
 
+def test_items_are_found_without_their_rarest_words(spark):
+    rare = [f"name{k}" for k in range(8)]
+    words = made_up_text(77, 32, 60).split()
+    item = " ".join(w for k in range(8) for w in (rare[k], *words[4 * k:4 * k + 4]))
+    copy = " ".join(f"other{w}" if w in rare else w for w in item.split())
+    rows = [(1, f"{made_up_text(1, 55, 60)} {copy} {made_up_text(2, 50, 60)}"), (2, " ".join(rare))]
+    rows += [(10 + k, made_up_text(100 + k, 200, 60)) for k in range(20)]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found if r.share >= 0.75] == [(1, 7)]
+
+
 def test_languages_are_told_apart(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language.document_languages(spark, small_dir).join(docs, "doc_id").where("held_out")

@@ -2,7 +2,8 @@
 
 Documents are read as passages of words weighted by term frequency and inverse document frequency.
 A randomized singular value decomposition over all passages gives the latent directions; benchmark
-items and passages are compared there by cosine. For each candidate, the longest common subsequence
+items and passages are compared there by cosine, and by the weight of the words they share: no passage with enough of an item's words is
+passed over, whichever words were replaced. For each candidate, the longest common subsequence
 of words with the item and a check for the item's answer decide.
 
 Only words of the items take part: others add nothing to a product with an item. The matrix is
@@ -12,6 +13,7 @@ them up. Every pass reads whole texts and all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.shingles import distinct, text_chunks, word_hashes
 
-RARE_WORDS = 8
 STEP_WORDS = 10
 PASSAGE_STEPS = 4
 PASSAGE_WORDS = STEP_WORDS * PASSAGE_STEPS
@@ -35,7 +36,7 @@ ITEMS_AT_ONCE = 512
 class Limits:
     """When a passage counts as a copy of an item.
 
-    ``cosine`` makes a candidate. A share ``sure`` of the item's words, in order, is a match; from a
+    ``cosine`` makes a candidate, and so does a share ``likely`` of the words. A share ``sure`` of the item's words, in order, is a match; from a
     share of ``likely``, the answer must be there too.
     """
 
@@ -107,9 +108,10 @@ def _count_partition(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterato
 
 
 def _project_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weigh: np.ndarray,
-                       rank: int) -> Iterator[pa.RecordBatch]:
-    """The product A' A P of the passages' matrix A with random directions P, a row per term."""
-    directions = (_directions(len(weigh), rank) * weigh[:, None]).astype(np.float32)
+                       directions: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The product A' A P of the passages' matrix A with directions P, a row per term."""
+    rank = directions.shape[1]
+    directions = (directions * weigh[:, None]).astype(np.float32)
     total = np.zeros((len(weigh), rank))
     for passage, found, _ in _passage_terms(batches, terms):
         if len(found):
@@ -124,17 +126,37 @@ def _project_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weigh: n
         names=["term", "values"])
 
 
-def _directions(terms: int, rank: int) -> np.ndarray:
-    return np.random.default_rng(11).normal(size=(terms, rank))
+def _parts(items: list[Item]) -> list[tuple[int, int, int]]:
+    """Items cut evenly into parts no longer than a passage: the item's place, the part's first word and its end."""
+    found = []
+    for k, item in enumerate(items):
+        edges = np.linspace(0, len(item.words), -(-len(item.words) // PASSAGE_WORDS) + 1).astype(int).tolist()
+        found += [(k, *part) for part in zip(edges[:-1], edges[1:], strict=True)]
+    return found
 
 
-def latent_weights(texts: DataFrame, items: list[Item]) -> tuple[Terms, np.ndarray]:
-    """The terms that items are sought by and, per term, its weight in each latent direction.
+def _least_weights(items: list[Item], terms: Terms, weigh: np.ndarray, likely: float) -> np.ndarray:
+    """Per part, the least product with a passage that holds a share ``likely`` of its words.
 
-    Terms are each item's ``RARE_WORDS`` rarest words, by counts over all passages. The directions
-    are the leading ones of the passages and the items together. Items weigh as much as all
-    passages, so that their own vectors lie in the latent space: there, the cosine of an item with
-    a passage is never less than between their whole vectors, and no candidate is lost.
+    Where an item has that share, one of its parts has it too. The words kept may be those of least
+    weight, and a passage that begins at a step can miss a few at the part's edge.
+    """
+    least = []
+    for k, first, end in _parts(items):
+        missed = max(0, -(-(end - first - PASSAGE_WORDS + STEP_WORDS) // 2))
+        needed = max(1, math.ceil(likely * (end - first) - 1e-9) - missed)
+        values = np.sort(weigh[terms.find(items[k].words[first:end])[1]] ** 2)
+        least.append(values[:needed].sum() * 0.999 if len(values) >= needed else np.inf)
+    return np.array(least, np.float32)
+
+
+def latent_weights(texts: DataFrame, items: list[Item], likely: float) -> tuple[Terms, np.ndarray, np.ndarray]:
+    """The terms that items are sought by, each one's weight per latent direction, and ``_least_weights``.
+
+    Terms are all words of the items that occur in the passages. The latent space holds the items'
+    parts themselves and the leading directions of the passages outside them. Products of a part with
+    a passage are therefore the same as between their whole vectors, their cosine is never less, and
+    no candidate is lost.
     """
     terms = Terms(np.concatenate([i.words for i in items]))
     counts = (texts.mapInArrow(partial(_count_partition, terms=terms), "term long, n long")
@@ -142,24 +164,28 @@ def latent_weights(texts: DataFrame, items: list[Item]) -> tuple[Terms, np.ndarr
     often = np.zeros(len(terms.words) + 1)
     often[counts["term"]] = counts["n"]
     passages, often = often[-1], often[:-1]
-    own = [np.unique(terms.find(i.words)[1]) for i in items]
-    chosen = np.unique(np.concatenate([w[np.argsort(often[w], kind="stable")[:RARE_WORDS]] for w in own]))
-    weigh = np.log((passages + 2) / (often[chosen] + 1))
-    terms = Terms(terms.words[chosen])
-    rank = min(len(items) + SPARE_DIRECTIONS, len(chosen))
-    sums = (texts.mapInArrow(partial(_project_partition, terms=terms, weigh=weigh, rank=rank),
+    weigh = np.sqrt(np.log((passages + 2) / (often + 1)))[often > 0]
+    terms = Terms(terms.words[often > 0])
+    if not len(weigh):
+        return terms, np.zeros((0, 1), np.float32), np.full(len(_parts(items)), np.inf, np.float32)
+    known = np.zeros((len(weigh), len(_parts(items))))
+    for column, (k, first, end) in zip(known.T, _parts(items), strict=True):
+        column[terms.find(items[k].words[first:end])[1]] = 1
+    own, sizes, _ = np.linalg.svd(known * weigh[:, None], full_matrices=False)
+    own = own[:, sizes > sizes.max() * 1e-9]
+    directions = np.random.default_rng(11).normal(size=(len(weigh), min(2 * SPARE_DIRECTIONS, len(weigh))))
+    directions -= own @ (own.T @ directions)
+    sums = (texts.mapInArrow(partial(_project_partition, terms=terms, weigh=weigh, directions=directions),
                              "term long, values array<double>")
             .select("term", F.posexplode("values").alias("at", "value")).groupBy("term", "at")
             .agg(F.sum("value").alias("value")).toPandas())
-    total = np.zeros((len(chosen), rank))
+    total = np.zeros(directions.shape)
     total[sums["term"], sums["at"]] = sums["value"]
-    known = np.zeros((len(items), len(chosen)))
-    for row, item in zip(known, items, strict=True):
-        np.add.at(row, terms.find(item.words)[1], 1)
-    known *= weigh
-    known *= np.linalg.norm(total) / max(np.linalg.norm(known), 1e-12)
-    vectors, sizes, _ = np.linalg.svd(np.column_stack([known.T, total]), full_matrices=False)
-    return terms, (weigh[:, None] * vectors[:, sizes > sizes.max(initial=0) * 1e-9][:, :rank]).astype(np.float32)
+    scale = np.linalg.norm(total)
+    total -= own @ (own.T @ total)
+    others, sizes, _ = np.linalg.svd(total, full_matrices=False)
+    vectors = np.column_stack([own, others[:, sizes > scale * 1e-9][:, :SPARE_DIRECTIONS]])
+    return terms, (weigh[:, None] * vectors).astype(np.float32), _least_weights(items, terms, weigh, likely)
 
 
 def _read_items(rows: list, limits: Limits) -> list[Item]:
@@ -175,8 +201,8 @@ def _read_items(rows: list, limits: Limits) -> list[Item]:
     return items
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-30)
+def _sizes(rows: np.ndarray) -> np.ndarray:
+    return np.maximum(np.sqrt((rows * rows).sum(axis=1)), np.float32(1e-15))
 
 
 def _passages(words: np.ndarray, rows: np.ndarray, terms: Terms,
@@ -187,7 +213,7 @@ def _passages(words: np.ndarray, rows: np.ndarray, terms: Terms,
     step = (places - rows[row]) // STEP_WORDS
     first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 0))
     if not len(first):
-        return np.zeros((0, weights.shape[1])), first, first
+        return np.zeros((0, weights.shape[1]), np.float32), first, first
     steps = np.add.reduceat(weights[found], first, axis=0)
     row, step = row[first], step[first]
     sums = steps.copy()
@@ -197,13 +223,13 @@ def _passages(words: np.ndarray, rows: np.ndarray, terms: Terms,
     return sums, row, rows[row] + step * STEP_WORDS
 
 
-def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights: np.ndarray, items: list[Item],
-                      limits: Limits) -> Iterator[pa.RecordBatch]:
+def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights: np.ndarray, least: np.ndarray,
+                      items: list[Item], limits: Limits) -> Iterator[pa.RecordBatch]:
     """Matches of items in whole texts. An item longer than a passage is sought by each of its parts."""
-    parts = [(k, at) for k, item in enumerate(items)
-             for at in range(0, max(len(item.words) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS)]
-    sought = _unit(np.array([weights[terms.find(items[k].words[at:at + PASSAGE_WORDS])[1]].sum(axis=0)
-                             for k, at in parts]))
+    parts = _parts(items)
+    sought = np.array([weights[np.unique(terms.find(items[k].words[first:end])[1])].sum(axis=0)
+                       for k, first, end in parts])
+    sought_sizes = _sizes(sought)
     known = [frozenset(item.words.tolist()) for item in items]
     for batch in batches:
         ids, found = batch.column("id"), []
@@ -211,8 +237,9 @@ def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights:
             words, _, rows = word_hashes(data, bounds)
             sums, owner, starts = _passages(words, rows, terms, weights)
             best: dict[tuple[int, int], tuple] = {}
-            cosines = _unit(sums) @ sought.T
-            for at, part in zip(*np.nonzero(cosines >= limits.cosine), strict=True):
+            products, sizes = sums @ sought.T, _sizes(sums)
+            enough = np.minimum(least, np.float32(limits.cosine) * sizes[:, None] * sought_sizes)
+            for at, part in zip(*np.nonzero((products >= enough) & (products > 0)), strict=True):
                 item, row = items[parts[part][0]], owner[at]
                 key = (int(row), item.number)
                 start = max(rows[row], starts[at] - parts[part][1] - PASSAGE_WORDS // 2)
@@ -225,7 +252,7 @@ def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights:
                     continue
                 answered = common_subsequence(item.answer, near) >= limits.answer * len(item.answer)
                 if share >= limits.sure or answered:
-                    best[key] = (share, float(cosines[at, part]), int(start - rows[row]), bool(answered))
+                    best[key] = (share, float(products[at, part] / (sizes[at] * sought_sizes[part])), int(start - rows[row]), bool(answered))
             found += [(ids[first + row].as_py(), number, *match) for (row, number), match in best.items()]
         columns = list(zip(*found, strict=True)) or [()] * 6
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.bool_())
@@ -254,8 +281,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, limits: Limit
         items = _read_items(block, limits)
         if not items:
             return found
-        terms, weights = latent_weights(texts, items)
-        matches = texts.mapInArrow(partial(_search_partition, terms=terms, weights=weights, items=items, limits=limits),
+        terms, weights, least = latent_weights(texts, items, limits.likely)
+        matches = texts.mapInArrow(partial(_search_partition, terms=terms, weights=weights, least=least, items=items,
+                                           limits=limits),
                                    "id long, item long, share double, cosine double, word long, answered boolean")
         return matches if found is None else found.unionByName(matches)
 
