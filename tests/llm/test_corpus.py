@@ -218,6 +218,14 @@ def test_items_are_found_without_their_rarest_words(spark):
     assert [(r.doc_id, r.item_id) for r in found if r.share >= 0.75] == [(1, 7)]
 
 
+def test_items_in_capitals_are_found(spark):
+    items = [(1, "éai éonleeau être à côté où déjà élève été forêt"), (2, "мама мыла раму а папа читал газету у окна дома")]
+    rows = [(10 + k, text.upper()) for k, text in items] + [(20, made_up_text(1, 50))]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(11, 1, 1.0), (12, 2, 1.0)}
+
+
 def test_languages_are_told_apart(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language.document_languages(spark, small_dir).join(docs, "doc_id").where("held_out")

@@ -269,12 +269,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, limits: Limit
     ``word`` (near which word the match begins) and ``answered``. Items are read in blocks, each
     held against all documents, so their number is free. Items that repeat an id, or have fewer words
     than ``least_words``, which prove nothing, count by their best match or not at all. Null texts
-    match nothing. Other columns are ignored.
+    match nothing. Upper and lower case are equal in every script. Other columns are ignored.
     """
     limits = limits or Limits()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    answer = F.lit(None).cast("string") if answer_col is None else F.col(answer_col)
-    rows = benchmark.select(F.col(item_col).cast("long"), "text", answer).where("text is not null").toLocalIterator()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    answer = F.lit(None).cast("string") if answer_col is None else F.lower(answer_col)
+    rows = benchmark.select(F.col(item_col).cast("long"), F.lower("text").alias("text"), answer).where("text is not null").toLocalIterator()
     found, block = None, []
 
     def search() -> DataFrame | None:
