@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import unicodedata
 import uuid
 from collections import defaultdict
 from itertools import combinations
@@ -98,6 +99,21 @@ def test_word_by_word_ids_are_those_of_the_tokenizer(text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_every_character_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    characters = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    texts = [f"red{c}blue {c}" for c in characters]
+    wrong = []
+    for start in range(0, len(texts), 10_000):
+        part = texts[start:start + 10_000]
+        expected = encoder.tokenizer.encode_batch(part, add_special_tokens=False)
+        wrong += [text for text, ids in zip(part, expected, strict=True)
+                  if np.frombuffer(encoder.encode(text), "<u4").tolist() != ids.ids]
+    assert wrong == []
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "u1", "a"), (2, None, "a"), (3, "u\r\n3", None), (4, "u4", ""), (5, "u5", "é\r\n\r\nb" * 5000)]
     folder = fresh_folder(spark, "archives")

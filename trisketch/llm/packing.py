@@ -60,7 +60,7 @@ class WordEncoder:
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
     def piece(self, text: str) -> bytes:
-        spelled = text if text.isascii() else "".join(map(self.letters.__getitem__, text.encode()))
+        spelled = text if text.isascii() and text.isprintable() else "".join(map(self.letters.__getitem__, text.encode()))
         ids = np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], dtype="<u4").tobytes()
         if len(self.pieces) >= CACHED_WORDS:
             self.pieces.clear()
