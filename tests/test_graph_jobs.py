@@ -33,6 +33,7 @@ CASES = [
     (J.median_triangle_estimate, J.MEDIAN_TRIANGLE_ESTIMATE_SQL),
     (J.color_count_sweep, J.COLOR_COUNT_SWEEP_SQL),
     (J.color_run_spread, J.COLOR_RUN_SPREAD_SQL),
+    (J.color_hash_comparison, J.COLOR_HASH_COMPARISON_SQL),
     (J.hub_triangle_stress, J.HUB_TRIANGLE_STRESS_SQL),
     (J.split_edges, J.SPLIT_EDGES_SQL),
     (J.triangles_per_part, J.TRIANGLES_PER_PART_SQL),

@@ -6,6 +6,7 @@ import pytest
 from tests.compare import assert_same, sql_rows
 from trisketch.plans import loader_jobs as J
 from trisketch.sources import lines as L
+from trisketch.storage import fresh_folder
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -152,3 +153,21 @@ def test_median_of_color_runs_is_the_reported_estimate(spark, small_dir):
         runs.setdefault(r["file_path"], []).append(r["estimate"])
     report = J.edge_file_triangle_report(spark, small_dir).where("method = 'color'").collect()
     assert {f: sorted(e)[2] for f, e in runs.items()} == {r["file_path"]: r["triangles"] for r in report}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_triangle_gain_matches_sql(spark, data_root, tables):
+    d = f"{data_root}/{tables}"
+    assert_same(J.edge_file_triangle_gain(spark, d), d, J.EDGE_FILE_TRIANGLE_GAIN_SQL)
+
+
+def test_triangles_belong_to_the_last_file_of_their_edges(spark):
+    # Two files land together, one of them without a valid line; the last repeats an edge and closes triangles.
+    rows = [("b", "1,2", 10), ("b", "2,1", 10), ("b", "4,4", 10), ("a", "x", 10), ("c", "2,3", 30), ("c", "2,1", 30), ("c", "3,1", 30),
+            ("d", "4,1", 20), ("d", "4,2", 20)]
+    lines = spark.createDataFrame([(k, f, k, line, at) for k, (f, line, at) in enumerate(rows)],
+                                  "line_id long, file_path string, line_no int, line string, at long")
+    lines = lines.selectExpr("line_id", "file_path", "line_no", "line", "timestamp_seconds(at) landed_at")
+    edges, _ = J.load_edges(lines, fresh_folder(spark, "gain"))
+    found = sorted(map(tuple, J.triangle_gain(edges, J.landing_order(lines)).collect()), key=lambda r: r[1])
+    assert found == [("a", 1, 0, 0, 0, 0), ("b", 2, 3, 1, 0, 0), ("d", 3, 2, 2, 1, 1), ("c", 4, 3, 2, 1, 2)]

@@ -9,6 +9,8 @@ from tests.compare import assert_same, sql_rows
 from trisketch.plans import stream_jobs as J
 
 CASES = [
+    (J.item_change_report, J.ITEM_CHANGE_REPORT_SQL),
+    (J.stream_similarity, J.STREAM_SIMILARITY_SQL),
     (J.dedup_redelivered_items, J.DEDUP_REDELIVERED_ITEMS_SQL),
     (J.stream_length, J.STREAM_LENGTH_SQL),
     (J.batch_item_counts, J.BATCH_ITEM_COUNTS_SQL),
@@ -44,7 +46,7 @@ def test_job_matches_sql(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), mid_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:14], ids=[c[0].__name__ for c in CASES[:14]])
+@pytest.mark.parametrize("job,sql", CASES[:16], ids=[c[0].__name__ for c in CASES[:16]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)

@@ -97,6 +97,46 @@ def affine_hash(x: Column | str, a: int, b: int, buckets: int, prime: int = AFFI
     return F.pmod(F.pmod(_lit(a) * reduced + _lit(b), _lit(prime)), _lit(buckets)).cast("int")
 
 
+# The coefficients that each kind of hash takes from a row, highest power first.
+HASH_KINDS = {"affine": ("a", "b"), "affine_large": ("k1", "k0"), "cubic": ("k3", "k2", "k1", "k0")}
+
+
+@dataclass(frozen=True)
+class HashFamily:
+    """The kind of hash that spreads ids over colours or buckets, and its prime.
+
+    ``affine`` and ``affine_large`` are lines with small and large coefficients, ``cubic`` is a
+    polynomial whose values at any four ids are independent.  Ids that are equal modulo the prime always
+    share a bucket, and no hash can fill more buckets than its prime.
+    """
+
+    kind: str = "affine"
+    prime: int = AFFINE_PRIME
+
+    def __post_init__(self) -> None:
+        if self.kind not in HASH_KINDS:
+            raise ValueError(f"unknown hash {self.kind!r}; choose from {', '.join(HASH_KINDS)}")
+        if not 2 <= self.prime <= CUBIC_PRIME:
+            raise ValueError(f"the prime must lie between 2 and {CUBIC_PRIME}, got {self.prime}")
+
+    def bucket(self, x: Column | str, row: HashRow, buckets: int) -> Column:
+        """The bucket ``0 .. buckets-1`` of ``x`` under the coefficients of ``row``, as an int."""
+        if self.kind == "affine":
+            return affine_hash(x, row.a, row.b, buckets, self.prime)
+        if not 1 <= buckets <= self.prime:
+            raise ValueError(f"a hash modulo {self.prime} cannot fill {buckets} buckets")
+        p = _lit(self.prime)
+        y = F.pmod(F.col(x) if isinstance(x, str) else x, p)
+        first, *rest = (getattr(row, name) % self.prime for name in HASH_KINDS[self.kind])
+        value = _lit(first)
+        for coefficient in rest:
+            value = F.pmod(value * y + _lit(coefficient), p)
+        return F.pmod(value, _lit(buckets)).cast("int")
+
+
+AFFINE = HashFamily()
+
+
 def cubic_hash(x: Column | str, row: HashRow) -> Column:
     """``q(x) = (k3*y^3 + k2*y^2 + k1*y + k0) mod P`` with ``y = x mod P``, as a bigint."""
     x = F.col(x) if isinstance(x, str) else x

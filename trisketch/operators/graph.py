@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashRow, affine_hash, edge_part, sorted_triplet
+from trisketch.functions.hashing import AFFINE, HashFamily, HashRow, affine_hash, edge_part, sorted_triplet
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -107,17 +107,17 @@ def vertex_adjacency(edges: DataFrame, by: Sequence[str] = ("graph",)) -> DataFr
             .agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors")))
 
 
-def color_vertices(edges: DataFrame, row: HashRow, colors: int, by: Sequence[str] = ("graph",)) -> DataFrame:
-    """Colour ``((a*vertex + b) mod 8191) mod colors`` of every loaded vertex."""
+def color_vertices(edges: DataFrame, row: HashRow, colors: int, by: Sequence[str] = ("graph",),
+                   family: HashFamily = AFFINE) -> DataFrame:
+    """The colour of every loaded vertex, by default ``((a*vertex + b) mod 8191) mod colors``."""
     by = list(by)
     return (distinct_vertices(edges, by)
-            .select(*by, "vertex", affine_hash(F.col("vertex"), row.a, row.b, colors).alias("color")))
+            .select(*by, "vertex", family.bucket("vertex", row, colors).alias("color")))
 
 
-def monochromatic_edges(edges: DataFrame, row: HashRow, colors: int) -> DataFrame:
+def monochromatic_edges(edges: DataFrame, row: HashRow, colors: int, family: HashFamily = AFFINE) -> DataFrame:
     """Loaded rows whose two endpoints share a colour, with that colour; nothing is deduplicated."""
-    cu = affine_hash(F.col("u"), row.a, row.b, colors)
-    cv = affine_hash(F.col("v"), row.a, row.b, colors)
+    cu, cv = family.bucket("u", row, colors), family.bucket("v", row, colors)
     return (clean_edges(edges).where(cu == cv)
             .select("edge_id", "graph", cu.alias("color"), "u", "v"))
 

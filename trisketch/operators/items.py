@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.operators.prefix import exclusive_prefix
-from trisketch.operators.skew import find_hot_keys, salted_join
+from trisketch.operators.skew import DEFAULT_MAX_HOT, find_hot_keys, salted_join
 from trisketch.storage import materialize
 
 THRESHOLD = 10_000_000
@@ -127,7 +127,8 @@ def batch_ledger(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def _ledger(events: DataFrame, threshold: int) -> DataFrame:
-    sizes = events.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
+    # The running total reads the sizes twice.
+    sizes = materialize(events.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size")))
     with_before = exclusive_prefix(sizes, ["stream"], "batch_id", "batch_size", "items_before", "sum")
     return with_before.select("stream", "batch_id", "batch_size",
                               F.col("items_before").cast("bigint").alias("items_before"),
@@ -137,15 +138,15 @@ def _ledger(events: DataFrame, threshold: int) -> DataFrame:
 def admit_batches(items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Items of admitted batches, one per ``event_id``.
 
-    The ledger and the items come from one de-duplicated table, so the shuffle runs once.
+    Items are de-duplicated once and stored; the ledger and the result read them there.  The admitted
+    batches of a stream are those up to a last one, so the items need only that one number per stream.
     """
-    events = delivered(items)
-    ledger = materialize(_ledger(events, threshold))
-    admitted = ledger.where("admitted").select("stream", "batch_id")
-    # One batch may hold a large share of the items: its rows are spread over several salts.
-    hot = find_hot_keys(ledger, ["stream", "batch_id"], "batch_size")
-    return (salted_join(events.where(F.col("item").isNotNull()), admitted, ["stream", "batch_id"], hot,
-                        ["event_id"])
+    events = materialize(delivered(items.select("event_id", "stream", "batch_id", "item")))
+    last = materialize(_ledger(events, threshold).where("admitted")
+                       .groupBy("stream").agg(F.max("batch_id").alias("last_batch")))
+    if last.count() <= DEFAULT_MAX_HOT:
+        last = F.broadcast(last)
+    return (events.where(F.col("item").isNotNull()).join(last, "stream").where("batch_id <= last_batch")
             .select("event_id", "stream", "batch_id", "item"))
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashRow, affine_hash, check_positive, sign_hash
+from trisketch.functions.hashing import AFFINE, HashFamily, HashRow, affine_hash, check_positive, sign_hash
 from trisketch.operators.skew import find_hot_keys, salted_join
 from trisketch.storage import materialize
 
@@ -30,10 +30,14 @@ MAX_BROADCAST_CELLS = 4_000_000
 
 @dataclass(frozen=True)
 class SketchSpec:
-    """Depth (one hash row per sketch row) and width of a Count Sketch."""
+    """Depth (one hash row per sketch row) and width of a Count Sketch, and the hash of its buckets.
+
+    A sketch wider than the default prime needs a ``family`` with a larger one.
+    """
 
     rows: tuple[HashRow, ...]
     width: int
+    family: HashFamily = AFFINE
 
     def __post_init__(self) -> None:
         check_positive(depth=len(self.rows), width=self.width)
@@ -43,12 +47,15 @@ class SketchSpec:
         return len(self.rows)
 
     def to_json(self) -> str:
-        return json.dumps({"width": self.width, "rows": [r.to_dict() for r in self.rows]}, sort_keys=True)
+        spec = {"width": self.width, "rows": [r.to_dict() for r in self.rows]}
+        if self.family != AFFINE:
+            spec["family"] = [self.family.kind, self.family.prime]
+        return json.dumps(spec, sort_keys=True)
 
     def entries(self, item: Column) -> Column:
         """Array of ``(sketch_row, bucket, sign)`` for ``item``, one per sketch row."""
         return F.array(*[F.struct(F.lit(j).alias("sketch_row"),
-                                  affine_hash(item, r.a, r.b, self.width).alias("bucket"),
+                                  self.family.bucket(item, r, self.width).alias("bucket"),
                                   sign_hash(item, r).alias("sign"))
                          for j, r in enumerate(self.rows)])
 
@@ -80,6 +87,27 @@ def merge_sketches(sketches: DataFrame, by: Sequence[str] = ("stream",)) -> Data
             .agg(F.sum("counter").cast("bigint").alias("counter")))
 
 
+def subtract_sketches(after: DataFrame, before: DataFrame, by: Sequence[str] = ("stream",)) -> DataFrame:
+    """``after - before``, cell by cell: the sketch of the change in every item's frequency."""
+    negated = before.withColumn("counter", -F.col("counter"))
+    return merge_sketches(after.unionByName(negated), by)
+
+
+def join_size_estimates(full: DataFrame, spec: SketchSpec, by: str = "stream") -> DataFrame:
+    """For every pair of groups, the sketches' estimate of the size of their join on item.
+
+    That is the median over sketch rows of the inner product of the two rows' counters, summed in
+    decimals, which cannot overflow.  ``full`` lists every cell of every group (see ``full_sketch``), so
+    the join on cells also brings together groups without a common item.
+    """
+    a = full.select(F.col(by).alias(f"{by}_a"), "sketch_row", "bucket", F.col("counter").cast("decimal(19,0)").alias("ca"))
+    b = full.select(F.col(by).alias(f"{by}_b"), "sketch_row", "bucket", F.col("counter").cast("decimal(19,0)").alias("cb"))
+    per_row = (a.join(b, ["sketch_row", "bucket"]).where(F.col(f"{by}_a") < F.col(f"{by}_b"))
+               .groupBy(f"{by}_a", f"{by}_b", "sketch_row").agg(F.sum(F.col("ca") * F.col("cb")).alias("product")))
+    return (per_row.groupBy(f"{by}_a", f"{by}_b").agg(F.collect_list("product").alias("all"))
+            .select(f"{by}_a", f"{by}_b", median_of(F.col("all"), spec.depth).alias("est_join_size")))
+
+
 def full_sketch(cells: DataFrame, groups: DataFrame, spec: SketchSpec, by: Sequence[str] = ("stream",)) -> DataFrame:
     """Every cell of every group, untouched cells as 0.  The grid is generated per group row."""
     by = list(by)
@@ -131,7 +159,7 @@ def point_estimates(keys: DataFrame, cells: DataFrame, spec: SketchSpec, by: Seq
         sketches = dense_sketches(cells, cell_id, spec.depth * spec.width, by)
         joined = keys.join(F.broadcast(sketches), by, "left")
         item = F.col("item")
-        ests = F.array(*[sign_hash(item, r) * _lookup(F.lit(j * spec.width) + affine_hash(item, r.a, r.b, spec.width))
+        ests = F.array(*[sign_hash(item, r) * _lookup(F.lit(j * spec.width) + spec.family.bucket(item, r, spec.width))
                          for j, r in enumerate(spec.rows)])
         return joined.select(*keys.columns, median_of(ests, spec.depth).alias("est_freq"))
     expanded = keys.select(*by, "item").distinct().select(*by, "item", F.inline(spec.entries(F.col("item"))))

@@ -5,7 +5,7 @@ The exact count works on the simple graph of each group (columns ``by``):
 1. every vertex gets a rank ``(degree, id)`` and each edge points from its lower-ranked endpoint
    to the higher one; a vertex then has at most ``sqrt(2m)`` out-neighbours, even a hub, because
    each of them has a degree at least as large as its own;
-2. out-neighbours are collected per vertex, sorted by rank (one bounded list per vertex);
+2. out-neighbours are collected per vertex, sorted by rank (one bounded list per vertex), and stored;
 3. each oriented edge ``u -> v`` meets the lists of both endpoints, and ``N+(u) ∩ N+(v)`` are
    exactly the third corners ``w`` of the triangles whose two lowest-ranked vertices are ``u, v``,
    so each triangle is found once, at one edge.  Only the part of ``N+(u)`` ranked after ``v``
@@ -23,26 +23,35 @@ Both run the same exact counter on the sampled subgraphs, with the sample key ad
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashRow, affine_hash, edge_part, sorted_triplet
+from trisketch.functions.hashing import AFFINE, HashFamily, HashRow, edge_part, sorted_triplet
 from trisketch.operators.graph import simple_degrees
 from trisketch.operators.skew import DEFAULT_MAX_HOT, find_hot_keys, salted_join
 from trisketch.storage import materialize
 
 
+# Entries of one out-list that a single row expands into suffixes.
+CHUNK = 1024
+
+
 class TriangleJob:
     """The oriented-intersection plan over one simple edge table ``(*by, u, v)`` with ``u < v``.
 
     ``split_rows`` and ``max_hot`` tune the salting of hub vertices (rows of one vertex per task,
-    and the most vertices treated as hubs).
+    and the most vertices treated as hubs), ``chunk`` the expansion of long out-lists.  ``tag`` names a
+    column of the edges that goes with them to the triangles they close.
     """
 
-    def __init__(self, simple: DataFrame, by: Sequence[str] = ("graph",),
-                 split_rows: int | None = None, max_hot: int = DEFAULT_MAX_HOT):
+    def __init__(self, simple: DataFrame, by: Sequence[str] = ("graph",), split_rows: int | None = None,
+                 max_hot: int = DEFAULT_MAX_HOT, tag: str | None = None, chunk: int = CHUNK):
         self.by = list(by)
+        self.tags = [tag] if tag else []
+        self.chunk = chunk
         # The edge set is read by the degree count and by both orientation joins: compute it once.
         self.simple = materialize(simple)
         # Degrees feed the orientation and the hub test; they are computed once and checkpointed.
@@ -63,7 +72,28 @@ class TriangleJob:
         return with_both.select(*by,
                                 F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
                                 F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
-                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"))
+                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"), *self.tags)
+
+    @cached_property
+    def out_lists(self) -> DataFrame:
+        """Every vertex's out-neighbours by rising rank, as ``src`` and ``out``; computed once and stored."""
+        entry = F.struct("dst_degree", "dst", *self.tags)
+        return materialize(self.oriented().groupBy(*self.by, "src").agg(F.array_sort(F.collect_list(entry)).alias("out")))
+
+    def _lists_to_expand(self) -> DataFrame:
+        """The out-lists as ``u`` and ``out``; a list longer than ``chunk`` once from every ``chunk``-th entry on.
+
+        The suffixes of a list of ``d`` entries hold about ``d * d / 2`` values.  Cut and spread like
+        this, no task writes more than ``chunk`` suffixes of one list in a row.
+        """
+        lists = self.out_lists.select(*self.by, F.col("src").alias("u"), "out")
+        longest = lists.agg(F.max(F.size("out"))).first()[0] or 0
+        if longest <= self.chunk:
+            return lists
+        starts = F.sequence(F.lit(1), F.size("out"), F.lit(self.chunk))
+        return (lists.select(*self.by, "u", "out", F.explode(starts).alias("start"))
+                .select(*self.by, "u", "start", F.slice("out", F.col("start"), F.size("out")).alias("out"))
+                .repartition(*self.by, "u", "start").drop("start"))
 
     def closing(self) -> DataFrame:
         """One row per oriented edge ``u -> v`` that can close a triangle:
@@ -74,16 +104,25 @@ class TriangleJob:
         are dropped before the shuffle.  This halves the shuffled list volume.
         """
         by = self.by
-        out = (self.oriented().groupBy(*by, "src")
-               .agg(F.array_sort(F.collect_list(F.struct("dst_degree", "dst"))).alias("out")))
-        tails = (out.select(*by, F.col("src").alias("u"), "out", F.posexplode("out").alias("pos", "head"))
-                 .select(*by, "u", F.col("head.dst").alias("v"),
+        heads_of = F.posexplode(F.slice("out", 1, self.chunk))
+        tails = (self._lists_to_expand().select(*by, "u", "out", heads_of.alias("pos", "head"))
+                 .select(*by, "u", F.col("head.dst").alias("v"), *(F.col(f"head.{t}").alias(t) for t in self.tags),
                          F.transform(F.slice("out", F.col("pos") + 2, F.size("out") - F.col("pos") - 1),
                                      lambda x: x["dst"]).alias("nu"))
                  .where(F.size("nu") > 0))
-        heads = out.select(*by, F.col("src").alias("v"), F.transform("out", lambda x: x["dst"]).alias("nv"))
+        heads = self.out_lists.select(*by, F.col("src").alias("v"), F.transform("out", lambda x: x["dst"]).alias("nv"))
         joined = salted_join(tails, heads, [*by, "v"], self._hot_as("v"), ["u"])
-        return joined.select(*by, "u", "v", F.array_intersect("nu", "nv").alias("common"))
+        return joined.select(*by, "u", "v", *self.tags, F.array_intersect("nu", "nv").alias("common"))
+
+    def listed(self) -> DataFrame:
+        """One row per triangle ``u, v, w`` with the tags of its edges as ``uv``, ``uw`` and ``vw``."""
+        by, (tag,) = self.by, self.tags
+        found = self.closing().select(*by, "u", "v", F.col(tag).alias("uv"), F.explode("common").alias("w"))
+        for end in ("u", "v"):
+            edges = self.simple.select(*by, F.col("u").alias("lo"), F.col("v").alias("hi"), F.col(tag).alias(f"{end}w"))
+            found = (found.withColumns({"lo": F.least(end, "w"), "hi": F.greatest(end, "w")})
+                     .join(edges, [*by, "lo", "hi"]).drop("lo", "hi"))
+        return found
 
     def per_group(self) -> DataFrame:
         """Triangles per group present in the closing step (groups without triangles may be absent)."""
@@ -104,29 +143,20 @@ class TriangleJob:
         return (c.select(*by, F.inline(corners))
                 .groupBy(*by, "vertex").agg(F.sum("t").alias("triangles")))
 
-    def per_triplet(self, row: HashRow, colors: int) -> DataFrame:
+    def per_triplet(self, row: HashRow, colors: int, family: HashFamily = AFFINE) -> DataFrame:
         """Triangles per sorted colour triplet of their corners.
 
-        Per edge, the third corners are counted per colour (``colors`` values), so the rows
-        shuffled grow with edges times colours, not with triangles.
+        Each list of third corners is read once, and its colours are counted within the task, so what is
+        shuffled grows with the number of triplets, not with triangles.
         """
-        by = self.by
-        c = self.closing().where(F.size("common") > 0)
-
         def colour(x: Column) -> Column:
-            return affine_hash(x, row.a, row.b, colors)
-
-        per_colour = F.transform(
-            F.sequence(F.lit(0), F.lit(colors - 1)),
-            lambda k: F.struct(k.alias("cw"),
-                               F.size(F.filter("common", lambda w: colour(w) == k)).cast("bigint").alias("n")))
-        expanded = (c.select(*by, colour(F.col("u")).alias("cu"), colour(F.col("v")).alias("cv"),
-                             F.inline(per_colour))
-                    .where(F.col("n") > 0))
+            return family.bucket(x, row, colors)
+
+        corners = self.closing().select(*self.by, colour(F.col("u")).alias("cu"), colour(F.col("v")).alias("cv"),
+                                        F.explode(F.transform("common", colour)).alias("cw"))
         c1, c2, c3 = sorted_triplet(F.col("cu"), F.col("cv"), F.col("cw"))
-        return (expanded.groupBy(*by, c1.cast("int").alias("c1"), c2.cast("int").alias("c2"),
-                                 c3.cast("int").alias("c3"))
-                .agg(F.sum("n").alias("triangles")))
+        return (corners.groupBy(*self.by, c1.cast("int").alias("c1"), c2.cast("int").alias("c2"), c3.cast("int").alias("c3"))
+                .agg(F.count("*").alias("triangles")))
 
 
 def triangles_gained(old: DataFrame, new: DataFrame, by: Sequence[str] = ("graph",),
@@ -188,18 +218,25 @@ def count_triangles(simple: DataFrame, groups: DataFrame, by: Sequence[str] = ("
     return zero_fill(TriangleJob(simple, by, **tuning).per_group(), groups, by)
 
 
-def color_samples(simple: DataFrame, variants: Sequence[tuple[int, HashRow, int]],
-                  group: str = "graph", key: str = "run") -> DataFrame:
+class Coloring(NamedTuple):
+    """One colouring of the vertices: its key in the result, hash row, number of colours and kind of hash."""
+
+    key: int | str
+    row: HashRow
+    colors: int
+    family: HashFamily = AFFINE
+
+
+def color_samples(simple: DataFrame, variants: Sequence[tuple], group: str = "graph", key: str = "run") -> DataFrame:
     """Simple edges kept by each colouring: ``(group, key, colors, color, u, v)``.
 
-    ``variants`` lists ``(key value, hash row, number of colours)``.  An edge appears once for
+    ``variants`` lists ``Coloring`` values or plain tuples of the same fields.  An edge appears once for
     every variant in which its endpoints share a colour, so with ``C`` colours the sample holds
     about ``1/C`` of the edges per variant, never a full copy per variant.
     """
     kept = []
-    for value, r, colors in variants:
-        cu = affine_hash(F.col("u"), r.a, r.b, colors)
-        cv = affine_hash(F.col("v"), r.a, r.b, colors)
+    for value, row, colors, family in (Coloring(*v) for v in variants):
+        cu, cv = family.bucket("u", row, colors), family.bucket("v", row, colors)
         kept.append(F.when(cu == cv, F.struct(F.lit(value).alias("k"), F.lit(colors).alias("colors"),
                                                cu.alias("color"))))
     return (simple.select(group, "u", "v", F.explode(F.array(*kept)).alias("s"))
@@ -208,7 +245,7 @@ def color_samples(simple: DataFrame, variants: Sequence[tuple[int, HashRow, int]
                     F.col("s.color").alias("color"), "u", "v"))
 
 
-def color_estimates(simple: DataFrame, groups: DataFrame, variants: Sequence[tuple[int, HashRow, int]],
+def color_estimates(simple: DataFrame, groups: DataFrame, variants: Sequence[tuple],
                     group: str = "graph", key: str = "run", **tuning) -> DataFrame:
     """Per group and variant: ``estimate = C**2 * triangles whose corners share one colour``.
 
@@ -219,14 +256,14 @@ def color_estimates(simple: DataFrame, groups: DataFrame, variants: Sequence[tup
     per_variant = (per_class.groupBy(group, key, "colors")
                    .agg((F.sum("triangles") * F.col("colors") * F.col("colors")).cast("bigint").alias("estimate")))
     grid = groups.select(group, F.inline(F.array(*[F.struct(F.lit(v).alias(key), F.lit(c).alias("colors"))
-                                                    for v, _, c in variants])))
+                                                    for v, _, c, *_ in variants])))
     return zero_fill(per_variant, grid, [group, key, "colors"], "estimate")
 
 
 def triangles_per_color(simple: DataFrame, groups: DataFrame, row: HashRow, colors: int,
-                        group: str = "graph", **tuning) -> DataFrame:
+                        group: str = "graph", family: HashFamily = AFFINE, **tuning) -> DataFrame:
     """Triangles whose three corners all have colour ``c``, for every group and ``c < colors``."""
-    samples = color_samples(simple, [(0, row, colors)], group, "run")
+    samples = color_samples(simple, [(0, row, colors, family)], group, "run")
     per_class = TriangleJob(samples, [group, "run", "colors", "color"], **tuning).per_group()
     grid = groups.select(group, F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("color"))
     return zero_fill(per_class.select(group, "color", "triangles"), grid, [group, "color"])

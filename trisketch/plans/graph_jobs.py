@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import HashRow, check_positive, load_hash_rows
+from trisketch.functions.hashing import AFFINE, CUBIC_PRIME, HashFamily, HashRow, check_positive, load_hash_rows
 from trisketch.operators import graph as G
 from trisketch.operators import triangles as T
-from trisketch.plans.sql_text import DEGREES_CTE, SIMPLE_EDGES_CTE, affine, part
+from trisketch.operators import truss
+from trisketch.plans.sql_text import DEGREES_CTE, SIMPLE_EDGES_CTE, affine, cubic, part, pmod
 from trisketch.sources.tables import read_table
 from trisketch.storage import fresh_folder, materialize, write_table
 
@@ -361,7 +362,8 @@ SELECT DISTINCT graph, x AS vertex, CAST({affine('x', 'h', '4')} AS INTEGER) AS
   UNION ALL SELECT graph, v FROM graph_edges WHERE u IS NOT NULL AND v IS NOT NULL), {_H0} h"""
 
 
-def color_vertices(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0) -> DataFrame:
+def color_vertices(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0,
+                   family: HashFamily = AFFINE) -> DataFrame:
     """Per graph, every loaded vertex with its affine-hash colour."""
     check_positive(colors=colors)
     row = _rows(spark, tables_dir, hash_row + 1)[hash_row]
@@ -374,7 +376,8 @@ FROM graph_edges, {_H0} h
 WHERE u IS NOT NULL AND v IS NOT NULL AND {affine('u', 'h', '4')} = {affine('v', 'h', '4')}"""
 
 
-def monochromatic_edges(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0) -> DataFrame:
+def monochromatic_edges(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0,
+                        family: HashFamily = AFFINE) -> DataFrame:
     """Loaded rows whose endpoints share a colour, with that colour; nothing deduplicated."""
     check_positive(colors=colors)
     row = _rows(spark, tables_dir, hash_row + 1)[hash_row]
@@ -393,12 +396,13 @@ SELECT graphs.graph, CAST(k.color AS INTEGER) AS color, CAST(coalesce(s.n, 0) AS
 FROM graphs CROSS JOIN range(4) k(color) LEFT JOIN s ON s.graph = graphs.graph AND s.color = k.color"""
 
 
-def triangles_per_color(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0) -> DataFrame:
+def triangles_per_color(spark: SparkSession, tables_dir: str, colors: int = COLORS, hash_row: int = 0,
+                        family: HashFamily = AFFINE) -> DataFrame:
     """Per graph and colour, the triangles whose three corners all have that colour."""
     check_positive(colors=colors)
     row = _rows(spark, tables_dir, hash_row + 1)[hash_row]
     e = _edges(spark, tables_dir)
-    return T.triangles_per_color(G.simple_edges(e), _graphs(e), row, colors)
+    return T.triangles_per_color(G.simple_edges(e), _graphs(e), row, colors, family=family)
 
 
 APPROX_TRIANGLES_BY_COLOR_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
@@ -407,12 +411,12 @@ SELECT graphs.graph, CAST(16 * coalesce(s.n, 0) AS BIGINT) AS estimate FROM grap
 
 
 def approx_triangles_by_color(spark: SparkSession, tables_dir: str, colors: int = COLORS,
-                              hash_row: int = 0) -> DataFrame:
+                              hash_row: int = 0, family: HashFamily = AFFINE) -> DataFrame:
     """Per graph, ``C**2`` times the monochromatic triangles under one colouring."""
     check_positive(colors=colors)
     row = _rows(spark, tables_dir, hash_row + 1)[hash_row]
     e = _edges(spark, tables_dir)
-    est = T.color_estimates(G.simple_edges(e), _graphs(e), [(0, row, colors)])
+    est = T.color_estimates(G.simple_edges(e), _graphs(e), [(0, row, colors, family)])
     return est.select("graph", "estimate")
 
 
@@ -423,17 +427,19 @@ SELECT graphs.graph, CAST(r.run AS INTEGER) AS run, CAST(16 * coalesce(s.n, 0) A
 FROM graphs CROSS JOIN range(5) r(run) LEFT JOIN s ON s.graph = graphs.graph AND s.run = r.run"""
 
 
-def _per_run(e: DataFrame, simple: DataFrame, rows: list[HashRow], colors: int) -> DataFrame:
-    est = T.color_estimates(simple, _graphs(e), [(r.row_no, r, colors) for r in rows])
+def _per_run(e: DataFrame, simple: DataFrame, rows: list[HashRow], colors: int,
+             family: HashFamily = AFFINE) -> DataFrame:
+    est = T.color_estimates(simple, _graphs(e), [(r.row_no, r, colors, family) for r in rows])
     return est.select("graph", F.col("run").cast("int").alias("run"), "estimate")
 
 
-def color_estimates_per_run(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS) -> DataFrame:
+def color_estimates_per_run(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS,
+                            family: HashFamily = AFFINE) -> DataFrame:
     """Per graph and run ``j``, the colour estimate under hash row ``j`` (0 when it finds none)."""
     check_positive(colors=colors, runs=runs)
     rows = _rows(spark, tables_dir, runs)
     e = _edges(spark, tables_dir)
-    return _per_run(e, G.simple_edges(e), rows, colors)
+    return _per_run(e, G.simple_edges(e), rows, colors, family)
 
 
 MEDIAN_TRIANGLE_ESTIMATE_SQL = COLOR_ESTIMATES_PER_RUN_SQL.replace(
@@ -442,12 +448,13 @@ SELECT graph, CAST(count(*) AS INTEGER) AS runs, CAST(trunc(median(estimate)) AS
 FROM runs GROUP BY graph"""
 
 
-def median_triangle_estimate(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS) -> DataFrame:
+def median_triangle_estimate(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS,
+                             family: HashFamily = AFFINE) -> DataFrame:
     """Per graph, the truncated median of the ``R`` colour estimates."""
     check_positive(colors=colors, runs=runs)
     rows = _rows(spark, tables_dir, runs)
     e = _edges(spark, tables_dir)
-    return T.median_estimate(_per_run(e, G.simple_edges(e), rows, colors))
+    return T.median_estimate(_per_run(e, G.simple_edges(e), rows, colors, family))
 
 
 COLOR_RUN_SPREAD_SQL = COLOR_ESTIMATES_PER_RUN_SQL.replace(
@@ -470,6 +477,58 @@ def color_run_spread(spark: SparkSession, tables_dir: str, colors: int = COLORS,
         T.truncate(F.median("estimate")).alias("estimate"))
 
 
+# The vertex hashes that ``color_hash_comparison`` holds against each other.
+HASH_FAMILIES = {"affine": AFFINE, "affine_large": HashFamily("affine_large", CUBIC_PRIME),
+                 "cubic": HashFamily("cubic", CUBIC_PRIME)}
+
+
+def _color_sql(x: str) -> str:
+    """The colour of ``x`` among 4 by the hash that ``k.hash`` names, with coefficients from ``h``."""
+    large = f"((h.k1 * {pmod(x, '2147483647')} + h.k0) % 2147483647)"
+    return (f"(CASE k.hash WHEN 'affine' THEN {affine(x, 'h', '4')} WHEN 'affine_large' THEN {large} % 4 "
+            f"ELSE {cubic(x, 'h')} % 4 END)")
+
+
+COLOR_HASH_COMPARISON_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
+k AS (SELECT unnest(['affine', 'affine_large', 'cubic']) AS hash),
+s AS (SELECT graph, k.hash, h.row_no AS run, count(*) AS n FROM tri, k, hash_rows h
+      WHERE h.row_no < 5 AND {_color_sql('x')} = {_color_sql('y')} AND {_color_sql('y')} = {_color_sql('z')} GROUP BY ALL),
+r AS (SELECT graphs.graph, k.hash, CAST(trunc(median(16 * coalesce(s.n, 0))) AS BIGINT) AS estimate
+      FROM graphs CROSS JOIN k CROSS JOIN range(5) j(run)
+      LEFT JOIN s ON s.graph = graphs.graph AND s.hash = k.hash AND s.run = j.run GROUP BY ALL),
+x AS (SELECT graphs.graph, CAST(count(tri.x) AS BIGINT) AS exact FROM graphs LEFT JOIN tri USING (graph) GROUP BY ALL)
+SELECT r.graph, r.hash, r.estimate, x.exact,
+  CASE WHEN x.exact > 0 THEN abs(r.estimate - x.exact) / CAST(x.exact AS DOUBLE) END AS rel_error
+FROM r JOIN x USING (graph)"""
+
+
+def color_hash_comparison(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS,
+                          families: dict[str, HashFamily] | None = None) -> DataFrame:
+    """Per graph and vertex hash, the median colour estimate beside the exact count, to choose a hash.
+
+    ``families`` names the hashes to compare.  All of them sample the graph in one plan.
+    """
+    check_positive(colors=colors, runs=runs)
+    families = families or HASH_FAMILIES
+    e, rows = _edges(spark, tables_dir), _rows(spark, tables_dir, runs)
+    simple = materialize(G.simple_edges(e))
+    graphs = materialize(_graphs(e))
+    per_run = T.color_estimates(simple, graphs, [(f"{name}/{r.row_no}", r, colors, family)
+                                                 for name, family in families.items() for r in rows])
+    medians = (per_run.groupBy("graph", F.substring_index("run", "/", 1).alias("hash"))
+               .agg(T.truncate(F.median("estimate")).alias("estimate")))
+    exact = T.count_triangles(simple, graphs).withColumnRenamed("triangles", "exact")
+    return medians.join(exact, "graph").select(
+        "graph", "hash", "estimate", "exact",
+        F.when(F.col("exact") > 0, F.abs(F.col("estimate") - F.col("exact")) / F.col("exact")).alias("rel_error"))
+
+
+def truss_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per graph and edge, the largest ``k`` such that the edge is part of a group of edges that each
+    close ``k - 2`` triangles within the group."""
+    return truss.truss_numbers(G.simple_edges(_edges(spark, tables_dir)))
+
+
 COLOR_COUNT_SWEEP_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
 cs AS (SELECT * FROM (VALUES (1), (2), (4), (8)) v(c)),
 mono AS (SELECT graph, cs.c, count(*) AS n FROM tri, {_H0} h, cs

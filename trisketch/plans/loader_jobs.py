@@ -7,12 +7,14 @@ folder.  A strict run checks for invalid lines first and fails before writing an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import check_positive, load_hash_rows
 from trisketch.operators.graph import simple_edges
-from trisketch.operators.triangles import color_estimates
+from trisketch.operators.prefix import exclusive_prefix
+from trisketch.operators.skew import find_hot_keys, salted_join
+from trisketch.operators.triangles import TriangleJob, color_estimates
 from trisketch.plans.graph_jobs import COLORS, ESTIMATOR_COMPARISON_REPORT_SQL, RUNS, triangle_report
 from trisketch.sources import lines as L
 from trisketch.sources.tables import read_table
@@ -135,6 +137,69 @@ def edge_file_color_runs(spark: SparkSession, tables_dir: str, colors: int = COL
     return found.select("file_path", F.col("run").cast("int").alias("run"), "estimate")
 
 
+EDGE_FILE_TRIANGLE_GAIN_SQL = f"""WITH {_PARSED_EDGE_LINES_CTE},
+landed AS (SELECT file_path, min(landed_at) AS first_at FROM edge_lines GROUP BY ALL),
+files AS (SELECT file_path, row_number() OVER (ORDER BY first_at, file_path) AS file_no FROM landed),
+e AS (SELECT least(u, v) AS lo, greatest(u, v) AS hi, min(file_no) AS file_no
+      FROM q JOIN files USING (file_path) WHERE ok AND u <> v GROUP BY ALL),
+tri AS (SELECT greatest(a.file_no, b.file_no, c.file_no) AS file_no
+        FROM e a JOIN e b ON a.hi = b.lo JOIN e c ON c.lo = a.lo AND c.hi = b.hi),
+n AS (SELECT files.file_path, files.file_no, count(CASE WHEN q.ok THEN 1 END) AS n_edges
+      FROM files JOIN q USING (file_path) GROUP BY ALL),
+ne AS (SELECT file_no, count(*) AS n FROM e GROUP BY ALL),
+nt AS (SELECT file_no, count(*) AS n FROM tri GROUP BY ALL)
+SELECT file_path, file_no, n_edges, coalesce(ne.n, 0) AS new_edges, coalesce(nt.n, 0) AS new_triangles,
+  CAST(sum(coalesce(nt.n, 0)) OVER (ORDER BY file_no) AS BIGINT) AS total_triangles
+FROM n LEFT JOIN ne USING (file_no) LEFT JOIN nt USING (file_no)"""
+
+# Landing times that are ranked together in one task.
+_HOUR = 3_600_000_000
+
+
+def landing_order(lines: DataFrame) -> DataFrame:
+    """Every file with ``file_no``, its place by first landing time and then by name, from 1."""
+    files = lines.groupBy("file_path").agg(F.unix_micros(F.min("landed_at")).alias("at"))
+    per_time = exclusive_prefix(files.groupBy("at").agg(F.count("*").alias("n")), [], "at", "n", "before", block=_HOUR)
+    place = F.row_number().over(Window.partitionBy("at").orderBy("file_path"))
+    return (files.withColumn("place", place).join(per_time, "at")
+            .select("file_path", (F.col("before") + F.col("place")).cast("bigint").alias("file_no")))
+
+
+def triangle_gain(edges: DataFrame, files: DataFrame) -> DataFrame:
+    """``files`` (file_path, file_no) with what each adds to the graph of all files before it.
+
+    An edge belongs to the first file that holds it and a triangle to the last of its edges' files. One
+    enumeration of the whole graph's triangles therefore serves all files: edges take their file's
+    number along.
+    """
+    files = materialize(files)
+    counts = materialize(edges.groupBy("file_path").agg(F.count("*").alias("n_edges")))
+    # One file may hold a large share of all lines.
+    hot = find_hot_keys(counts, ["file_path"], "n_edges")
+    numbered = salted_join(edges, files, ["file_path"], hot, ["line_id"])
+    simple = materialize(numbered.where("u <> v").groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                         .agg(F.min("file_no").alias("file_no")))
+    last = F.greatest("uv", "uw", "vw").alias("file_no")
+    new_triangles = TriangleJob(simple, (), tag="file_no").listed().groupBy(last).agg(F.count("*").alias("new_triangles"))
+    new_edges = simple.groupBy("file_no").agg(F.count("*").alias("new_edges"))
+    found = materialize(files.join(counts, "file_path", "left").join(new_edges, "file_no", "left")
+                        .join(new_triangles, "file_no", "left").na.fill(0, ["n_edges", "new_edges", "new_triangles"]))
+    return exclusive_prefix(found, [], "file_no", "new_triangles", "before").select(
+        "file_path", "file_no", "n_edges", "new_edges", "new_triangles",
+        (F.col("before") + F.col("new_triangles")).cast("bigint").alias("total_triangles"))
+
+
+def edge_file_triangle_gain(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Per landed edge file, in order of landing, the new edges and triangles it brings to one growing graph.
+
+    Lines are loaded as in ``load_edge_list``: invalid ones are set aside with their line and file. A file
+    without a valid line adds nothing.
+    """
+    lines = read_table(spark, tables_dir, "edge_lines")
+    edges, _ = load_edges(lines, fresh_folder(spark, "edge_file_triangle_gain"), strict)
+    return triangle_gain(edges, landing_order(lines))
+
+
 EDGE_FILE_QUALITY_SUMMARY_SQL = f"""WITH {_PARSED_EDGE_LINES_CTE},
 k AS (SELECT file_path, CASE WHEN ok THEN least(u, v) END AS lo, CASE WHEN ok THEN greatest(u, v) END AS hi,
         CASE WHEN NOT coalesce(ok, false) THEN 'rejected' WHEN u = v THEN 'loop' ELSE 'pair' END AS kind FROM q),

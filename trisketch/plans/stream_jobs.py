@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import check_positive, load_hash_rows
+from trisketch.functions.hashing import AFFINE, CUBIC_PRIME, HashFamily, check_positive, load_hash_rows
 from trisketch.operators import items as I
 from trisketch.operators import sketch as S
-from trisketch.plans.sql_text import affine, sign
+from trisketch.plans.sql_text import affine, pmod, sign
 from trisketch.sources.tables import read_table
 from trisketch.storage import fresh_folder, materialize, write_table
 
@@ -36,10 +36,11 @@ def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_items")
 
 
-def load_spec(spark: SparkSession, tables_dir: str, depth: int = DEPTH, width: int = WIDTH) -> S.SketchSpec:
+def load_spec(spark: SparkSession, tables_dir: str, depth: int = DEPTH, width: int = WIDTH,
+              family: HashFamily = AFFINE) -> S.SketchSpec:
     """Sketch parameters from the coefficient table: rows ``0 .. depth-1``."""
     check_positive(depth=depth, width=width)
-    return S.SketchSpec(tuple(load_hash_rows(read_table(spark, tables_dir, "hash_rows"), depth)), width)
+    return S.SketchSpec(tuple(load_hash_rows(read_table(spark, tables_dir, "hash_rows"), depth)), width, family)
 
 
 # ---------------------------------------------------------------- report building blocks
@@ -222,7 +223,7 @@ FILTER_INTERVAL_SQL = _with(_ITEMS) + "SELECT event_id, stream, batch_id, item F
 
 def filter_interval(spark: SparkSession, tables_dir: str, left: int = I.LEFT, right: int = I.RIGHT) -> DataFrame:
     """Items inside the watched interval, one row per event."""
-    return I.in_interval(_items(spark, tables_dir), left, right).select("event_id", "stream", "batch_id", "item")
+    return I.in_interval(_items(spark, tables_dir).select("event_id", "stream", "batch_id", "item"), left, right)
 
 
 ITEM_FREQUENCIES_SQL = _with(_ITEMS, _FREQ) + "SELECT stream, item, CAST(freq AS BIGINT) AS freq FROM freq"
@@ -563,5 +564,78 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str, depths: tuple[in
                     I.normalized("f2_est", "n_in_interval").alias("f2_est_norm")))
 
 
+DAY_BATCHES = 86_400
+WIDE = HashFamily("affine_large", CUBIC_PRIME)
+_WIDE_BUCKET = f"(((h.k1 * {pmod('x.item', '2147483647')} + h.k0) % 2147483647) % 16384)"
+
+ITEM_CHANGE_REPORT_SQL = _with(_ITEMS) + f""",
+x AS (SELECT stream, item, count(CASE WHEN batch_id < 86400 THEN 1 END) AS freq_before,
+        count(CASE WHEN batch_id >= 86400 THEN 1 END) AS freq_after FROM items GROUP BY ALL),
+d AS (SELECT stream, h.row_no AS j, {_WIDE_BUCKET} AS bucket, sum({sign('x.item', 'h')} * (freq_after - freq_before)) AS counter
+      FROM x, hash_rows h WHERE h.row_no < 5 GROUP BY ALL),
+top AS (SELECT * FROM (SELECT x.*, row_number() OVER (PARTITION BY stream
+        ORDER BY abs(freq_after - freq_before) DESC, item) AS rank FROM x) WHERE rank <= 10)
+SELECT x.stream, CAST(x.rank AS INTEGER) AS rank, x.item, x.freq_before, x.freq_after, x.freq_after - x.freq_before AS change,
+  CAST(median({sign('x.item', 'h')} * d.counter) AS DOUBLE) AS est_change
+FROM top x JOIN hash_rows h ON h.row_no < 5 JOIN d ON d.stream = x.stream AND d.j = h.row_no AND d.bucket = {_WIDE_BUCKET}
+GROUP BY ALL"""
+
+
+def item_change_report(spark: SparkSession, tables_dir: str, split_batch: int = DAY_BATCHES, k: int = TOP_K,
+                       depth: int = DEPTH, width: int = 16_384) -> DataFrame:
+    """Per stream, the ``k`` items whose frequency changed most from the batches before ``split_batch`` to the rest.
+
+    ``est_change`` is read off the difference of the two periods' sketches, which is how one would
+    find out without exact counts.  The sketches hold items of any value, so they are wide and their
+    buckets come from a large prime.
+    """
+    _check_report_params(depth, width, k)
+    spec = load_spec(spark, tables_dir, depth, width, WIDE)
+    items = I.present(_items(spark, tables_dir).select("event_id", "stream", "batch_id", "item"))
+    later = F.col("batch_id") >= split_batch
+    counts = materialize(items.groupBy("stream", "item").agg(F.count_if(~later).alias("freq_before"),
+                                                             F.count_if(later).alias("freq_after"))
+                         .withColumn("change", F.col("freq_after") - F.col("freq_before")))
+    change = S.subtract_sketches(S.sketch_cells(counts, spec, weight="freq_after"),
+                                 S.sketch_cells(counts, spec, weight="freq_before"))
+    top = I.ranked(counts, ["stream"], [F.desc(F.abs("change")), F.asc("item")], k)
+    return (S.point_estimates(top, change, spec)
+            .select("stream", "rank", "item", "freq_before", "freq_after", "change", F.col("est_freq").alias("est_change")))
+
+
+STREAM_SIMILARITY_SQL = _with(_ITEMS, _FREQ, _CELLS, _FULL) + """,
+p AS (SELECT a.stream AS stream_a, b.stream AS stream_b FROM streams a JOIN streams b ON a.stream < b.stream),
+x AS (SELECT a.stream AS stream_a, b.stream AS stream_b, count(*) AS n, sum(CAST(a.freq AS DOUBLE) * b.freq) AS size
+      FROM freq a JOIN freq b ON a.item = b.item AND a.stream < b.stream GROUP BY ALL),
+r AS (SELECT a.stream AS stream_a, b.stream AS stream_b, a.sketch_row, sum(a.counter * b.counter) AS product
+      FROM fullc a JOIN fullc b ON a.sketch_row = b.sketch_row AND a.bucket = b.bucket AND a.stream < b.stream GROUP BY ALL),
+m AS (SELECT stream_a, stream_b, CAST(median(product) AS DOUBLE) AS est FROM r GROUP BY ALL),
+f AS (SELECT stream, sum(CAST(freq AS DOUBLE) * freq) AS f2 FROM freq GROUP BY ALL)
+SELECT p.stream_a, p.stream_b, coalesce(x.n, 0) AS n_common, coalesce(x.size, 0) AS join_size, m.est AS est_join_size,
+  coalesce(x.size, 0) / (sqrt(fa.f2) * sqrt(fb.f2)) AS cosine
+FROM p JOIN m USING (stream_a, stream_b) LEFT JOIN x USING (stream_a, stream_b)
+LEFT JOIN f fa ON fa.stream = p.stream_a LEFT JOIN f fb ON fb.stream = p.stream_b"""
+
+
+def stream_similarity(spark: SparkSession, tables_dir: str, depth: int = DEPTH, width: int = WIDTH,
+                      left: int = I.LEFT, right: int = I.RIGHT) -> DataFrame:
+    """Per pair of streams, the exact size of their join on item, its sketched estimate and the cosine of their frequencies."""
+    spec = load_spec(spark, tables_dir, depth, width)
+    items, freqs = _interval_freqs(spark, tables_dir, left, right)
+    groups = materialize(I.streams(items))
+    estimates = S.join_size_estimates(materialize(S.full_sketch(S.sketch_cells(freqs, spec), groups, spec)), spec)
+    wide = lambda s: freqs.select(F.col("stream").alias(f"stream_{s}"), "item", F.col("freq").cast("decimal(19,0)").alias(s))
+    exact = (wide("a").join(wide("b"), "item").where("stream_a < stream_b").groupBy("stream_a", "stream_b")
+             .agg(F.count("*").alias("n_common"), F.sum(F.col("a") * F.col("b")).cast("double").alias("join_size")))
+    norms = I.exact_f2(freqs, groups).where("f2 > 0").select("stream", F.sqrt("f2").alias("norm"))
+    norm = lambda s: norms.select(F.col("stream").alias(f"stream_{s}"), F.col("norm").alias(f"norm_{s}"))
+    size = F.coalesce("join_size", F.lit(0.0))
+    cosine = F.least(F.lit(1.0), size / (F.col("norm_a") * F.col("norm_b")))
+    return (estimates.join(exact, ["stream_a", "stream_b"], "left").join(norm("a"), "stream_a", "left")
+            .join(norm("b"), "stream_b", "left")
+            .select("stream_a", "stream_b", F.coalesce("n_common", F.lit(0)).alias("n_common"), size.alias("join_size"),
+                    "est_join_size", F.when(F.col("norm_a").isNotNull() & F.col("norm_b").isNotNull(), cosine).alias("cosine")))
+
+
 RUNNING_COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS) + """SELECT stream, CAST(sketch_row AS INTEGER) AS sketch_row,
   CAST(bucket AS INTEGER) AS bucket, CAST(counter AS BIGINT) AS counter FROM cells"""

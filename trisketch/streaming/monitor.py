@@ -212,36 +212,42 @@ class Monitor:
         return write_table(report, f"{folder}/report"), write_table(top, f"{folder}/top_k")
 
 
-def _monitor(spark: SparkSession, tables_dir: str, name: str) -> Monitor:
-    spec = SJ.load_spec(spark, tables_dir)
-    return Monitor(spark, fresh_folder(spark, name), spec)
+def _monitor(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None = None, *, depth: int = SJ.DEPTH,
+             width: int = SJ.WIDTH, left: int = I.LEFT, right: int = I.RIGHT, k: int = SJ.TOP_K,
+             threshold: int = I.THRESHOLD) -> Monitor:
+    """A monitor over ``state_dir``, which a later call can go on from, or over a new folder."""
+    spec = SJ.load_spec(spark, tables_dir, depth, width)
+    return Monitor(spark, state_dir or fresh_folder(spark, name), spec, left, right, k, threshold)
 
 
-def stream_frequency_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitor ``stream_items`` as a stream and return the report row per stream."""
-    monitor = _monitor(spark, tables_dir, "stream_frequency_monitor")
+def stream_frequency_monitor(spark: SparkSession, tables_dir: str, state_dir: str | None = None, **settings) -> DataFrame:
+    """Monitor ``stream_items`` as a stream and return the report row per stream.
+
+    ``settings`` are ``depth``, ``width``, ``left``, ``right``, ``k`` and ``threshold``; this holds for all monitor jobs.
+    """
+    monitor = _monitor(spark, tables_dir, "stream_frequency_monitor", state_dir, **settings)
     monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
     return monitor.publish()[0]
 
 
-def stream_monitor_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monitor_top_k(spark: SparkSession, tables_dir: str, state_dir: str | None = None, **settings) -> DataFrame:
     """Monitor ``stream_items`` as a stream and return its top-K table."""
-    monitor = _monitor(spark, tables_dir, "stream_monitor_top_k")
+    monitor = _monitor(spark, tables_dir, "stream_monitor_top_k", state_dir, **settings)
     monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
     return monitor.publish()[1]
 
 
-def stream_monitor_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monitor_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None, **settings) -> DataFrame:
     """Monitor ``stream_items`` as a stream and return the batch ledger it committed: per stream
     and batch, its size, the items before it and whether the threshold admitted it."""
-    monitor = _monitor(spark, tables_dir, "stream_monitor_ledger")
+    monitor = _monitor(spark, tables_dir, "stream_monitor_ledger", state_dir, **settings)
     monitor.run(read_stream_table(spark, tables_dir, "stream_items").select("event_id", "stream", "batch_id", "item"))
     return write_table(monitor.batch_ledger(), f"{monitor.state_dir}/published/{uuid.uuid4().hex}/ledger")
 
 
-def line_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_stream_monitor(spark: SparkSession, tables_dir: str, state_dir: str | None = None, **settings) -> DataFrame:
     """Monitor raw item lines as a text stream (invalid lines quarantined) and report per stream."""
-    monitor = _monitor(spark, tables_dir, "line_stream_monitor")
+    monitor = _monitor(spark, tables_dir, "line_stream_monitor", state_dir, **settings)
     monitor.run(read_stream_table(spark, tables_dir, "item_lines"), parse_lines=True)
     return monitor.publish()[0]
 

@@ -68,7 +68,9 @@ def keep_triangle_count(edges: DataFrame, state_dir: str) -> DataFrame:
     return latest(spark, state_dir, "counts", COUNTS_SCHEMA, ["graph"])
 
 
-def running_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per graph, the exact triangle count kept current while ``graph_edges`` streams in."""
+def running_triangle_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per graph, the exact triangle count kept current while ``graph_edges`` streams in.
+
+    A later call with the same ``state_dir`` goes on from there."""
     edges = read_stream_table(spark, tables_dir, "graph_edges")
-    return keep_triangle_count(edges, fresh_folder(spark, "running_triangle_count"))
+    return keep_triangle_count(edges, state_dir or fresh_folder(spark, "running_triangle_count"))
