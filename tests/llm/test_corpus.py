@@ -187,6 +187,13 @@ def test_similar_lines_stay_once(spark):
     assert found == {1: (rows[0][1], 0), 2: (made_up_text(7, 30), 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_other_columns_may_have_any_name(spark):
+    rows = [(1, "a line that repeats", "x", "y", "z"), (2, "a line that repeats", "x", "y", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _removed string, id string")
+    found = sorted(lines.remove_repeated_lines(docs).collect())
+    assert [tuple(r) for r in found] == [(1, *rows[0][1:], 0), (2, "", "x", "y", "z", 1)]
+
+
 def test_short_lines_go_only_where_they_are_equal(spark):
     rows = [(1, "Les.\n\nshort one\n \nles. "), (2, "Les.\n\nshort ones\n")]
     found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -1,14 +1,19 @@
 """Remove lines that repeat across a corpus, also when they differ a little. DataFrame functions only.
 
-Equal lines are counted first. Each distinct line then gets a MinHash signature, the smallest hashes
-of its character shingles: of those that begin words, and in lines of few words of all. Every pair of signature values is a band: two lines with
-four fifths of their shingles in common share a band in 99 of 100 cases. All lines of a band are
-compared by the exact similarity of their shingles at every character, except pairs that other links
-have already brought together, and connected components of the similar ones keep one line each.
+Each line gets a MinHash signature, the smallest hashes of its character shingles: of the runs from a word's
+start to the end of the second word after it, and in lines of few words of those at every character. Equal lines are
+then counted as one. Every pair of signature values is a band: two lines with four fifths of their shingles
+in common share a band in 99 of 100 cases. Lines that share a band are compared by the exact similarity of
+all their shingles of the same kind, in which every character counts, except pairs that other links have already
+brought together, and connected components of the similar ones keep one line each.
+
+Only signatures, keys and the text of lines that share a band are ever shuffled. A band of two lines, as most
+are, comes out of the aggregation that finds it; only longer ones are joined back to their lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,23 +23,48 @@ from trisketch.llm.components import connected_components
 from trisketch.llm.tables import small_side, stored
 
 LEAST_CHARS = 20
-SIGNATURE = 5
-# Shingles of up to 9 characters: those that begin a word, and those at every character.
-WORD_SHINGLES = r"(?<!\S)(?=(\S.{0,8}))"
-ALL_SHINGLES = r"(?=(\S.{0,8}))"
+SIGNATURE = 6
+SHINGLE = 9
 # Lines with fewer words than this, or with hardly any blanks, are sought by all their shingles too.
 FEW_WORDS = 10
 BLANK_EVERY = 24
 # Lines of a band that are held against each other in one row.
 BLOCK_LINES = 128
+# Every character as four bytes, so that a shingle is cut out without reading the line from its start.
+_WIDE, _BLANK = 4, bytearray(" ", "utf-32-be")
 
 
-def shingles(line: Column, pattern: str = ALL_SHINGLES) -> Column:
-    """Hashes of the distinct character shingles of a line."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _pairs(signature: Column) -> Column:
+def _neighbours(values: Column) -> Column:
+    """A hash for every two neighbouring values."""
+    return _once(values, lambda v: F.zip_with(v, F.slice(v, F.lit(2), F.size(v)), lambda x, y: F.hash(x, y)))
+
+
+def shingles(line: Column) -> Column:
+    """Hashes of the distinct shingles of ``SHINGLE`` characters, one from each character that is not a blank."""
+    def cut(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(wide), F.lit(_WIDE))
+        filled = F.filter(starts, lambda at: F.substring(wide, at, F.lit(_WIDE)) != F.lit(_BLANK))
+        return F.transform(filled, lambda at: F.hash(F.substring(wide, at, F.lit(_WIDE * SHINGLE))))
+    return F.array_distinct(_once(F.encode(line, "UTF-32"), cut))
+
+
+def word_runs(line: Column) -> Column:
+    """Hashes of the distinct runs of characters that reach from each word's start to the end of the next word."""
+    return F.array_distinct(_neighbours(F.split(line, " ")))
+
+
+def _few_words(line: Column) -> Column:
+    """Whether a line has so few words, or blanks, that its runs say little about it."""
+    words = F.size(F.split(line, " "))
+    return (words < FEW_WORDS) | (words * BLANK_EVERY < F.length(line))
+
+
+def _bands(signature: Column) -> Column:
     """A hash for every pair of a signature's values; a single value stands for itself."""
     at = lambda i: F.get(signature, F.lit(i))
     pairs = [F.when(F.size(signature) > j, F.xxhash64(at(i), at(j))) for i, j in combinations(range(SIGNATURE), 2)]
@@ -42,86 +72,111 @@ def _pairs(signature: Column) -> Column:
 
 
 def _signed(lines: DataFrame, least_chars: int) -> DataFrame:
-    """Lines with ``signature``, the smallest hashes of the shingles that begin words, and ``dense``, those of all.
+    """Lines with ``signature``, the smallest hashes of their runs, and ``dense``, those of all shingles.
 
-    A line of many words needs no ``dense``. One with too few words for a whole signature has only
-    that, and one in between has both, so that it meets similar lines of either kind.
+    Runs of three words go into the signature: those of two are too common to tell lines apart. A line of
+    many words needs no ``dense``. One with too few words for a whole signature has only that, and one in
+    between has both, so that it meets similar lines of either kind.
     """
-    line = F.col("line")
-    smallest = lambda pattern, n: F.slice(F.sort_array(shingles(line, pattern)), 1, n)
-    sparse = (F.size("words") < FEW_WORDS) | (F.size(F.split(line, " ")) * BLANK_EVERY < F.length(line))
-    return (lines.withColumn("words", F.when(F.length(line) >= least_chars, smallest(WORD_SHINGLES, FEW_WORDS)))
-            .select("id", "no", "key", F.when(F.size("words") >= SIGNATURE, F.slice("words", 1, SIGNATURE)).alias("signature"),
-                    F.when(F.col("words").isNotNull() & sparse, smallest(ALL_SHINGLES, SIGNATURE)).alias("dense")))
+    smallest = lambda values: F.slice(F.sort_array(F.array_distinct(values)), 1, SIGNATURE)
+    long, runs = F.length("line") >= least_chars, F.size("runs")
+    sparse = (runs < 1.3 * FEW_WORDS) | (runs * BLANK_EVERY < F.length("line"))
+    return (lines.withColumn("runs", F.when(long, _neighbours(_neighbours(F.split("line", " ")))))
+            .select("id", "no", "key", F.when(runs >= SIGNATURE + 2, smallest("runs")).alias("signature"),
+                    F.when(long & sparse, smallest(shingles(F.col("line")))).alias("dense")))
+
+
+def _parts(text: str) -> Column:
+    return F.split(F.lower(text), "\n")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: id, its number, its text and a key, equal for equal lines."""
-    return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-            .withColumn("line", F.lower(F.trim("line"))).where("line <> ''")
+    return (docs.select("id", F.posexplode(_parts("text")).alias("no", "line"))
+            .withColumn("line", F.trim("line")).where("line <> ''")
             .withColumn("key", F.xxhash64("line")))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    side = lambda s: sets.select(F.col("key").alias(s), F.col("set").alias(f"{s}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The text of the lines at ``places`` (key, place), without a look at any other line."""
+    wanted = stored(places.groupBy("place.id").agg(F.collect_list(F.struct("key", "place.no")).alias("wanted")))
+    return (docs.join(small_side(wanted, F.size("wanted")), "id").select(_parts("text").alias("parts"), "wanted")
+            .select("parts", F.inline("wanted")).select("key", F.trim(F.get("parts", "no")).alias("line"))
+            # Where rows repeat an id, only one of them has the line there.
+            .where(F.xxhash64("line") == F.col("key")))
+
+
+def _alike(a: Column, b: Column, similarity: float) -> Column:
+    # Sizes alone rule most pairs out. The common shingles stand on one side only, so they are counted once.
+    return ((F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
+            & (F.size(F.array_intersect(a, b)) * (1 + similarity) >= similarity * (F.size(a) + F.size(b)) - 1e-9))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough; every character counts where either has few words."""
+    side = lambda s: texts.select(F.col("key").alias(s), F.col("line").alias(f"{s}_line"))
+    both = lambda kind: F.struct(kind(F.col("a_line")).alias("a"), kind(F.col("b_line")).alias("b"))
+    few = _few_words(F.col("a_line")) | _few_words(F.col("b_line"))
+    sets = F.array(F.when(few, both(shingles)).otherwise(both(word_runs)))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common >= similarity * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+            .where(F.exists(sets, lambda pair: _alike(pair["a"], pair["b"], similarity))).select("a", "b"))
 
 
-def _pairs_in_bands(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of lines that share a band and may be similar, but are in different groups.
+def _links_in_bands(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between similar lines that share a band, but are in different groups.
 
-    ``members`` has band, key, n (the size of the line's set) and component. A band is cut into
-    blocks of about ``BLOCK_LINES``. Every block meets itself and each later one in a row of its own,
-    so the pairs of a crowded band are spread over many tasks.
+    ``members`` has band, key and component. A band is cut into blocks of about ``BLOCK_LINES``, which carry
+    their lines' shingles. Every block meets itself and each later one in a row of its own, so the
+    pairs of a crowded band are spread over many tasks, and only links come out. Lines that share several
+    bands are compared in the first of them.
     """
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("blocks"),
                                         (F.min("component") != F.max("component")).alias("open"))
-    sizes = stored(sizes.where("open").drop("open"))
-    blocks = stored(members.join(small_side(sizes), "band")
-                    .groupBy("band", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-                    .agg(F.collect_list(F.struct("key", "n", "component")).alias("lines")))
+    members = stored(members.join(small_side(stored(sizes.where("open").drop("open"))), "band"))
+    keys = stored(members.groupBy("key").agg(F.collect_set("band").alias("bands")))
+    sets = stored(texts.dropDuplicates(["key"]).join(small_side(keys, F.size("bands")), "key")
+                  .select("key", "bands", _few_words(F.col("line")).alias("few"), word_runs(F.col("line")).alias("runs"),
+                          F.when((F.size(F.split("line", " ")) < 2 * FEW_WORDS) | _few_words(F.col("line")),
+                                 shingles(F.col("line"))).alias("shingles")))
+    blocks = stored(members.join(sets, "key").groupBy("band", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+                    .agg(F.collect_list(F.struct("key", "component", "bands", "few", "runs", "shingles")).alias("lines")))
     first = blocks.select("band", F.col("block").alias("home"), F.col("lines").alias("others"),
                           F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
 
     def partners(x: Column) -> Column:
-        fits = lambda y: ((x["component"] != y["component"]) & (x["n"] >= similarity * y["n"]) & (y["n"] >= similarity * x["n"])
-                          & ((F.col("home") != F.col("block")) | (x["key"] < y["key"])))
-        return F.transform(F.filter("lines", fits), lambda y: F.struct(F.least(x["key"], y["key"]).alias("a"),
-                                                                       F.greatest(x["key"], y["key"]).alias("b")))
+        # A line of many words has no ``shingles``: it cannot resemble one of few.
+        alike = lambda y: (F.when(x["few"] | y["few"], _alike(x["shingles"], y["shingles"], similarity))
+                           .otherwise(_alike(x["runs"], y["runs"], similarity)))
+        fits = lambda y: ((x["component"] != y["component"]) & ((F.col("home") != F.col("block")) | (x["key"] < y["key"]))
+                          & (F.array_min(F.array_intersect(x["bands"], y["bands"])) == F.col("band")) & alike(y))
+        return F.transform(F.filter("lines", fits), lambda y: F.struct(x["key"].alias("a"), y["key"].alias("b")))
 
     return (first.join(blocks.select("band", "block", "lines"), ["band", "block"])
-            .select(F.inline(F.flatten(F.transform("others", partners)))).distinct())
+            .select(F.inline(F.flatten(F.transform("others", partners)))))
 
 
-def similar_lines(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(docs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between keys of distinct lines that connect all similar lines sharing a band.
 
-    ``distinct`` has key, copies, signature and dense. Every line is compared with the most frequent
-    one of each of its bands first. What that brings together needs no further comparison; all other
-    pairs of a band are compared one by one.
+    ``distinct`` has key, place, signature and dense. Every line is compared with one line of each of its
+    bands first. What that brings together needs no further comparison; all other pairs of a band are
+    compared one by one.
     """
     none = F.array().cast("array<bigint>")
-    pairs = F.array_distinct(F.concat(*(F.coalesce(F.when(F.col(c).isNotNull(), _pairs(F.col(c))), none)
-                                        for c in ("signature", "dense"))))
-    bands = distinct.select("key", "copies", F.explode(pairs).alias("band"))
-    common = stored(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band"))
-    bands = stored(bands.join(small_side(common), "band"))
-    wanted = stored(bands.select("key").distinct())
-    sets = stored(lines.select("key", "line").join(small_side(wanted), "key", "leftsemi").dropDuplicates(["key"])
-                  .select("key", shingles(F.col("line")).alias("set")).withColumn("n", F.size("set")))
-    leaders = stored(bands.groupBy("band").agg(F.max(F.struct("copies", "key"))["key"].alias("leader")))
-    led = stored(bands.join(small_side(leaders), "band").where("key <> leader").select("band", "key", "leader"))
-    near = stored(led.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
-    links = stored(_similar(near, sets, similarity))
+    of = lambda c: F.coalesce(F.when(F.col(c).isNotNull(), _bands(F.col(c))), none)
+    bands = distinct.select("key", F.explode(F.array_distinct(F.concat(of("signature"), of("dense")))).alias("band"))
+    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b"))
+                    .where("n > 1"))
+    crowded = stored(shared.where("n > 2").select("band", F.col("a").alias("leader")))
+    members = stored(bands.join(small_side(crowded), "band").where("key <> leader"))
+    near = stored(shared.select("a", "b").unionByName(members.select(F.col("leader").alias("a"), F.col("key").alias("b"))).distinct())
+    wanted = stored(near.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    texts = stored(_texts(docs, distinct.select("key", "place").join(small_side(wanted), "key")))
+    links = stored(_similar(near, texts, similarity))
     groups = stored(connected_components(links, "a", "b"))
-    members = stored(led.select("band", "key").join(sets.select("key", "n"), "key")
-                     .join(groups, F.col("key") == F.col("vertex"), "left")
-                     .select("band", "key", "n", F.coalesce("component", "key").alias("component")))
-    rest = stored(_pairs_in_bands(members, similarity).join(near, ["a", "b"], "left_anti"))
-    return links.unionByName(_similar(rest, sets, similarity))
+    members = (members.join(groups, F.col("key") == F.col("vertex"), "left")
+               .select("band", "key", F.coalesce("component", "key").alias("component")))
+    return links.unionByName(_links_in_bands(stored(members), texts, similarity))
 
 
 def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -131,11 +186,10 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     the smallest id stays, there the first. Lines of fewer than ``least_chars`` characters are
     repeated only by equal ones.
     """
-    lines = _lines(docs)
-    distinct = stored(_signed(lines, least_chars).groupBy("key")
-                      .agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
-                           F.min("signature").alias("signature"), F.min("dense").alias("dense")))
-    groups = connected_components(similar_lines(lines, distinct, similarity), "a", "b")
+    lines = stored(_signed(_lines(docs), least_chars))
+    distinct = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
+                                               F.first("signature").alias("signature"), F.first("dense").alias("dense")))
+    groups = connected_components(similar_lines(docs, distinct, similarity), "a", "b")
     members = stored(distinct.join(groups, F.col("key") == F.col("vertex"), "left")
                      .select("key", "place", "copies", F.coalesce("component", "key").alias("component")))
     kept = stored(members.groupBy("component").agg(F.min("place").alias("kept"), F.sum("copies").alias("copies"))
@@ -155,11 +209,14 @@ def remove_repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_cha
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     found = stored(repeated_lines(rows, similarity=similarity, least_chars=least_chars))
-    found = found.select(F.col("id").alias("_id"), F.col("removed").alias("_removed"))
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_removed", k)), "\n")
-    return (docs.drop("n_removed").join(small_side(found, F.size("_removed")), F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_id", "_removed"))
+    # Longer than any of the caller's column names, so equal to none.
+    docs = docs.drop("n_removed")
+    name = "removed" + "_" * max(map(len, docs.columns))
+    found = found.select(F.col("id").alias(f"{name}id"), F.col("removed").alias(name))
+    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains(name, k)), "\n")
+    return (docs.join(small_side(found, F.size(name)), F.col(id_col) == F.col(f"{name}id"), "left")
+            .withColumn(text_col, F.when(F.col(name).isNull(), F.col(text_col)).otherwise(rest))
+            .withColumn("n_removed", F.coalesce(F.size(name), F.lit(0))).drop(f"{name}id", name))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
