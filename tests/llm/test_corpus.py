@@ -241,6 +241,15 @@ def test_items_are_found_without_their_rarest_words(spark):
     assert [(r.doc_id, r.item_id) for r in found if r.share >= 0.75] == [(1, 7)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "seven wonders of the old world"), (2, "seven of nine"), (3, "..."), (4, " ")]
+    rows = [(1, f"{made_up_text(1, 90)} Seven wonders of the old world {made_up_text(2, 50)}"), (2, "seven wonders of the new old world"),
+            (3, "seven of nine"), (4, "seven of the nine"), (5, None)]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2)]
+
+
 def test_items_in_capitals_are_found(spark):
     items = [(1, "éai éonleeau être à côté où déjà élève été forêt"), (2, "мама мыла раму а папа читал газету у окна дома")]
     rows = [(10 + k, text.upper()) for k, text in items] + [(20, made_up_text(1, 50))]

@@ -37,14 +37,15 @@ class Limits:
     """When a passage counts as a copy of an item.
 
     ``cosine`` makes a candidate, and so does a share ``likely`` of the words. A share ``sure`` of the item's words, in order, is a match; from a
-    share of ``likely``, the answer must be there too.
+    share of ``likely``, the answer must be there too. An item of fewer words than ``whole`` could match by
+    chance; it is found only word for word.
     """
 
     cosine: float = 0.5
     sure: float = 0.75
     likely: float = 0.55
     answer: float = 0.8
-    least_words: int = 8
+    whole: int = 8
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,23 @@ class Terms:
         return places[right], terms[right]
 
 
+def _run_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows over each run of ``rows``; runs are short and begin at ``first``.
+
+    All runs are added up side by side, word by word, which is many times faster than one after the other.
+    """
+    lengths = np.diff(np.append(first, len(rows)))
+    order = np.argsort(-lengths, kind="stable")
+    starts, left = first[order], lengths[order]
+    sums = table[rows[starts]]
+    for word in range(1, int(left[0])):
+        more = int(np.searchsorted(-left, -word))
+        sums[:more] += table[rows[starts[:more] + word]]
+    found = np.empty_like(sums)
+    found[order] = sums
+    return found
+
+
 def _passage_terms(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Per run of texts: the passage and the number of each term in them, and how many passages there are."""
     for batch in batches:
@@ -116,7 +134,7 @@ def _project_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weigh: n
     for passage, found, _ in _passage_terms(batches, terms):
         if len(found):
             _, first, owner = np.unique(passage, return_index=True, return_inverse=True)
-            sums = np.add.reduceat(directions[found], first, axis=0)
+            sums = _run_sums(directions, found, first)
             order = np.argsort(found, kind="stable")
             known, first = np.unique(found[order], return_index=True)
             total[known] += np.add.reduceat(sums[owner[order]], first, axis=0)
@@ -188,7 +206,7 @@ def latent_weights(texts: DataFrame, items: list[Item], likely: float) -> tuple[
     return terms, (weigh[:, None] * vectors).astype(np.float32), _least_weights(items, terms, weigh, likely)
 
 
-def _read_items(rows: list, limits: Limits) -> list[Item]:
+def _read_items(rows: list) -> list[Item]:
     """Items as word hashes; without an answer of its own, an item's last fifth serves as one."""
     items = []
     for number, text, answer in rows:
@@ -196,7 +214,7 @@ def _read_items(rows: list, limits: Limits) -> list[Item]:
         for part in (text, answer):
             chunks = [word_hashes(d, b)[0] for _, _, d, b in text_chunks(pa.array([part], pa.large_string()))]
             hashes.append(chunks[0] if chunks else np.zeros(0, np.uint64))
-        if len(hashes[0]) >= limits.least_words:
+        if len(hashes[0]):
             items.append(Item(number, hashes[0], hashes[1] if len(hashes[1]) else hashes[0][-max(len(hashes[0]) // 5, 1):]))
     return items
 
@@ -214,7 +232,7 @@ def _passages(words: np.ndarray, rows: np.ndarray, terms: Terms,
     first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 0))
     if not len(first):
         return np.zeros((0, weights.shape[1]), np.float32), first, first
-    steps = np.add.reduceat(weights[found], first, axis=0)
+    steps = _run_sums(weights, found, first)
     row, step = row[first], step[first]
     sums = steps.copy()
     for k in range(1, PASSAGE_STEPS):
@@ -244,10 +262,15 @@ def _search_partition(batches: Iterator[pa.RecordBatch], terms: Terms, weights:
                 key = (int(row), item.number)
                 start = max(rows[row], starts[at] - parts[part][1] - PASSAGE_WORDS // 2)
                 near = words[start:min(rows[row + 1], start + len(item.words) + PASSAGE_WORDS)]
-                # No common subsequence is longer than the number of words that the item has too.
-                if sum(map(known[parts[part][0]].__contains__, near.tolist())) < limits.likely * len(item.words):
+                # No common subsequence is longer than the item's words that occur there, each with all its repeats.
+                words_there = known[parts[part][0]].intersection(near.tolist())
+                if len(item.words) - len(known[parts[part][0]]) + len(words_there) < limits.likely * len(item.words):
                     continue
-                share = common_subsequence(item.words, near) / len(item.words)
+                if len(item.words) < limits.whole:
+                    runs = np.lib.stride_tricks.sliding_window_view(near, min(len(item.words), len(near)))
+                    share = float(any(np.array_equal(run, item.words) for run in runs))
+                else:
+                    share = common_subsequence(item.words, near) / len(item.words)
                 if share < limits.likely or share <= best.get(key, (0,))[0]:
                     continue
                 answered = common_subsequence(item.answer, near) >= limits.answer * len(item.answer)
@@ -267,9 +290,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, limits: Limit
 
     Columns: the document's id, the item's id, ``share`` (of the item's words, in order), ``cosine``,
     ``word`` (near which word the match begins) and ``answered``. Items are read in blocks, each
-    held against all documents, so their number is free. Items that repeat an id, or have fewer words
-    than ``least_words``, which prove nothing, count by their best match or not at all. Null texts
-    match nothing. Upper and lower case are equal in every script. Other columns are ignored.
+    held against all documents, so their number is free. Items that repeat an id count by their best
+    match; items without a word match nothing, and neither do null texts. Upper and lower case are equal in every script. Other columns are ignored.
     """
     limits = limits or Limits()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
@@ -278,7 +300,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, limits: Limit
     found, block = None, []
 
     def search() -> DataFrame | None:
-        items = _read_items(block, limits)
+        items = _read_items(block)
         if not items:
             return found
         terms, weights, least = latent_weights(texts, items, limits.likely)
