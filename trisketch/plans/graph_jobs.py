@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import AFFINE, CUBIC_PRIME, HashFamily, HashRow, check_positive, load_hash_rows
+from trisketch.operators import communities
 from trisketch.operators import graph as G
 from trisketch.operators import triangles as T
 from trisketch.operators import truss
@@ -529,6 +530,11 @@ def truss_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return truss.truss_numbers(G.simple_edges(_edges(spark, tables_dir)))
 
 
+def triangle_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per graph, its groups of vertices held together by triangles that share edges, and each vertex's triangles there."""
+    return communities.triangle_communities(G.simple_edges(_edges(spark, tables_dir)))
+
+
 COLOR_COUNT_SWEEP_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
 cs AS (SELECT * FROM (VALUES (1), (2), (4), (8)) v(c)),
 mono AS (SELECT graph, cs.c, count(*) AS n FROM tri, {_H0} h, cs

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import check_positive, load_hash_rows
+from trisketch.operators.batch_table import BatchTable
 from trisketch.operators.graph import simple_edges
+from trisketch.operators.items import LEFT, RIGHT, item_frequencies
 from trisketch.operators.prefix import exclusive_prefix
 from trisketch.operators.skew import find_hot_keys, salted_join
 from trisketch.operators.triangles import TriangleJob, color_estimates
@@ -241,3 +243,25 @@ def edge_file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame
         total(F.col("kind") == "loop").alias("n_loops"),
         F.count(F.when(is_pair, 1)).cast("bigint").alias("n_simple"),
         (total(is_pair) - F.count(F.when(is_pair, 1))).cast("bigint").alias("n_repeats"))
+
+
+CORRECTED_BATCH_FREQUENCIES_SQL = f"""WITH {_PARSED_ITEM_LINES_CTE},
+b AS (SELECT DISTINCT stream, batch_id FROM item_lines),
+items AS (SELECT DISTINCT event_id, stream, batch_id, item FROM stream_items WHERE item IS NOT NULL)
+SELECT stream, batch_id, item, count(*) AS freq, false AS corrected FROM items ANTI JOIN b USING (stream, batch_id)
+WHERE item BETWEEN 1 AND 8000 GROUP BY ALL
+UNION ALL SELECT stream, batch_id, item, count(*), true FROM q WHERE ok AND item BETWEEN 1 AND 8000 GROUP BY ALL"""
+
+
+def corrected_batch_frequencies(spark: SparkSession, tables_dir: str, left: int = LEFT, right: int = RIGHT) -> DataFrame:
+    """Item frequencies per stream and batch, after the batches that were sent again took the place of the old ones.
+
+    ``item_lines`` holds the corrected batches whole. Invalid lines are set aside as in ``load_item_lines``.
+    """
+    stored = BatchTable(item_frequencies(read_table(spark, tables_dir, "stream_items"), left, right, by=("stream", "batch_id")))
+    lines = read_table(spark, tables_dir, "item_lines")
+    valid, _ = load_items(lines, fresh_folder(spark, "corrected_batch_frequencies"))
+    freqs = (valid.where(F.col("item").between(left, right)).groupBy("stream", "batch_id", "item")
+             .agg(F.count("*").alias("freq")))
+    stored.replace(lines, freqs)
+    return stored.rows()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import AFFINE, CUBIC_PRIME, HashFamily, check_positive, load_hash_rows
 from trisketch.operators import items as I
 from trisketch.operators import sketch as S
+from trisketch.operators.dyadic import frequent_items, interval_summary
 from trisketch.plans.sql_text import affine, pmod, sign
 from trisketch.sources.tables import read_table
 from trisketch.storage import fresh_folder, materialize, write_table
@@ -639,3 +640,14 @@ def stream_similarity(spark: SparkSession, tables_dir: str, depth: int = DEPTH,
 
 RUNNING_COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS) + """SELECT stream, CAST(sketch_row AS INTEGER) AS sketch_row,
   CAST(bucket AS INTEGER) AS bucket, CAST(counter AS BIGINT) AS counter FROM cells"""
+
+
+def wide_interval_frequent_items(spark: SparkSession, tables_dir: str, left: int = 0, right: int = 999_999_999,
+                                 share: float = 0.01, depth: int = DEPTH, width: int = 16_384) -> DataFrame:
+    """Per stream, the items that make up at least ``share`` of those in a wide interval, with estimated frequencies.
+
+    They are found from a summary of fixed size; no list of the items seen is kept.
+    """
+    spec = load_spec(spark, tables_dir, depth, width, WIDE)
+    items = I.present(_items(spark, tables_dir).where(F.col("item").between(left, right)).select("event_id", "stream", "item"))
+    return frequent_items(interval_summary(items, spec, left, right), spec, left, right, share)
