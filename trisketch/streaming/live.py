@@ -8,8 +8,6 @@ and the Count Sketch are derived from them. They are therefore the same however
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,13 +18,14 @@ from trisketch.plans import stream_jobs as SJ
 from trisketch.sources import lines as L
 from trisketch.sources.tables import read_stream_table
 from trisketch.storage import fresh_folder, materialize
-from trisketch.streaming.running import check_spec, use_rocksdb_state
+from trisketch.streaming.followed import FollowedState
+from trisketch.streaming.running import check_spec
 
 STATISTICS = ("n_items", "n_distinct", "n_in_interval", "n_distinct_interval", "avg_rel_error", "f2", "f2_norm",
               "f2_est", "f2_est_norm")
 
 
-class LiveStatistics:
+class LiveStatistics(FollowedState):
     """Statistics of one stream of item lines, with all state in ``state_dir``.
 
     ``run`` follows the stream, ``statistics`` and ``top_k`` read what has been counted so far, and
@@ -36,9 +35,8 @@ class LiveStatistics:
     def __init__(self, spark: SparkSession, state_dir: str, spec: S.SketchSpec, left: int = LEFT, right: int = RIGHT,
                  k: int = SJ.TOP_K):
         SJ._check_report_params(spec.depth, spec.width, k)
-        self.spark, self.state_dir, self.spec = spark, state_dir.rstrip("/"), spec
-        self.left, self.right, self.k = left, right, k
-        self._stopped = threading.Event()
+        super().__init__(spark, state_dir, "frequencies")
+        self.spec, self.left, self.right, self.k = spec, left, right, k
 
     def _start(self, lines: DataFrame, trigger: dict) -> list[StreamingQuery]:
         """One query counts the valid lines, the other sets the invalid ones aside."""
@@ -51,51 +49,17 @@ class LiveStatistics:
                     .option("path", f"{self.state_dir}/rejected").start())
         return [counting, rejected]
 
-    def run(self, lines: DataFrame, interval: str | None = "1 second") -> None:
-        """Follow ``lines`` (column ``line``), with a micro-batch every ``interval``, until ``stop`` is called.
-
-        Statistics are published after every micro-batch that ends while none are being computed. With
-        ``interval=None`` the run ends with the input available now. State that was built under other hash
-        parameters is refused.
-        """
-        use_rocksdb_state(self.spark)
+    def run(self, rows: DataFrame, interval: str | None = "1 second") -> None:
+        """Follow lines (column ``line``) as ``FollowedState.run`` does; state of other hash parameters is refused."""
         check_spec(self.spark, self.state_dir, self.spec.to_json())
-        self._stopped.clear()
-        queries = self._start(lines, {"processingTime": interval} if interval else {"availableNow": True})
-        try:
-            last = self.last_batch()
-            while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
-                if self._stopped.wait(0.2):
-                    break
-                if self.last_batch() != last:
-                    last = self.publish()
-        finally:
-            for query in queries:
-                query.stop()
-        for query in queries:
-            if query.exception() is not None:
-                raise RuntimeError(f"live statistics failed: {query.exception()}")
-        if self.last_batch() != last:
-            self.publish()
-
-    def stop(self) -> None:
-        """End ``run``, which another thread is in."""
-        self._stopped.set()
-
-    def last_batch(self) -> int:
-        """The last micro-batch whose counts are safe, -1 before the first."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/frequencies/commits")
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-        return max((int(name) for name in names if name.isdigit()), default=-1)
+        super().run(rows, interval)
 
     def frequencies(self, batch: int | None = None) -> DataFrame:
         """Every item with its frequency after ``batch``, by default the last one."""
         batch = self.last_batch() if batch is None else batch
         if batch < 0:
             return self.spark.createDataFrame([], "item long, freq long")
-        state = self.spark.read.format("statestore").option("batchId", batch).load(f"{self.state_dir}/frequencies")
-        return state.select("key.item", F.col("value.count").alias("freq"))
+        return self.state(batch).select("key.item", F.col("value.count").alias("freq"))
 
     def _report(self, batch: int | None = None) -> tuple[DataFrame, DataFrame]:
         freqs = materialize(self.frequencies(batch).select(F.lit("live").alias("stream"), "item", "freq"))
