@@ -19,6 +19,7 @@ from trisketch.operators import communities
 from trisketch.operators import graph as G
 from trisketch.operators import triangles as T
 from trisketch.operators import truss
+from trisketch.operators.missing_links import missing_links
 from trisketch.plans.sql_text import DEGREES_CTE, SIMPLE_EDGES_CTE, affine, cubic, part, pmod
 from trisketch.sources.tables import read_table
 from trisketch.storage import fresh_folder, materialize, write_table
@@ -535,6 +536,21 @@ def triangle_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return communities.triangle_communities(G.simple_edges(_edges(spark, tables_dir)))
 
 
+MISSING_LINK_CANDIDATES_SQL = "WITH " + SIMPLE_EDGES_CTE + """,
+n AS (SELECT graph, lo AS x, hi AS w FROM e UNION ALL SELECT graph, hi, lo FROM e),
+p AS (SELECT a.graph, a.x AS u, b.x AS v, count(*) AS common_neighbors
+      FROM n a JOIN n b ON a.graph = b.graph AND a.w = b.w AND a.x < b.x GROUP BY ALL)
+SELECT graph, CAST(row_number() OVER (PARTITION BY graph ORDER BY common_neighbors DESC, u, v) AS INTEGER) AS rank,
+  u, v, common_neighbors
+FROM p WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.graph = p.graph AND e.lo = p.u AND e.hi = p.v) QUALIFY rank <= 100"""
+
+
+def missing_link_candidates(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Per graph, the ``k`` unjoined pairs of vertices that share the most neighbours."""
+    check_positive(k=k)
+    return missing_links(G.simple_edges(_edges(spark, tables_dir)), k)
+
+
 COLOR_COUNT_SWEEP_SQL = "WITH " + SIMPLE_EDGES_CTE + f""",
 cs AS (SELECT * FROM (VALUES (1), (2), (4), (8)) v(c)),
 mono AS (SELECT graph, cs.c, count(*) AS n FROM tri, {_H0} h, cs
