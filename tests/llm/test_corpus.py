@@ -7,7 +7,7 @@ import random
 import re
 import unicodedata
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -179,6 +179,28 @@ def test_shards_hold_their_limit(docs, texts):
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
 
 
+def test_written_shards_hold_every_row_once(spark, docs, texts, tmp_path):
+    rows = [(*r, "clash", 1) for r in [*texts, (None, "no id"), (None, None), texts[0]]]
+    docs = spark.createDataFrame(rows, f"{DOCS}, depth int")
+    found = sharding.write_shards(docs, f"{tmp_path}/shards", limit=4000)
+    assert Counter(tuple(r)[:-1] for r in found.collect()) == Counter(rows)
+    sizes = defaultdict(int)
+    for r in found.collect():
+        sizes[r.shard] += len((r.text or "").encode())
+    assert len(sizes) > 1 and max(sizes.values()) <= 4000
+    empty = sharding.write_shards(docs.limit(0), f"{tmp_path}/none")
+    assert empty.count() == 0 and empty.columns == [*docs.columns, "shard"]
+
+
+def test_quality_keeps_columns_named_like_statistics(spark, texts):
+    names = ["doc_id", "text", quality.STATISTICS[0], "kept", "start"]
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in texts], "doc_id long, text string, " + ", ".join(f"{c} string" for c in names[2:]))
+    labels = spark.createDataFrame([(r[0], r[0] % 2) for r in texts], "doc_id long, quality long")
+    found = quality.score_documents(docs, labels, names)
+    assert found.columns == [*names, "held_out", "score", "predicted"]
+    assert {tuple(r)[:5] for r in found.collect()} == {(*r, "x", "y", "z") for r in texts}
+
+
 def test_similar_lines_stay_once(spark):
     common, other = made_up_text(5, 40), made_up_text(6, 40)
     rows = [(1, f"{common}\nshort\n{other}"), (2, f"short\n{changed(common, 1, 1)}\n{made_up_text(7, 30)}"), (3, common), (4, None), (5, "")]

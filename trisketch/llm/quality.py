@@ -204,11 +204,15 @@ def held_out() -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str], accept_from: float = 0.3) -> DataFrame:
     """The columns ``keep`` with ``held_out``, ``score`` and ``predicted`` of every document.
 
-    Null and empty texts are scored by their statistics like others, all of which are 0.
+    Null and empty texts are scored by their statistics like others, all of which are 0. Kept columns may
+    have any names; one named like a result stands before it.
     """
     model = learn(docs, labels, ~held_out())
-    scored = measure(docs, keep).withColumn("score", model.score())
-    return scored.select(*keep, held_out().alias("held_out"), "score",
+    # Under names of their own, so that none is taken for a statistic.
+    kept = [f"kept{k}" for k in range(len(keep))]
+    rows = docs.select("text", held_out().alias("kept"), *(F.col(f"`{c}`").alias(k) for c, k in zip(keep, kept, strict=True)))
+    scored = measure(rows, ["kept", *kept]).select("kept", *kept, model.score().alias("score"))
+    return scored.select(*(F.col(k).alias(c) for c, k in zip(keep, kept, strict=True)), F.col("kept").alias("held_out"), "score",
                          (F.col("score") >= accept_from).cast("int").alias("predicted"))
 
 

@@ -11,8 +11,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from trisketch.llm.tables import stored
+from trisketch.llm.tables import small_side, stored
+from trisketch.storage import fresh_folder
 
 SHARD_BYTES = 64 << 20
 BITS_AT_ONCE = 6
@@ -55,6 +57,22 @@ def _directory(rows: DataFrame, limit: int) -> DataFrame:
         start, end = end, min(64, end + BITS_AT_ONCE)
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return stored(docs.select(F.col(id_col).alias("id"), _hash(id_col).alias("hash"),
+                              F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")))
+
+
+def _hash(id_col: str) -> Column:
+    return F.xxhash64(F.col(id_col).cast("string"))
+
+
+def _placed(rows: DataFrame, value: Column, directory: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their bucket: the one that is the beginning of the hash ``value``."""
+    depths = [r[0] for r in directory.select("depth").distinct().collect()] or [0]
+    return (rows.withColumn("shard", F.explode(F.array(*(_prefix(value, d) for d in sorted(depths)))))
+            .join(small_side(directory), "shard"))
+
+
 def assign_shards(docs: DataFrame, *, limit: int = SHARD_BYTES, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """The shard of every document: id, ``n_bytes``, ``shard``, ``depth``, ``shard_bytes``, ``shard_rows``.
@@ -64,23 +82,32 @@ def assign_shards(docs: DataFrame, *, limit: int = SHARD_BYTES, id_col: str = "d
     that repeat an id, which stay together. A null text has no bytes; null ids count as one id. Other
     columns are ignored.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col).cast("string")).alias("hash"),
-                              F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")))
-    directory = _directory(rows, limit)
-    depths = [r[0] for r in directory.select("depth").distinct().collect()]
-    if not depths:
-        depths = [0]
-    places = rows.withColumn("shard", F.explode(F.array(*(_prefix(F.col("hash"), d) for d in sorted(depths)))))
-    return places.join(directory, "shard").select(F.col("id").alias(id_col), "n_bytes", "shard", "depth",
-                                                  "shard_bytes", "shard_rows")
+    rows = _rows(docs, id_col, text_col)
+    return _placed(rows, F.col("hash"), _directory(rows, limit)).select(
+        F.col("id").alias(id_col), "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, folder: str, id_col: str = "doc_id") -> None:
-    """Write documents as Parquet, a folder ``shard=<bits>`` for each shard of ``assign_shards``."""
-    placed = docs.join(shards.select(id_col, F.concat(F.lit("b"), "shard").alias("shard")).distinct(), id_col)
-    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, folder: str, *, limit: int = SHARD_BYTES, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """Write whole documents as Parquet to a new ``folder``, each shard in its own ``shard=b<bits>``, and read them back.
+
+    Shards are those of ``assign_shards``. Every row is written once, also without an id or with a repeated one.
+    A column named ``shard`` is replaced.
+    """
+    docs = docs.drop("shard")
+    directory = _directory(_rows(docs, id_col, text_col), limit).select("shard", "depth")
+    placed = _placed(docs.select(F.struct("*").alias("doc")), _hash(f"doc.{id_col}"), directory)
+    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("shard")).repartition("shard")
+     .write.partitionBy("shard").parquet(folder))
+    written = docs.sparkSession.read.schema(StructType([*docs.schema, StructField("shard", StringType())])).parquet(folder)
+    return written.withColumn("shard", F.substring("shard", 2, 64))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, at most 64 MB of text each."""
-    return assign_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Write all documents in shards of at most 64 MB of text, and tell from the written files where each one is."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    written = write_shards(docs, fresh_folder(spark, "shards"))
+    found = stored(written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard"))
+    sizes = stored(found.groupBy("shard").agg(F.length("shard").alias("depth"), F.sum("n_bytes").alias("shard_bytes"),
+                                              F.count("*").alias("shard_rows")))
+    return found.join(small_side(sizes), "shard").select("doc_id", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
