@@ -97,7 +97,8 @@ def write_shards(docs: DataFrame, folder: str, *, limit: int = SHARD_BYTES, id_c
     docs = docs.drop("shard")
     directory = _directory(_rows(docs, id_col, text_col), limit).select("shard", "depth")
     placed = _placed(docs.select(F.struct("*").alias("doc")), _hash(f"doc.{id_col}"), directory)
-    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("shard")).repartition("shard")
+    # Rebalancing gives a shard few files, and splits what would be too much for one task.
+    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("shard")).hint("rebalance", "shard")
      .write.partitionBy("shard").parquet(folder))
     written = docs.sparkSession.read.schema(StructType([*docs.schema, StructField("shard", StringType())])).parquet(folder)
     return written.withColumn("shard", F.substring("shard", 2, 64))
