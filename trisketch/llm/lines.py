@@ -1,182 +1,212 @@
-"""Remove lines that repeat across a corpus, also when they differ a little. DataFrame functions only.
+"""Remove lines that repeat across a corpus, also when they differ a little.
 
-Each line gets a MinHash signature, the smallest hashes of its character shingles: of the runs from a word's
-start to the end of the second word after it, and in lines of few words of those at every character. Equal lines are
-then counted as one. Every pair of signature values is a band: two lines with four fifths of their shingles
-in common share a band in 99 of 100 cases. Lines that share a band are compared by the exact similarity of
-all their shingles of the same kind, in which every character counts, except pairs that other links have already
-brought together, and connected components of the similar ones keep one line each.
+A line is the set of its character shingles, the runs of nine characters from each character that is
+not a blank. Its MinHash signature is cut into bands: two lines with four fifths of their
+shingles in common share a band in 99 of 100 cases. Lines that share a band are compared by the exact
+Jaccard similarity of their shingles, and connected components of the similar ones keep one line each.
 
-Only signatures, keys and the text of lines that share a band are ever shuffled. A band of two lines, as most
-are, comes out of the aggregation that finds it; only longer ones are joined back to their lines.
+Numpy computes signatures and similarities for many lines at once within Spark's tasks; grouping,
+joins and components are Spark's. Texts are shuffled only for lines that share a band with another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations
+from collections.abc import Iterator
+from functools import partial
+from hashlib import blake2b
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.components import connected_components
+from trisketch.llm.shingles import distinct, mix
 from trisketch.llm.tables import small_side, stored
 
 LEAST_CHARS = 20
-SIGNATURE = 6
 SHINGLE = 9
-# Lines with fewer words than this, or with hardly any blanks, are sought by all their shingles too.
-FEW_WORDS = 10
-BLANK_EVERY = 24
-# Lines of a band that are held against each other in one row.
-BLOCK_LINES = 128
-# Every character as four bytes, so that a shingle is cut out without reading the line from its start.
-_WIDE, _BLANK = 4, bytearray(" ", "utf-32-be")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _neighbours(values: Column) -> Column:
-    """A hash for every two neighbouring values."""
-    return _once(values, lambda v: F.zip_with(v, F.slice(v, F.lit(2), F.size(v)), lambda x, y: F.hash(x, y)))
-
-
-def shingles(line: Column) -> Column:
-    """Hashes of the distinct shingles of ``SHINGLE`` characters, one from each character that is not a blank."""
-    def cut(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(wide), F.lit(_WIDE))
-        filled = F.filter(starts, lambda at: F.substring(wide, at, F.lit(_WIDE)) != F.lit(_BLANK))
-        return F.transform(filled, lambda at: F.hash(F.substring(wide, at, F.lit(_WIDE * SHINGLE))))
-    return F.array_distinct(_once(F.encode(line, "UTF-32"), cut))
-
-
-def word_runs(line: Column) -> Column:
-    """Hashes of the distinct runs of characters that reach from each word's start to the end of the next word."""
-    return F.array_distinct(_neighbours(F.split(line, " ")))
-
-
-def _few_words(line: Column) -> Column:
-    """Whether a line has so few words, or blanks, that its runs say little about it."""
-    words = F.size(F.split(line, " "))
-    return (words < FEW_WORDS) | (words * BLANK_EVERY < F.length(line))
-
-
-def _bands(signature: Column) -> Column:
-    """A hash for every pair of a signature's values; a single value stands for itself."""
-    at = lambda i: F.get(signature, F.lit(i))
-    pairs = [F.when(F.size(signature) > j, F.xxhash64(at(i), at(j))) for i, j in combinations(range(SIGNATURE), 2)]
-    return F.array_compact(F.array(F.when(F.size(signature) == 1, F.xxhash64(at(0))), *pairs))
-
-
-def _signed(lines: DataFrame, least_chars: int) -> DataFrame:
-    """Lines with ``signature``, the smallest hashes of their runs, and ``dense``, those of all shingles.
-
-    Runs of three words go into the signature: those of two are too common to tell lines apart. A line of
-    many words needs no ``dense``. One with too few words for a whole signature has only that, and one in
-    between has both, so that it meets similar lines of either kind.
-    """
-    smallest = lambda values: F.slice(F.sort_array(F.array_distinct(values)), 1, SIGNATURE)
-    long, runs = F.length("line") >= least_chars, F.size("runs")
-    sparse = (runs < 1.3 * FEW_WORDS) | (runs * BLANK_EVERY < F.length("line"))
-    return (lines.withColumn("runs", F.when(long, _neighbours(_neighbours(F.split("line", " ")))))
-            .select("id", "no", "key", F.when(runs >= SIGNATURE + 2, smallest("runs")).alias("signature"),
-                    F.when(long & sparse, smallest(shingles(F.col("line")))).alias("dense")))
-
-
-def _parts(text: str) -> Column:
-    return F.split(F.lower(text), "\n")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: id, its number, its text and a key, equal for equal lines."""
-    return (docs.select("id", F.posexplode(_parts("text")).alias("no", "line"))
-            .withColumn("line", F.trim("line")).where("line <> ''")
-            .withColumn("key", F.xxhash64("line")))
+BANDS, BAND_ROWS = 9, 4
+# Characters that are hashed at once, and shingles that are compared at once.
+CHUNK_CHARS, CHUNK_SHINGLES = 1 << 19, 1 << 21
+# Lines and characters of a band that are held against each other in one row.
+BLOCK_LINES, BLOCK_CHARS = 128, 1 << 16
+
+_RANDOM = np.random.default_rng(9)
+_FLIPS, _FACTORS = _RANDOM.integers(1, 1 << 32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32) | np.uint32(1)
+
+
+def _hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash per shingle of lines that are not blank, and how many each line has, repeats included."""
+    # Zeros after each line keep its last shingles apart from the next line.
+    gap = "\0" * (SHINGLE - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + len(gap))
+    filled = codes != ord(" ")
+    filled[(ends[:, None] - np.arange(1, SHINGLE)).ravel()] = False
+    codes = codes * np.uint32(0x9E3779B1)
+    codes ^= codes >> np.uint32(15)
+    # Runs of 2, 4 and 8 characters, each from two of half its length, then the ninth character.
+    runs = codes
+    for half, factor in ((1, 0x85EBCA6B), (2, 0xC2B2AE35), (4, 0x27D4EB2F)):
+        runs = runs[:-half] * np.uint32(factor) + runs[half:]
+    runs = (runs[:-1] * np.uint32(0x165667B1) + codes[SHINGLE - 1:])[filled[:1 - SHINGLE]]
+    runs ^= runs >> np.uint32(16)
+    runs *= np.uint32(0x7FEB352D)
+    runs ^= runs >> np.uint32(15)
+    return runs, np.add.reduceat(filled, np.concatenate([[0], ends[:-1]]), dtype=np.int64)
+
+
+def _band_values(lines: list[str]) -> np.ndarray:
+    """The values of each line's bands, one row per line."""
+    hashes, counts = _hashes(lines)
+    firsts = np.cumsum(counts) - counts
+    least = np.stack([np.minimum.reduceat((hashes ^ flip) * factor, firsts)
+                      for flip, factor in zip(_FLIPS, _FACTORS, strict=True)], axis=1).astype(np.uint64)
+    values = np.arange(BANDS, dtype=np.uint64)[None, :]
+    for row in range(BAND_ROWS):
+        values = mix(values * np.uint64(0x9E3779B97F4A7C15) + least[:, row::BAND_ROWS] + np.uint64(1))
+    return values.view(np.int64)
+
+
+def _signed(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
+    """Every line that is not blank: id, its number, a key equal for equal lines, and its bands if it is long enough."""
+    def signed(ids: pa.Array, found: list[tuple[int, int, str]]) -> pa.RecordBatch:
+        rows, numbers, lines = zip(*found, strict=True)
+        keys = b"".join(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest() for line in lines)
+        long = [line for line in lines if len(line) >= least_chars]
+        sizes = [BANDS if len(line) >= least_chars else 0 for line in lines]
+        values = _band_values(long).ravel() if long else np.zeros(0, dtype=np.int64)
+        bands = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(numbers, pa.int32()),
+                                           pa.array(np.frombuffer(keys, dtype=np.int64)), bands], ["id", "no", "key", "bands"])
+
+    for batch in batches:
+        ids, found, chars = batch.column(0), [], 0
+        for row, text in enumerate(batch.column(1)):
+            for number, line in enumerate((text.as_py() or "").split("\n")):
+                line = line.strip(" ")
+                if line:
+                    found.append((row, number, line))
+                    chars += len(line)
+                if chars >= CHUNK_CHARS:
+                    yield signed(ids, found)
+                    found, chars = [], 0
+        if found:
+            yield signed(ids, found)
+
+
+def _alike(lines: list[str], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines ``a[i]`` and ``b[i]`` have similar sets of shingles, for every i."""
+    hashes, counts = _hashes(lines)
+    owned = distinct(np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), counts) | hashes)
+    sizes = np.bincount((owned >> np.uint64(32)).astype(np.int64), minlength=len(lines))
+    firsts, hashes = np.cumsum(sizes) - sizes, owned & np.uint64(0xFFFFFFFF)
+    alike = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
+    rest = np.flatnonzero(alike)
+    chunks = np.cumsum(sizes[a[rest]] + sizes[b[rest]]) // CHUNK_SHINGLES
+    for pairs in np.split(rest, np.flatnonzero(np.diff(chunks)) + 1):
+        # Each set's values are marked with their pair; those of both sets then stand twice.
+        ends = np.concatenate([a[pairs], b[pairs]])
+        length = sizes[ends]
+        at = np.repeat(firsts[ends] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        pair = np.repeat(np.tile(np.arange(len(pairs), dtype=np.uint64) << np.uint64(32), 2), length)
+        marked = np.sort(pair | hashes[at])
+        both = marked[1:][marked[1:] == marked[:-1]] >> np.uint64(32)
+        common = np.bincount(both.astype(np.int64), minlength=len(pairs))
+        alike[pairs] = common * (1 + similarity) >= similarity * (sizes[a[pairs]] + sizes[b[pairs]]) - 1e-9
+    return alike
+
+
+def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Those rows of (a, b, a_line, b_line) whose lines are similar."""
+    for batch in batches:
+        chars = np.cumsum([len(x) + len(y) for x, y in zip(*(batch.column(k).to_pylist() for k in (2, 3)), strict=True)])
+        cuts = np.flatnonzero(np.diff(chars // CHUNK_CHARS)) + 1
+        for first, last in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if first < last:
+                part = batch.slice(first, last - first)
+                at = np.arange(part.num_rows)
+                alike = _alike(part.column(2).to_pylist() + part.column(3).to_pylist(), at, at + len(at), similarity)
+                yield _links(*(part.column(k).to_numpy()[alike] for k in (0, 1)))
+
+
+def _similar_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links between the lines of two blocks, ``others`` and ``lines``, that are in different components."""
+    for batch in batches:
+        for same, others, lines in zip(*(batch.column(k) for k in range(3)), strict=True):
+            sides = [others.values] if same.as_py() else [others.values, lines.values]
+            key, component = (np.concatenate([side.field(k).to_numpy() for side in sides]) for k in (0, 1))
+            first = len(others.values)
+            a, b = np.triu_indices(first, 1) if same.as_py() else np.divmod(np.arange(first * (len(key) - first)), len(key) - first)
+            b = b if same.as_py() else b + first
+            apart = component[a] != component[b]
+            if apart.any():
+                a, b = a[apart], b[apart]
+                alike = _alike([line for side in sides for line in side.field(2).to_pylist()], a, b, similarity)
+                yield _links(key[a[alike]], key[b[alike]])
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The text of the lines at ``places`` (key, place), without a look at any other line."""
     wanted = stored(places.groupBy("place.id").agg(F.collect_list(F.struct("key", "place.no")).alias("wanted")))
-    return (docs.join(small_side(wanted, F.size("wanted")), "id").select(_parts("text").alias("parts"), "wanted")
-            .select("parts", F.inline("wanted")).select("key", F.trim(F.get("parts", "no")).alias("line"))
-            # Where rows repeat an id, only one of them has the line there.
-            .where(F.xxhash64("line") == F.col("key")))
-
-
-def _alike(a: Column, b: Column, similarity: float) -> Column:
-    # Sizes alone rule most pairs out. The common shingles stand on one side only, so they are counted once.
-    return ((F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
-            & (F.size(F.array_intersect(a, b)) * (1 + similarity) >= similarity * (F.size(a) + F.size(b)) - 1e-9))
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough; every character counts where either has few words."""
-    side = lambda s: texts.select(F.col("key").alias(s), F.col("line").alias(f"{s}_line"))
-    both = lambda kind: F.struct(kind(F.col("a_line")).alias("a"), kind(F.col("b_line")).alias("b"))
-    few = _few_words(F.col("a_line")) | _few_words(F.col("b_line"))
-    sets = F.array(F.when(few, both(shingles)).otherwise(both(word_runs)))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.exists(sets, lambda pair: _alike(pair["a"], pair["b"], similarity))).select("a", "b"))
+    return (docs.join(small_side(wanted, F.size("wanted")), "id")
+            .select(F.split(F.lower("text"), "\n").alias("parts"), F.inline("wanted"))
+            .select("key", F.trim(F.get("parts", "no")).alias("line"))
+            # Where rows repeat an id, they may hold other lines there, or none.
+            .where("line <> ''"))
 
 
 def _links_in_bands(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between similar lines that share a band, but are in different groups.
+    """Links (a, b) between similar lines that share a band, but are in different components.
 
-    ``members`` has band, key and component. A band is cut into blocks of about ``BLOCK_LINES``, which carry
-    their lines' shingles. Every block meets itself and each later one in a row of its own, so the
-    pairs of a crowded band are spread over many tasks, and only links come out. Lines that share several
-    bands are compared in the first of them.
+    ``members`` has band, key and component. A band is cut into blocks. Every block meets itself and each
+    later one in a row of its own, so the pairs of a crowded band are spread over many tasks, and
+    only links come out.
     """
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("blocks"),
-                                        (F.min("component") != F.max("component")).alias("open"))
-    members = stored(members.join(small_side(stored(sizes.where("open").drop("open"))), "band"))
-    keys = stored(members.groupBy("key").agg(F.collect_set("band").alias("bands")))
-    sets = stored(texts.dropDuplicates(["key"]).join(small_side(keys, F.size("bands")), "key")
-                  .select("key", "bands", _few_words(F.col("line")).alias("few"), word_runs(F.col("line")).alias("runs"),
-                          F.when((F.size(F.split("line", " ")) < 2 * FEW_WORDS) | _few_words(F.col("line")),
-                                 shingles(F.col("line"))).alias("shingles")))
-    blocks = stored(members.join(sets, "key").groupBy("band", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-                    .agg(F.collect_list(F.struct("key", "component", "bands", "few", "runs", "shingles")).alias("lines")))
-    first = blocks.select("band", F.col("block").alias("home"), F.col("lines").alias("others"),
-                          F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
-
-    def partners(x: Column) -> Column:
-        # A line of many words has no ``shingles``: it cannot resemble one of few.
-        alike = lambda y: (F.when(x["few"] | y["few"], _alike(x["shingles"], y["shingles"], similarity))
-                           .otherwise(_alike(x["runs"], y["runs"], similarity)))
-        fits = lambda y: ((x["component"] != y["component"]) & ((F.col("home") != F.col("block")) | (x["key"] < y["key"]))
-                          & (F.array_min(F.array_intersect(x["bands"], y["bands"])) == F.col("band")) & alike(y))
-        return F.transform(F.filter("lines", fits), lambda y: F.struct(x["key"].alias("a"), y["key"].alias("b")))
-
-    return (first.join(blocks.select("band", "block", "lines"), ["band", "block"])
-            .select(F.inline(F.flatten(F.transform("others", partners)))))
-
-
-def similar_lines(docs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between keys of distinct lines that connect all similar lines sharing a band.
-
-    ``distinct`` has key, place, signature and dense. Every line is compared with one line of each of its
-    bands first. What that brings together needs no further comparison; all other pairs of a band are
-    compared one by one.
+    members = stored(members.join(texts, "key"))
+    sizes = (members.groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_LINES, F.sum(F.length("line")) / BLOCK_CHARS)).alias("blocks"),
+        (F.min("component") != F.max("component")).alias("open")).where("open").drop("open"))
+    blocks = stored(members.join(small_side(stored(sizes)), "band")
+                    .groupBy("band", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+                    .agg(F.collect_list(F.struct("key", "component", "line")).alias("lines")))
+    met = (blocks.select("band", F.col("block").alias("home"), F.col("lines").alias("others"),
+                         F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
+           .join(blocks.select("band", "block", "lines"), ["band", "block"]))
+    return (met.select((F.col("home") == F.col("block")).alias("same"), "others", "lines")
+            .mapInArrow(partial(_similar_in_blocks, similarity=similarity), "a long, b long"))
+
+
+def similar_lines(docs: DataFrame, lines: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between keys of lines that connect all similar lines sharing a band.
+
+    ``lines`` has key and bands, ``places`` one place per key. Every line is compared with one line of each
+    of its bands first. What that brings together needs no further comparison; all other pairs
+    of a band are compared one by one.
     """
-    none = F.array().cast("array<bigint>")
-    of = lambda c: F.coalesce(F.when(F.col(c).isNotNull(), _bands(F.col(c))), none)
-    bands = distinct.select("key", F.explode(F.array_distinct(F.concat(of("signature"), of("dense")))).alias("band"))
-    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b"))
-                    .where("n > 1"))
+    bands = lines.select("key", F.explode("bands").alias("band"))
+    # Bands of the same lines have the same number, ends and sum: one of them is enough.
+    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b"),
+                                              F.sum(F.hash("key").cast("long")).alias("sum"))
+                    .where("a <> b").groupBy("n", "a", "b", "sum").agg(F.min("band").alias("band")))
     crowded = stored(shared.where("n > 2").select("band", F.col("a").alias("leader")))
-    members = stored(bands.join(small_side(crowded), "band").where("key <> leader"))
-    near = stored(shared.select("a", "b").unionByName(members.select(F.col("leader").alias("a"), F.col("key").alias("b"))).distinct())
+    members = stored(bands.join(small_side(crowded), "band").distinct())
+    led = members.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+    near = stored(shared.where("n = 2").select("a", "b").unionByName(led).distinct())
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = stored(_texts(docs, distinct.select("key", "place").join(small_side(wanted), "key")))
-    links = stored(_similar(near, texts, similarity))
+    texts = stored(_texts(docs, places.select("key", "place").join(small_side(wanted), "key")).dropDuplicates(["key"]))
+    side = lambda s: texts.select(F.col("key").alias(s), F.col("line").alias(f"{s}_line"))
+    links = stored(near.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_line", "b_line")
+                   .mapInArrow(partial(_similar_pairs, similarity=similarity), "a long, b long"))
     groups = stored(connected_components(links, "a", "b"))
     members = (members.join(groups, F.col("key") == F.col("vertex"), "left")
                .select("band", "key", F.coalesce("component", "key").alias("component")))
-    return links.unionByName(_links_in_bands(stored(members), texts, similarity))
+    return links.unionByName(stored(_links_in_bands(members, texts, similarity)))
 
 
 def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -186,14 +216,14 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     the smallest id stays, there the first. Lines of fewer than ``least_chars`` characters are
     repeated only by equal ones.
     """
-    lines = stored(_signed(_lines(docs), least_chars))
-    distinct = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies"),
-                                               F.first("signature").alias("signature"), F.first("dense").alias("dense")))
-    groups = connected_components(similar_lines(docs, distinct, similarity), "a", "b")
-    members = stored(distinct.join(groups, F.col("key") == F.col("vertex"), "left")
-                     .select("key", "place", "copies", F.coalesce("component", "key").alias("component")))
-    kept = stored(members.groupBy("component").agg(F.min("place").alias("kept"), F.sum("copies").alias("copies"))
-                  .where("copies > 1").drop("copies"))
+    kind = docs.schema["id"].dataType.simpleString()
+    lines = stored(docs.select("id", F.lower("text").alias("text")).mapInArrow(
+        partial(_signed, least_chars=least_chars), f"id {kind}, no int, key long, bands array<long>"))
+    places = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies")))
+    groups = connected_components(similar_lines(docs, lines, places, similarity), "a", "b")
+    members = stored(places.join(groups, F.col("key") == F.col("vertex"), "left").where("copies > 1 or vertex is not null")
+                     .select("key", "place", F.coalesce("component", "key").alias("component")))
+    kept = members.groupBy("component").agg(F.min("place").alias("kept"))
     known = stored(members.select("key", "component").join(kept, "component").select("key", "kept"))
     return (lines.select("id", "no", "key").join(small_side(known), "key").where(F.struct("id", "no") != F.col("kept"))
             .groupBy("id").agg(F.collect_set("no").alias("removed")))
