@@ -28,9 +28,11 @@ LEAST_CHARS = 20
 SHINGLE = 9
 BANDS, BAND_ROWS = 9, 4
 # Characters that are hashed at once, and shingles that are compared at once.
-CHUNK_CHARS, CHUNK_SHINGLES = 1 << 19, 1 << 21
+CHUNK_CHARS, CHUNK_SHINGLES = 1 << 17, 1 << 19
 # Lines and characters of a band that are held against each other in one row.
 BLOCK_LINES, BLOCK_CHARS = 128, 1 << 16
+# Shingles that are counted for a block's lines at once.
+BLOCK_COLUMNS = 2048
 
 _RANDOM = np.random.default_rng(9)
 _FLIPS, _FACTORS = _RANDOM.integers(1, 1 << 32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32) | np.uint32(1)
@@ -61,8 +63,10 @@ def _band_values(lines: list[str]) -> np.ndarray:
     """The values of each line's bands, one row per line."""
     hashes, counts = _hashes(lines)
     firsts = np.cumsum(counts) - counts
-    least = np.stack([np.minimum.reduceat((hashes ^ flip) * factor, firsts)
-                      for flip, factor in zip(_FLIPS, _FACTORS, strict=True)], axis=1).astype(np.uint64)
+    least, mixed = np.empty((len(lines), len(_FLIPS)), dtype=np.uint64), np.empty_like(hashes)
+    for k, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS, strict=True)):
+        np.multiply(np.bitwise_xor(hashes, flip, out=mixed), factor, out=mixed)
+        least[:, k] = np.minimum.reduceat(mixed, firsts)
     values = np.arange(BANDS, dtype=np.uint64)[None, :]
     for row in range(BAND_ROWS):
         values = mix(values * np.uint64(0x9E3779B97F4A7C15) + least[:, row::BAND_ROWS] + np.uint64(1))
@@ -85,7 +89,7 @@ def _signed(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.
         ids, found, chars = batch.column(0), [], 0
         for row, text in enumerate(batch.column(1)):
             for number, line in enumerate((text.as_py() or "").split("\n")):
-                line = line.strip(" ")
+                line = line.strip(" ").lower()
                 if line:
                     found.append((row, number, line))
                     chars += len(line)
@@ -96,12 +100,18 @@ def _signed(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.
             yield signed(ids, found)
 
 
-def _alike(lines: list[str], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether lines ``a[i]`` and ``b[i]`` have similar sets of shingles, for every i."""
-    hashes, counts = _hashes(lines)
+def _sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of one line after another, and how many each line has."""
+    hashes, counts = _hashes([line.lower() for line in lines])
     owned = distinct(np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), counts) | hashes)
     sizes = np.bincount((owned >> np.uint64(32)).astype(np.int64), minlength=len(lines))
-    firsts, hashes = np.cumsum(sizes) - sizes, owned & np.uint64(0xFFFFFFFF)
+    return owned & np.uint64(0xFFFFFFFF), sizes
+
+
+def _alike(lines: list[str], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines ``a[i]`` and ``b[i]`` have similar sets of shingles, for every i."""
+    hashes, sizes = _sets(lines)
+    firsts = np.cumsum(sizes) - sizes
     alike = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
     rest = np.flatnonzero(alike)
     chunks = np.cumsum(sizes[a[rest]] + sizes[b[rest]]) // CHUNK_SHINGLES
@@ -118,6 +128,25 @@ def _alike(lines: list[str], a: np.ndarray, b: np.ndarray, similarity: float) ->
     return alike
 
 
+def _all_alike(lines: list[str], similarity: float) -> np.ndarray:
+    """Whether any two of a block's lines are similar, as a matrix."""
+    hashes, sizes = _sets(lines)
+    order = np.argsort(hashes)
+    hashes, owners = hashes[order], np.repeat(np.arange(len(lines)), sizes)[order]
+    column = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
+    # Only shingles of two lines or more count for a pair.
+    shared = np.bincount(column)[column] > 1
+    owners, column = owners[shared], column[shared]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
+    common = np.zeros((len(lines), len(lines)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+        first, last = np.searchsorted(column, [start, start + BLOCK_COLUMNS])
+        holds = np.zeros((len(lines), BLOCK_COLUMNS), dtype=np.float32)
+        holds[owners[first:last], column[first:last] - start] = 1
+        common += holds @ holds.T
+    return common * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-9
+
+
 def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -141,21 +170,21 @@ def _similar_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float) ->
         for same, others, lines in zip(*(batch.column(k) for k in range(3)), strict=True):
             sides = [others.values] if same.as_py() else [others.values, lines.values]
             key, component = (np.concatenate([side.field(k).to_numpy() for side in sides]) for k in (0, 1))
-            first = len(others.values)
-            a, b = np.triu_indices(first, 1) if same.as_py() else np.divmod(np.arange(first * (len(key) - first)), len(key) - first)
-            b = b if same.as_py() else b + first
-            apart = component[a] != component[b]
-            if apart.any():
-                a, b = a[apart], b[apart]
-                alike = _alike([line for side in sides for line in side.field(2).to_pylist()], a, b, similarity)
-                yield _links(key[a[alike]], key[b[alike]])
+            meets = component[:, None] != component
+            if same.as_py():
+                meets = np.triu(meets)
+            else:
+                meets[len(others.values):], meets[:, :len(others.values)] = False, False
+            if meets.any():
+                a, b = np.nonzero(meets & _all_alike([x for side in sides for x in side.field(2).to_pylist()], similarity))
+                yield _links(key[a], key[b])
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The text of the lines at ``places`` (key, place), without a look at any other line."""
     wanted = stored(places.groupBy("place.id").agg(F.collect_list(F.struct("key", "place.no")).alias("wanted")))
     return (docs.join(small_side(wanted, F.size("wanted")), "id")
-            .select(F.split(F.lower("text"), "\n").alias("parts"), F.inline("wanted"))
+            .select(F.split("text", "\n").alias("parts"), "wanted").select("parts", F.inline("wanted"))
             .select("key", F.trim(F.get("parts", "no")).alias("line"))
             # Where rows repeat an id, they may hold other lines there, or none.
             .where("line <> ''"))
@@ -217,7 +246,7 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.8, least_chars: int
     repeated only by equal ones.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    lines = stored(docs.select("id", F.lower("text").alias("text")).mapInArrow(
+    lines = stored(docs.select("id", "text").mapInArrow(
         partial(_signed, least_chars=least_chars), f"id {kind}, no int, key long, bands array<long>"))
     places = stored(lines.groupBy("key").agg(F.min(F.struct("id", "no")).alias("place"), F.count("*").alias("copies")))
     groups = connected_components(similar_lines(docs, lines, places, similarity), "a", "b")
