@@ -216,6 +216,13 @@ def test_other_columns_may_have_any_name(spark):
     assert [tuple(r) for r in found] == [(1, *rows[0][1:], 0), (2, "", "x", "y", "z", 1)]
 
 
+def test_rows_that_repeat_an_id_keep_their_own_lines(spark):
+    first, second = made_up_text(11, 30), made_up_text(12, 30)
+    rows = [(1, first), (1, second), (2, changed(first, 1, 1)), (3, changed(second, 1, 1)), (4, made_up_text(13, 30))]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {2, 3}
+
+
 def test_short_lines_go_only_where_they_are_equal(spark):
     rows = [(1, "Les.\n\nshort one\n \nles. "), (2, "Les.\n\nshort ones\n")]
     found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

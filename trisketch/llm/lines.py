@@ -73,11 +73,22 @@ def _band_values(lines: list[str]) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _key(line: str) -> bytes:
+    return blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+
+
+def _with_own_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those rows of (key, line) whose key is the line's."""
+    for batch in batches:
+        keys = b"".join(_key(line.lower()) for line in batch.column(1).to_pylist())
+        yield batch.filter(pa.array(np.frombuffer(keys, dtype=np.int64) == batch.column(0).to_numpy()))
+
+
 def _signed(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
     """Every line that is not blank: id, its number, a key equal for equal lines, and its bands if it is long enough."""
     def signed(ids: pa.Array, found: list[tuple[int, int, str]]) -> pa.RecordBatch:
         rows, numbers, lines = zip(*found, strict=True)
-        keys = b"".join(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest() for line in lines)
+        keys = b"".join(map(_key, lines))
         long = [line for line in lines if len(line) >= least_chars]
         sizes = [BANDS if len(line) >= least_chars else 0 for line in lines]
         values = _band_values(long).ravel() if long else np.zeros(0, dtype=np.int64)
@@ -186,8 +197,8 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return (docs.join(small_side(wanted, F.size("wanted")), "id")
             .select(F.split("text", "\n").alias("parts"), "wanted").select("parts", F.inline("wanted"))
             .select("key", F.trim(F.get("parts", "no")).alias("line"))
-            # Where rows repeat an id, they may hold other lines there, or none.
-            .where("line <> ''"))
+            # Where rows repeat an id, only one of them may have the line there.
+            .where("line <> ''").mapInArrow(_with_own_key, "key long, line string"))
 
 
 def _links_in_bands(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
