@@ -11,11 +11,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trisketch.llm import decontamination, language, lines, ngram_join, packing, quality, secrets, sharding, vectors, warc
+from trisketch.llm import (decontamination, language, lines, ngram_join, packing, quality, secrets, sharding, shingles,
+                           vectors, warc)
 from trisketch.storage import fresh_folder
 
 DOCS = "doc_id long, text string, start string"
@@ -74,6 +76,19 @@ def test_near_copies_equal_all_pairs(docs, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_segments_travel_packed_and_once_per_set():
+    text = " ".join(f"word{k}" for k in range(400))
+    column = pa.array([text, text.upper(), None, "", text + " more"], pa.large_string())
+    first, *_, longer = shingles.shingle_sets(column, 5)
+    number = sum(len(ngram_join._segments(s, 80)) for s in (first, longer))
+    rows = pa.Table.from_batches(ngram_join._segment_partition(iter([pa.record_batch({"text": column})]), 5, 80, groups=3))
+    assert set(rows["group"].to_pylist()) == {0, 1, 2}
+    assert sum(map(len, rows["segments"].to_pylist())) == 4 * number
+    assert sum(map(len, rows["owners"].to_pylist())) == 8 * number
+    shared = [ngram_join._shared_in_group(rows.slice(k, 1)) for k in range(rows.num_rows)]
+    assert sum(len(t) for t in shared) > number / 2 and {n for t in shared for n in t["size"].to_pylist()} == {2}
+
+
 def test_every_token_is_in_one_place(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     limits = packing.Limits(tokens=256, segments=4, loss_tokens=200)

@@ -29,11 +29,11 @@ from trisketch.llm.tables import small_side, stored
 
 BAND_RATIO = 1.25
 BLOCK_SHINGLES = 1 << 20
+# Shingles whose segments are compared in one group, about half as many segments.
+GROUP_SHINGLES = 1 << 22
+PACKED_SEGMENTS = 1 << 21
 PROBE_COST = 1.0
 
-_SETS = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("key", pa.int64()), ("check", pa.int64()),
-                   ("segments", pa.list_(pa.int64()))])
-
 
 @lru_cache(maxsize=None)
 def _band(number: int, percent: int) -> tuple[int, int, int, int]:
@@ -73,20 +73,66 @@ def _segments(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
-def _describe_partition(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two checksums of a set. Equal sets have equal ones."""
+    return mix(hashes).sum(dtype=np.uint64), mix(hashes ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
+
+
+def _describe_partition(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(len(hashes), *_keys(hashes)) for hashes in shingle_sets(batch.column("text"), size)]
+        keys = np.array([row[1:] for row in found], dtype=np.uint64).reshape(-1, 2).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([row[0] for row in found], pa.int64()),
+                                          pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy())],
+                                         names=["id", "n", "key", "check"])
+
+
+def _pack(sets: dict[int, np.ndarray], groups: int) -> pa.RecordBatch:
+    """One row per group of segment hashes: its segments and the keys of the sets they belong to."""
+    segments = np.concatenate([*sets.values(), np.zeros(0, dtype=np.uint64)])
+    owners = np.repeat(np.array(list(sets), dtype=np.uint64), [len(s) for s in sets.values()])
+    group = ((segments >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    # Within a group the lower half of the hash tells segments apart; a chance match only costs a comparison.
+    short, owners = segments[order].astype(np.uint32), owners[order]
+    present, first = np.unique(group[order], return_index=True)
+    spans = list(zip(first, np.append(first, len(order))[1:], strict=True))
+    return pa.RecordBatch.from_arrays([pa.array(present), *(pa.array([x[a:b].tobytes() for a, b in spans], pa.binary())
+                                                            for x in (short, owners))],
+                                      names=["group", "segments", "owners"])
+
+
+def _segment_partition(batches: Iterator[pa.RecordBatch], size: int, percent: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """The packed segments of every distinct set, some ``PACKED_SEGMENTS`` at a time."""
     for batch in batches:
-        counts, keys, checks, bounds, segments = [], [], [], [0], []
+        sets: dict[int, np.ndarray] = {}
+        waiting = 0
         for hashes in shingle_sets(batch.column("text"), size):
-            counts.append(len(hashes))
-            keys.append(int(mix(hashes).sum(dtype=np.uint64)))
-            checks.append(int(mix(hashes ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)))
-            segments.append(_segments(hashes, percent) if len(hashes) else hashes)
-            bounds.append(bounds[-1] + len(segments[-1]))
-        flat = np.concatenate([*segments, np.zeros(0, dtype=np.uint64)]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("id"), pa.array(counts, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64)),
-            pa.array(np.array(checks, np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))], schema=_SETS)
+            key = int(_keys(hashes)[0])
+            if len(hashes) and key not in sets:
+                sets[key] = _segments(hashes, percent)
+                waiting += len(sets[key])
+            if waiting >= PACKED_SEGMENTS:
+                yield _pack(sets, groups)
+                sets, waiting = {}, 0
+        yield _pack(sets, groups)
+
+
+def _shared_in_group(table: pa.Table) -> pa.Table:
+    """The segments of one group that several different sets have, with those sets and their number."""
+    segments = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in table.column("segments")])
+    owners = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("owners")])
+    order = np.lexsort((owners, segments))
+    segments, owners = segments[order], owners[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (segments[1:] != segments[:-1]) | (owners[1:] != owners[:-1])
+    segments, owners = segments[new], owners[new]
+    _, place, sizes = np.unique(segments, return_inverse=True, return_counts=True)
+    sizes = sizes[place]
+    common = sizes > 1
+    group = np.int64(table.column("group")[0].as_py()) << np.int64(32)
+    return pa.table({"segment": group + segments[common].astype(np.int64), "key": owners[common].view(np.int64),
+                     "size": sizes[common].astype(np.int64)})
 
 
 def _shingle_partition(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -179,11 +225,20 @@ def _join_partition(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def _routes(sets: DataFrame) -> DataFrame:
+def _shared_segments(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Every segment that different sets have in common: ``id`` and ``n`` of each, ``segment`` and ``size``, their number.
+
+    Most segments belong to one set alone. All are shuffled once, packed to twelve bytes each, and only the shared ones go on.
+    """
+    groups = -(-(classes.agg(F.sum("n")).first()[0] or 1) // GROUP_SHINGLES)
+    packed = texts.where("id is not null").select("text").mapInArrow(
+        partial(_segment_partition, size=size, percent=percent, groups=groups), "group long, segments binary, owners binary")
+    found = stored(packed.groupBy("group").applyInArrow(_shared_in_group, "segment long, key long, size long"))
+    return stored(found.join(small_side(classes.select("key", F.col("first").alias("id"), "n")), "key").drop("key"))
+
+
+def _routes(shared: DataFrame) -> DataFrame:
     """Where each document goes: ``id`` and ``to``, a list of ``block``, ``part`` and whether it is indexed there."""
-    rows = sets.select("id", "n", F.explode("segments").alias("segment"))
-    common = stored(rows.groupBy("segment").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = stored(rows.join(small_side(common), "segment"))
     homes = shared.groupBy("id").agg(F.max(F.struct("size", "segment")).alias("home"))
     # A group's documents can differ in their largest segment. Each moves to the largest that any
     # document it shares a segment with has chosen, so that a group fills few blocks.
@@ -194,10 +249,14 @@ def _routes(sets: DataFrame) -> DataFrame:
     parts = stored(homes.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")))
     homes = stored(homes.join(parts, "block")
                         .select("id", "block", F.pmod(F.xxhash64("id"), "parts").alias("part")))
-    placed = shared.select("id", "segment").join(homes, "id")
-    targets = stored(placed.select("segment", F.struct("block", "part").alias("to")).distinct())
-    visits = (placed.select("id", "segment", F.struct("block", "part").alias("own")).join(targets, "segment")
-              .where("to < own").select("id", "to.block", "to.part", F.lit(False).alias("indexed")).distinct())
+    placed = shared.select("id", "n", "segment").join(homes, "id").select("id", "n", "segment", F.struct("block", "part").alias("own"))
+    targets = stored(placed.select("segment", F.col("own").alias("to")).distinct())
+    # Of two blocks that share segments, one sends its documents to the other: that with the fewer shingles to send.
+    both = stored(placed.join(targets, "segment").where("to <> own")
+                  .select("id", "n", "own", "to", F.least("own", "to").alias("x"), F.greatest("own", "to").alias("y")).distinct())
+    senders = stored(both.groupBy("x", "y").agg(F.sum(F.when(F.col("own") == F.col("x"), F.col("n")).otherwise(-F.col("n"))).alias("more"))
+                     .select("x", "y", F.when(F.col("more") <= 0, F.col("x")).otherwise(F.col("y")).alias("own")))
+    visits = both.join(senders, ["x", "y", "own"]).select("id", "to.block", "to.part", F.lit(False).alias("indexed"))
     routes = homes.select("id", "block", "part", F.lit(True).alias("indexed")).unionByName(visits)
     return stored(routes.groupBy("id").agg(F.collect_list(F.struct("block", "part", "indexed")).alias("to")))
 
@@ -215,15 +274,11 @@ def join_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col:
     columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = stored(texts.mapInArrow(partial(_describe_partition, size=size, percent=percent),
-                                   "id long, n long, key long, check long, segments array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()))
-    # Equal sets have equal segments: one row of each class stands for all.
-    classes = stored(sets.where("n > 0 and id is not null").groupBy("key", "check", "n")
-                     .agg(F.min("id").alias("first"), F.min("row").alias("row")))
-    chosen = (sets.where(F.size("segments") > 0).select("row", "n", "segments")
-              .join(classes.select("row", F.col("first").alias("id")), "row"))
-    moved = (texts.join(small_side(_routes(chosen), F.size("to")), "id").select("id", "to", "text")
+    sets = stored(texts.mapInArrow(partial(_describe_partition, size=size), "id long, n long, key long, check long"))
+    # Equal sets have equal segments: one document of each class stands for all.
+    classes = stored(sets.where("n > 0 and id is not null").groupBy("key", "check", "n").agg(F.min("id").alias("first")))
+    shared = _shared_segments(texts, classes, size, percent)
+    moved = (texts.join(small_side(_routes(shared), F.size("to")), "id").select("id", "to", "text")
              .mapInArrow(partial(_shingle_partition, size=size),
                          "id long, to array<struct<block:long,part:long,indexed:boolean>>, shingles binary"))
     links = (moved.select("id", "shingles", F.inline("to")).repartition("block", "part")
@@ -233,7 +288,7 @@ def join_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col:
     groups = connected_components(links, "a", "b")
     classes = stored(classes.join(groups, F.col("first") == F.col("vertex"), "left")
                           .select("key", "check", "n", F.coalesce("component", "first").alias("component_id")))
-    return (sets.drop("segments", "row").join(classes, ["key", "check", "n"], "left")
+    return (sets.join(classes, ["key", "check", "n"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 

@@ -60,17 +60,22 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 def _measure_partition(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = _statistics(batch.column("_text"))
-        yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(v) for v in values.T)], schema=schema)
+        kept = [batch.column(name) for name in schema.names[:-len(STATISTICS)]]
+        yield pa.RecordBatch.from_arrays([*kept, *(pa.array(v) for v in values.T)], schema=schema)
 
 
 def measure(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` and the ``STATISTICS`` of every whole text; a null text counts as empty."""
-    kept = docs.select(F.col(text_col).alias("_text"), *(F.col(c).alias(f"_{k}") for k, c in enumerate(keep)))
-    fields = kept.drop("_text").schema
-    schema = pa.schema([*kept.drop("_text").limit(0).toArrow().schema, *((s, pa.float64()) for s in STATISTICS)])
-    ddl = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in fields), *(f"{s} double" for s in STATISTICS)])
+    """The columns ``keep`` and the ``STATISTICS`` of every whole text; a null text counts as empty.
+
+    A text that is also kept goes to the tasks and back once.
+    """
+    names = {c: "_text" if c == text_col else f"_{k}" for k, c in enumerate(keep)}
+    kept = docs.select(F.col(text_col).alias("_text"), *(F.col(c).alias(k) for c, k in names.items() if c != text_col))
+    fields = kept if text_col in names else kept.drop("_text")
+    schema = pa.schema([*fields.limit(0).toArrow().schema, *((s, pa.float64()) for s in STATISTICS)])
+    ddl = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in fields.schema), *(f"{s} double" for s in STATISTICS)])
     measured = kept.mapInArrow(partial(_measure_partition, schema=schema), ddl)
-    return measured.select(*(F.col(f"_{k}").alias(c) for k, c in enumerate(keep)), *STATISTICS)
+    return measured.select(*(F.col(names[c]).alias(c) for c in keep), *STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -209,9 +214,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str], accept_
     """
     model = learn(docs, labels, ~held_out())
     # Under names of their own, so that none is taken for a statistic.
-    kept = [f"kept{k}" for k in range(len(keep))]
-    rows = docs.select("text", held_out().alias("kept"), *(F.col(f"`{c}`").alias(k) for c, k in zip(keep, kept, strict=True)))
-    scored = measure(rows, ["kept", *kept]).select("kept", *kept, model.score().alias("score"))
+    kept = ["text" if c == "text" else f"kept{k}" for k, c in enumerate(keep)]
+    others = [F.col(f"`{c}`").alias(k) for c, k in zip(keep, kept, strict=True) if c != "text"]
+    scored = measure(docs.select("text", held_out().alias("kept"), *others), ["kept", *kept]).select(
+        "kept", *dict.fromkeys(kept), model.score().alias("score"))
     return scored.select(*(F.col(k).alias(c) for c, k in zip(keep, kept, strict=True)), F.col("kept").alias("held_out"), "score",
                          (F.col("score") >= accept_from).cast("int").alias("predicted"))
 
