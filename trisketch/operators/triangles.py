@@ -17,12 +17,13 @@ is the destination of a large share of all oriented edges.
 
 The colour estimator keeps only the edges whose endpoints share a colour and counts triangles per
 colour class, times ``C**2``; the part estimator counts triangles per edge part, times ``C**2``.
-Both run the same exact counter on the sampled subgraphs, with the sample key added to ``by``.
+Whether a sample keeps an edge follows from the edge's ends.  So the edges that any sample keeps make one
+graph, whose triangles are listed once, and each counts for the samples that keep its three edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -213,9 +214,39 @@ def zero_fill(counts: DataFrame, groups: DataFrame, keys: Sequence[str], value:
             .select(*keys, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)))
 
 
-def count_triangles(simple: DataFrame, groups: DataFrame, by: Sequence[str] = ("graph",), **tuning) -> DataFrame:
-    """Exact triangles per group of ``groups`` (0 for groups without any)."""
-    return zero_fill(TriangleJob(simple, by, **tuning).per_group(), groups, by)
+# Tells of an edge's two ends whether a sample keeps the edge.
+Keeps = Callable[[str, str], Column]
+
+
+def every_edge() -> dict[str, Keeps]:
+    """The whole graph, as a sample for ``sampled_triangles``."""
+    return {"all": lambda a, b: F.lit(True)}
+
+
+def sampled_triangles(simple: DataFrame, samples: Mapping[str, Keeps], by: Sequence[str] = ("graph",), **tuning) -> DataFrame:
+    """Per group and ``sample``, the ``triangles`` whose three edges the sample keeps (none: no row).
+
+    Edges that no sample keeps are left out first.  The others are counted in one plan, however many samples keep them.
+    """
+    by, kept = list(by), F.lit(False)
+    for keeps in samples.values():
+        kept = kept | keeps("u", "v")
+    corners = (TriangleJob(simple.where(kept), by, **tuning).closing()
+               .select(*by, "u", "v", F.explode("common").alias("w")))
+    holding = [F.when(keeps("u", "v") & keeps("u", "w") & keeps("v", "w"), F.lit(name)) for name, keeps in samples.items()]
+    return (corners.select(*by, F.explode(F.array_compact(F.array(*holding))).alias("sample"))
+            .groupBy(*by, "sample").agg(F.count("*").alias("triangles")))
+
+
+def count_triangles(simple: DataFrame, groups: DataFrame, by: Sequence[str] = ("graph",),
+                    counted: DataFrame | None = None, **tuning) -> DataFrame:
+    """Exact triangles per group of ``groups`` (0 for groups without any).
+
+    ``counted`` holds ``sampled_triangles`` with ``every_edge`` among the samples, where others are counted as well.
+    """
+    found = (TriangleJob(simple, by, **tuning).per_group() if counted is None
+             else counted.where(F.col("sample") == "all").drop("sample"))
+    return zero_fill(found, groups, by)
 
 
 class Coloring(NamedTuple):
@@ -245,19 +276,28 @@ def color_samples(simple: DataFrame, variants: Sequence[tuple], group: str = "gr
                     F.col("s.color").alias("color"), "u", "v"))
 
 
-def color_estimates(simple: DataFrame, groups: DataFrame, variants: Sequence[tuple],
-                    group: str = "graph", key: str = "run", **tuning) -> DataFrame:
+def color_keeps(variants: Sequence[tuple]) -> dict[str, Keeps]:
+    """Each colouring as a sample of the edges whose ends share a colour."""
+    def keeps(row: HashRow, colors: int, family: HashFamily) -> Keeps:
+        return lambda a, b: family.bucket(a, row, colors) == family.bucket(b, row, colors)
+
+    return {f"color {v.key}": keeps(v.row, v.colors, v.family) for v in (Coloring(*v) for v in variants)}
+
+
+def color_estimates(simple: DataFrame, groups: DataFrame, variants: Sequence[tuple], group: str = "graph",
+                    key: str = "run", counted: DataFrame | None = None, **tuning) -> DataFrame:
     """Per group and variant: ``estimate = C**2 * triangles whose corners share one colour``.
 
-    Every group of ``groups`` gets a row for every variant, 0 when the sample has no triangle.
+    Every group of ``groups`` gets a row for every variant, 0 when the sample has no triangle.  ``counted`` holds
+    ``sampled_triangles`` with ``color_keeps(variants)`` among the samples, where others are counted as well.
     """
-    samples = color_samples(simple, variants, group, key)
-    per_class = TriangleJob(samples, [group, key, "colors", "color"], **tuning).per_group()
-    per_variant = (per_class.groupBy(group, key, "colors")
-                   .agg((F.sum("triangles") * F.col("colors") * F.col("colors")).cast("bigint").alias("estimate")))
-    grid = groups.select(group, F.inline(F.array(*[F.struct(F.lit(v).alias(key), F.lit(c).alias("colors"))
-                                                    for v, _, c, *_ in variants])))
-    return zero_fill(per_variant, grid, [group, key, "colors"], "estimate")
+    if counted is None:
+        counted = sampled_triangles(simple, color_keeps(variants), [group], **tuning)
+    grid = groups.select(group, F.inline(F.array(*[
+        F.struct(F.lit(v).alias(key), F.lit(c).alias("colors"), F.lit(f"color {v}").alias("sample")) for v, _, c, *_ in variants])))
+    return (grid.join(counted, [group, "sample"], "left")
+            .select(group, key, "colors", (F.coalesce("triangles", F.lit(0)) * F.col("colors") * F.col("colors"))
+                    .cast("bigint").alias("estimate")))
 
 
 def triangles_per_color(simple: DataFrame, groups: DataFrame, row: HashRow, colors: int,
@@ -276,17 +316,26 @@ def median_estimate(per_run: DataFrame, group: str = "graph") -> DataFrame:
         truncate(F.median("estimate")).alias("estimate"))
 
 
-def part_samples(simple: DataFrame, row: HashRow, parts: int, group: str = "graph") -> DataFrame:
-    """Simple edges with their part: ``(group, part, u, v)``."""
-    return simple.select(group, edge_part("u", "v", row, parts).alias("part"), "u", "v")
+def part_keeps(row: HashRow, parts: int) -> dict[str, Keeps]:
+    """Each of the ``parts`` edge parts as a sample."""
+    def keeps(part: int) -> Keeps:
+        return lambda a, b: edge_part(a, b, row, parts) == part
+
+    return {f"part {part}": keeps(part) for part in range(parts)}
 
 
-def triangles_per_part(simple: DataFrame, groups: DataFrame, row: HashRow, parts: int,
-                       group: str = "graph", **tuning) -> DataFrame:
-    """Triangles whose three edges share part ``p``, for every group and ``p < parts``."""
-    per_part = TriangleJob(part_samples(simple, row, parts, group), [group, "part"], **tuning).per_group()
+def triangles_per_part(simple: DataFrame, groups: DataFrame, row: HashRow, parts: int, group: str = "graph",
+                       counted: DataFrame | None = None, **tuning) -> DataFrame:
+    """Triangles whose three edges share part ``p``, for every group and ``p < parts``.
+
+    ``counted`` holds ``sampled_triangles`` with ``part_keeps(row, parts)`` among the samples, where others are
+    counted as well.
+    """
+    if counted is None:
+        counted = sampled_triangles(simple, part_keeps(row, parts), [group], **tuning)
     grid = groups.select(group, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    return zero_fill(per_part, grid, [group, "part"])
+    named = grid.withColumn("sample", F.concat(F.lit("part "), "part"))
+    return zero_fill(named.join(counted, [group, "sample"]).select(group, "part", "triangles"), grid, [group, "part"])
 
 
 def scaled_total(per_key: DataFrame, factor: int, group: str = "graph") -> DataFrame:

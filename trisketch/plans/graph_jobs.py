@@ -513,13 +513,14 @@ def color_hash_comparison(spark: SparkSession, tables_dir: str, colors: int = CO
     check_positive(colors=colors, runs=runs)
     families = families or HASH_FAMILIES
     e, rows = _edges(spark, tables_dir), _rows(spark, tables_dir, runs)
-    simple = materialize(G.simple_edges(e))
+    simple = G.simple_edges(e)
     graphs = materialize(_graphs(e))
-    per_run = T.color_estimates(simple, graphs, [(f"{name}/{r.row_no}", r, colors, family)
-                                                 for name, family in families.items() for r in rows])
+    variants = [(f"{name}/{r.row_no}", r, colors, family) for name, family in families.items() for r in rows]
+    counted = materialize(T.sampled_triangles(simple, T.every_edge() | T.color_keeps(variants)))
+    per_run = T.color_estimates(simple, graphs, variants, counted=counted)
     medians = (per_run.groupBy("graph", F.substring_index("run", "/", 1).alias("hash"))
                .agg(T.truncate(F.median("estimate")).alias("estimate")))
-    exact = T.count_triangles(simple, graphs).withColumnRenamed("triangles", "exact")
+    exact = T.count_triangles(simple, graphs, counted=counted).withColumnRenamed("triangles", "exact")
     return medians.join(exact, "graph").select(
         "graph", "hash", "estimate", "exact",
         F.when(F.col("exact") > 0, F.abs(F.col("estimate") - F.col("exact")) / F.col("exact")).alias("rel_error"))
