@@ -665,8 +665,8 @@ def triangle_report(edges: DataFrame, groups: DataFrame, rows: list[HashRow] | N
 
     'color' is the truncated median of ``runs`` colour estimates (hash rows ``0 .. runs-1``),
     'part' the hashed edge-part estimate (hash row 0, one run) and 'exact' the exact count.
-    Parameters are checked before any work; the simple edge set is computed once and shared by
-    every run and method.  Every group of ``groups`` is reported, with 0 edges when it has none.
+    Parameters are checked before any work; triangles are listed once and shared by every run and
+    method.  Every group of ``groups`` is reported, with 0 edges when it has none.
     """
     unknown = [m for m in methods if m not in REPORT_METHODS]
     if unknown or not methods:
@@ -675,20 +675,28 @@ def triangle_report(edges: DataFrame, groups: DataFrame, rows: list[HashRow] | N
     if ("color" in methods or "part" in methods) and (rows is None or len(rows) < runs):
         raise ValueError(f"the sampling methods need {runs} hash rows")
     raw = T.zero_fill(G.edge_count(edges, by=(group,)), groups, [group], "n_edges")
-    simple = materialize(G.simple_edges(edges, by=(group,)))
+    simple = G.simple_edges(edges, by=(group,))
+    colorings = [(r.row_no, r, colors) for r in rows[:runs]] if "color" in methods else []
+    samples = T.color_keeps(colorings)
+    if "part" in methods:
+        samples |= T.part_keeps(rows[0], colors)
+    if "exact" in methods:
+        samples |= T.every_edge()
+    # An exact count alone needs no list of triangles.
+    counted = materialize(T.sampled_triangles(simple, samples, [group])) if set(methods) != {"exact"} else None
     parts = []
     if "color" in methods:
-        est = T.color_estimates(simple, groups, [(r.row_no, r, colors) for r in rows[:runs]], group=group)
+        est = T.color_estimates(simple, groups, colorings, group=group, counted=counted)
         med = T.median_estimate(est, group)
         parts.append(med.select(group, F.lit("color").alias("method"), F.lit(runs).alias("runs"),
                                 F.col("estimate").alias("triangles")))
     if "part" in methods:
-        per_part = T.triangles_per_part(simple, groups, rows[0], colors, group)
+        per_part = T.triangles_per_part(simple, groups, rows[0], colors, group, counted=counted)
         est = T.scaled_total(per_part, colors * colors, group)
         parts.append(est.select(group, F.lit("part").alias("method"), F.lit(1).alias("runs"),
                                 F.col("estimate").alias("triangles")))
     if "exact" in methods:
-        tri = T.count_triangles(simple, groups, by=(group,))
+        tri = T.count_triangles(simple, groups, by=(group,), counted=counted)
         parts.append(tri.select(group, F.lit("exact").alias("method"), F.lit(1).alias("runs"), "triangles"))
     per_method = parts[0]
     for p in parts[1:]:
