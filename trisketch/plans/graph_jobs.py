@@ -575,10 +575,11 @@ def color_count_sweep(spark: SparkSession, tables_dir: str, color_counts: tuple[
     simple = materialize(G.simple_edges(e))
     graphs = _graphs(e)
     variants = [(c, row, c) for c in color_counts]
-    est = T.color_estimates(simple, graphs, variants, key="c")
+    counted = materialize(T.sampled_triangles(simple, T.every_edge() | T.color_keeps(variants)))
+    est = T.color_estimates(simple, graphs, variants, key="c", counted=counted)
     kept = (T.color_samples(simple, variants, key="c").groupBy("graph", "c")
             .agg(F.count("*").alias("kept_edges")))
-    exact = T.count_triangles(simple, graphs).withColumnRenamed("triangles", "exact")
+    exact = T.count_triangles(simple, graphs, counted=counted).withColumnRenamed("triangles", "exact")
     return (est.join(kept, ["graph", "c"], "left").join(exact, "graph")
             .select("graph", F.col("c").cast("int").alias("colors"),
                     F.coalesce("kept_edges", F.lit(0)).cast("bigint").alias("kept_edges"), "estimate", "exact"))
