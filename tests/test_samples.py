@@ -8,7 +8,8 @@ from trisketch.operators import triangles as T
 from trisketch.plans import graph_jobs as J
 
 
-@pytest.mark.parametrize("job", [J.color_hash_comparison, J.triangle_estimate_errors, J.color_count_sweep], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [J.color_hash_comparison, J.triangle_estimate_errors, J.color_count_sweep,
+                                 J.estimator_comparison_report], ids=lambda j: j.__name__)
 def test_triangles_are_listed_once_for_all_samples(spark, small_dir, monkeypatch, job):
     listings = []
 

@@ -759,8 +759,7 @@ SELECT graph, 'part', CAST(raw.n AS BIGINT), 4, 1, prt.t FROM prt JOIN raw USING
 def estimator_comparison_report(spark: SparkSession, tables_dir: str, colors: int = COLORS, runs: int = RUNS) -> DataFrame:
     """Per graph, the colour-median and edge-part estimates beside the raw edge count.
 
-    Parameters are checked before any work; the simple edge set is computed once and reused by
-    all runs and both methods.
+    Parameters are checked before any work; triangles are listed once for all runs and both methods.
     """
     check_positive(colors=colors, runs=runs)
     rows = _rows(spark, tables_dir, runs)
