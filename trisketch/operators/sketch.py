@@ -146,7 +146,7 @@ def point_estimates(keys: DataFrame, cells: DataFrame, spec: SketchSpec, by: Seq
                     max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Per key ``(*by, item)``: ``est_freq`` = the median over sketch rows of ``sign * counter``.
 
-    Untouched cells count as 0 and every sketch row takes part.  The sketch is checkpointed and
+    Untouched cells count as 0 and every sketch row takes part.  The sketch is stored and
     its size checked: up to ``max_broadcast_cells`` it is shipped to every task as one dense
     counter array per group and the keys are never shuffled; beyond that, keys are expanded per sketch row and
     joined to the cells with hot cells salted.

@@ -293,7 +293,7 @@ COUNT_SKETCH_SQL = _with(_ITEMS, _FREQ, _CELLS, _FULL) + """SELECT stream, CAST(
 
 
 def _interval_freqs(spark: SparkSession, tables_dir: str, left: int, right: int):
-    """The item table and its interval frequencies, checkpointed: the sketch, the estimates and
+    """The item table and its interval frequencies, stored: the sketch, the estimates and
     the totals all read them, and recomputing them would repeat the de-duplication shuffle."""
     items = _items(spark, tables_dir)
     return items, materialize(I.item_frequencies(items, left, right))
