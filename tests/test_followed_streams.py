@@ -13,7 +13,7 @@ from tests.compare import assert_same
 from trisketch.plans.graph_jobs import count_triangles
 from trisketch.sources.tables import read_table
 from trisketch.streaming.bursts import BURST_TRIANGLES_SQL, BurstWatch, burst_triangles
-from trisketch.streaming.trending import TRENDING_ITEMS_SQL, trending_items
+from trisketch.streaming.trending import TRENDING_ITEMS_SQL, Leaderboard, trending_items
 
 JOBS = {"stream_items": (trending_items, TRENDING_ITEMS_SQL), "graph_edges": (burst_triangles, BURST_TRIANGLES_SQL)}
 START = datetime.datetime(2024, 3, 1)
@@ -57,3 +57,22 @@ def test_forgotten_edges_do_not_take_bursts_along(spark, scratch):
     os.makedirs(f"{folder}/whole")
     spark.createDataFrame(rows, schema).toPandas().to_parquet(f"{folder}/whole/graph_edges.parquet")
     assert_same(watch.bursts(), f"{folder}/whole", BURST_TRIANGLES_SQL)
+
+
+def test_leaderboard_counts_only_items_that_can_rank(spark, scratch, monkeypatch):
+    """A few frequent items among many rare ones, with a window in which hardly anything happens."""
+    folder, pick, wanted = tempfile.mkdtemp(dir=scratch), random.Random(4), []
+    rows = [(k, "s", 0, at := START + datetime.timedelta(minutes=pick.uniform(0, 600)), at,
+             pick.choice([pick.randrange(12), pick.randrange(10 ** 9)])) for k in range(8000)]
+    rows += [(k, "s", 1, at := START + datetime.timedelta(days=2, minutes=k % 7), at, k % 3) for k in range(9000, 9005)]
+    schema = "event_id long, stream string, batch_id long, sent_at timestamp, arrived_at timestamp, item long"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/stream_items.parquet")
+    count = Leaderboard._in_windows
+    monkeypatch.setattr(Leaderboard, "_in_windows", lambda board, counts, items: wanted.append(items.count()) or count(board, counts, items))
+    found = trending_items(spark, folder)
+    spark.createDataFrame(rows, schema).toPandas().to_parquet(f"{folder}/whole.parquet")
+    os.makedirs(f"{folder}/whole")
+    os.rename(f"{folder}/whole.parquet", f"{folder}/whole/stream_items.parquet")
+    assert_same(found, f"{folder}/whole", TRENDING_ITEMS_SQL)
+    # The ranking is made once, and most of the 4000 rare items are never spread over the windows that hold them.
+    assert len(wanted) == 2 and wanted[1] < 2500

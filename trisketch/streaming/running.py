@@ -28,9 +28,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large state (distinct sets, de-duplication keys) in RocksDB unless a provider is set."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """Keep large state (distinct sets, de-duplication keys) in RocksDB unless a provider is set.
+
+    RocksDB then doesn't count its rows, for which it would look up every key once more before each write.
+    """
+    for name, value in (("providerClass", ROCKSDB), ("rocksdb.trackTotalNumberOfRows", "false")):
+        if not spark.conf.get(f"spark.sql.streaming.stateStore.{name}", None):
+            spark.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
 
 
 def changelog_sink(tables: EpochTables, table: str) -> Callable[[DataFrame, int], None]:
