@@ -116,3 +116,13 @@ def test_reports_check_parameters_before_work(spark):
             J.frequency_report(spark, missing, **kwargs)
     with pytest.raises(ValueError):
         J.top_k_items_job(spark, missing, k=0)
+
+
+@pytest.mark.parametrize("job", [J.batch_sketches])
+def test_more_items_mean_more_tasks_not_larger_ones(spark, small_dir, monkeypatch, job):
+    dealt, cells = [], J.S.sketch_cells
+    monkeypatch.setattr(J, "TASK_ITEMS", 300)
+    monkeypatch.setattr(J.S, "sketch_cells", lambda freqs, *args, **named: dealt.append(freqs) or cells(freqs, *args, **named))
+    job(spark, small_dir)
+    per_task = dealt[0].groupBy(F.spark_partition_id()).agg(F.sum("freq").alias("items")).agg(F.count("*"), F.max("items")).first()
+    assert per_task[0] > 8 and per_task[1] < 900

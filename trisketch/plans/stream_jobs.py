@@ -313,9 +313,21 @@ SELECT f.stream, f.batch_id, CAST(h.row_no AS INTEGER) AS sketch_row, CAST({affi
   CAST(sum({sign('f.item', 'h')} * f.freq) AS BIGINT) AS counter FROM bf f, hash_rows h WHERE h.row_no < 5 GROUP BY ALL"""
 
 
+# Items that a task turns into cells of their batches.
+TASK_ITEMS = 1 << 18
+
+
 def _batch_cells(spark: SparkSession, tables_dir: str, depth: int, width: int, left: int, right: int) -> DataFrame:
+    """The cells of every batch.
+
+    Rows are dealt by event, then by batch, each time to as many tasks as their number asks for. A task then holds about as
+    many cells however large the table is, and cells are summed up where their batch's items are.
+    """
     spec = load_spec(spark, tables_dir, depth, width)
-    freqs = I.item_frequencies(_items(spark, tables_dir), left, right, by=("stream", "batch_id"))
+    items = _items(spark, tables_dir).select("event_id", "stream", "batch_id", "item")
+    tasks = items.count() // TASK_ITEMS + 1
+    freqs = (I.in_interval(items.repartition(tasks, "event_id"), left, right).repartition(tasks, "stream", "batch_id")
+             .groupBy("stream", "batch_id", "item").agg(F.count("*").alias("freq")))
     return S.sketch_cells(freqs, spec, by=("stream", "batch_id"))
 
 
