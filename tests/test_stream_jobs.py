@@ -118,7 +118,7 @@ def test_reports_check_parameters_before_work(spark):
         J.top_k_items_job(spark, missing, k=0)
 
 
-@pytest.mark.parametrize("job", [J.batch_sketches])
+@pytest.mark.parametrize("job", [J.batch_sketches, J.merge_sketches])
 def test_more_items_mean_more_tasks_not_larger_ones(spark, small_dir, monkeypatch, job):
     dealt, cells = [], J.S.sketch_cells
     monkeypatch.setattr(J, "TASK_ITEMS", 300)
