@@ -268,3 +268,12 @@ def test_live_monitor_waits_for_every_expected_stream(spark, scratch):
     monitor.run(_source(spark, base).select("event_id", "stream", "batch_id", "item"),
                 processing_time="0 seconds", timeout=120, expected_streams=["s", "t"])
     assert {(r["stream"], r["n_batches"], r["n_items"]) for r in monitor.report()[0].collect()} == {("s", 3, 13), ("t", 3, 13)}
+
+
+def test_sketches_of_a_micro_batch_move_items_not_cells(spark, scratch, monkeypatch):
+    made, cells = [], S.sketch_cells
+    monkeypatch.setattr(S, "sketch_cells", lambda *args, **named: made.append(cells(*args, **named)) or made[-1])
+    monitor = Monitor(spark, os.path.join(scratch, uuid.uuid4().hex), S.SketchSpec(ROWS, 3), 1, 5, 2)
+    monitor._process(items_df(spark, item_rows(BATCHES)), 0, False, None)
+    plan = made[0]._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(stream" in plan and "sketch_row" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)

@@ -85,7 +85,8 @@ class Monitor:
         try:
             writer.write("values", values)
             interval = values.where(F.col("item").between(self.left, self.right))
-            cells = S.sketch_cells(interval, self.spec, by=("stream", "batch_id"), weight="n")
+            # An item makes a cell in every sketch row, so items move to their batch, not cells.
+            cells = S.sketch_cells(interval.repartition("stream", "batch_id"), self.spec, by=("stream", "batch_id"), weight="n")
             writer.write("cells", cells)
             ledger = items.groupBy("stream", "batch_id").agg(F.count("item").alias("batch_size"))
             writer.write("ledger", ledger)
@@ -188,9 +189,11 @@ class Monitor:
         # Each piece below feeds several branches of the report, so each is computed once.
         ledger = materialize(self.batch_ledger())
         admitted = ledger.where("admitted").select("stream", "batch_id", "batch_size")
-        keys = admitted.select("stream", "batch_id")
-        values = self.tables.read("values", VALUES_SCHEMA).join(keys, ["stream", "batch_id"], "left_semi")
-        cells = self.tables.read("cells", CELLS_SCHEMA).join(keys, ["stream", "batch_id"], "left_semi")
+        # The admitted batches of a stream are those up to a last one.
+        last = materialize(admitted.groupBy("stream").agg(F.max("batch_id").alias("last_batch")))
+        upto = lambda rows: rows.join(last, "stream").where("batch_id <= last_batch").drop("last_batch")
+        values = upto(self.tables.read("values", VALUES_SCHEMA))
+        cells = upto(self.tables.read("cells", CELLS_SCHEMA))
         groups = ledger.select("stream").distinct()
         per_value = materialize(values.groupBy("stream", "item").agg(F.sum("n").alias("freq")))
         counts = per_value.groupBy("stream").agg(F.sum("freq").alias("n_items"), F.count("*").alias("n_distinct"))
