@@ -279,3 +279,11 @@ def test_hub_out_lists_stay_within_the_degree_bound(spark):
     salted = T.TriangleJob(simple, split_rows=100)
     assert salted.hot is not None
     assert salted.per_group().collect()[0]["triangles"] == n
+
+
+def test_edges_that_cannot_close_a_triangle_are_left_out(spark):
+    triangle, path = [(1, 2), (2, 3), (1, 3)], [(3, 4), (5, 6), (7, 8)]
+    simple = spark.createDataFrame([("g", u, v, 10 * u + v) for u, v in triangle + path], "graph string, u long, v long, name long")
+    job = T.TriangleJob(simple, tag="name")
+    assert sorted(r["name"] for r in job.oriented().collect()) == [12, 13, 23]
+    assert [sorted(r[k] for k in ("uv", "uw", "vw")) for r in job.listed().collect()] == [[12, 13, 23]]

@@ -63,23 +63,32 @@ class TriangleJob:
         return None if self.hot is None else self.hot.withColumnRenamed("vertex", name)
 
     def oriented(self) -> DataFrame:
-        """Edges ``src -> dst`` from the lower to the higher ``(degree, id)``, with ``dst_degree``."""
+        """Edges ``src -> dst`` from the lower to the higher ``(degree, id)``, with ``dst_degree``.
+
+        An edge to a vertex without another one can't be in a triangle and is left out.
+        """
         by = self.by
         deg_u = self.degrees.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("du"))
         deg_v = self.degrees.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("dv"))
         with_u = salted_join(self.simple, deg_u, [*by, "u"], self._hot_as("u"), ["v"])
         with_both = salted_join(with_u, deg_v, [*by, "v"], self._hot_as("v"), ["u"])
         u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-        return with_both.select(*by,
-                                F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
-                                F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
-                                F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"), *self.tags)
+        return with_both.where("du > 1 and dv > 1").select(
+            *by, F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
+            F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+            F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("dst_degree"), *self.tags)
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        """The oriented edges with their tags, stored: out-lists and the triangles' sides come from them."""
+        return materialize(self.oriented())
 
     @cached_property
     def out_lists(self) -> DataFrame:
         """Every vertex's out-neighbours by rising rank, as ``src`` and ``out``; computed once and stored."""
         entry = F.struct("dst_degree", "dst", *self.tags)
-        return materialize(self.oriented().groupBy(*self.by, "src").agg(F.array_sort(F.collect_list(entry)).alias("out")))
+        edges = self.tagged if self.tags else self.oriented()
+        return materialize(edges.groupBy(*self.by, "src").agg(F.array_sort(F.collect_list(entry)).alias("out")))
 
     def _lists_to_expand(self) -> DataFrame:
         """The out-lists as ``u`` and ``out``; a list longer than ``chunk`` once from every ``chunk``-th entry on.
@@ -119,10 +128,10 @@ class TriangleJob:
         """One row per triangle ``u, v, w`` with the tags of its edges as ``uv``, ``uw`` and ``vw``."""
         by, (tag,) = self.by, self.tags
         found = self.closing().select(*by, "u", "v", F.col(tag).alias("uv"), F.explode("common").alias("w"))
+        # Third corners rank above both ends, so their edges point at them.
         for end in ("u", "v"):
-            edges = self.simple.select(*by, F.col("u").alias("lo"), F.col("v").alias("hi"), F.col(tag).alias(f"{end}w"))
-            found = (found.withColumns({"lo": F.least(end, "w"), "hi": F.greatest(end, "w")})
-                     .join(edges, [*by, "lo", "hi"]).drop("lo", "hi"))
+            edges = self.tagged.select(*by, F.col("src").alias(end), F.col("dst").alias("w"), F.col(tag).alias(f"{end}w"))
+            found = found.join(edges, [*by, end, "w"])
         return found
 
     def per_group(self) -> DataFrame:
