@@ -9,9 +9,11 @@ from itertools import combinations
 import pytest
 
 from tests.test_truss import made_up_graph
+from trisketch.operators import components
 from trisketch.operators import graph as G
 from trisketch.operators.communities import triangle_communities
 from trisketch.operators.components import connected_components
+from trisketch.storage import materialize
 
 
 def merged(groups):
@@ -53,3 +55,14 @@ def test_components_equal_merged_links(spark):
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
     assert triangle_communities(spark.createDataFrame([], "graph string, u long, v long")).collect() == []
+
+
+def test_settled_components_cost_nothing_more(spark, monkeypatch):
+    """A long path takes many steps; the small components beside it are stored in the first few only."""
+    stored = []
+    monkeypatch.setattr(components, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    links = [(k, k + 1) for k in range(300)] + [(k, k + 1) for k in range(1000, 9000, 2)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert found.where("vertex <= 300").select("component").distinct().collect() == [(0,)]
+    assert found.where("vertex >= 1000").groupBy("component").count().where("count = 2").count() == 4000
+    assert sum(t.count() for t in stored) < 8 * len(links)

@@ -23,16 +23,15 @@ def triangle_communities(simple: DataFrame, by: Sequence[str] = ("graph",), **tu
     """
     by = list(by)
     edges = materialize(simple.select(*by, "u", "v").withColumn("edge", F.monotonically_increasing_id()))
-    triangles = materialize(TriangleJob(edges, by, tag="edge", **tuning).listed().select("u", "v", "w", "uv", "uw", "vw"))
+    triangles = materialize(TriangleJob(edges, by, tag="edge", **tuning).listed().select(*by, "u", "v", "w", "uv", "uw", "vw"))
     links = F.array(F.struct(F.col("uv").alias("a"), F.col("uw").alias("b")),
                     F.struct(F.col("uv").alias("a"), F.col("vw").alias("b")))
     members = materialize(connected_components(triangles.select(F.inline(links))))
-    names = (edges.join(members, F.col("edge") == F.col("vertex")).groupBy(*by, "component")
-             .agg(F.min(F.struct("u", "v")).alias("first"))
-             .select(*by, "component", F.col("first.u").alias("community_u"), F.col("first.v").alias("community_v")))
-    # Triangles are counted per edge first, so an edge that lies in very many sends few rows.
-    corners = (triangles.select("uv", F.explode(F.array("u", "v", "w")).alias("corner"))
-               .groupBy("uv", "corner").agg(F.count("*").alias("n")))
-    return (corners.join(members, F.col("uv") == F.col("vertex"))
-            .groupBy("component", F.col("corner")).agg(F.sum("n").alias("triangles")).join(names, "component")
-            .select(*by, "community_u", "community_v", F.col("corner").alias("vertex"), "triangles"))
+    placed = materialize(triangles.select(*by, F.array_sort(F.array("u", "v", "w")).alias("corners"), F.col("uv").alias("vertex"))
+                         .join(members, "vertex").drop("vertex"))
+    # A community's first edge is the first edge of one of its triangles.
+    names = (placed.groupBy("component").agg(F.min(F.slice("corners", 1, 2)).alias("first"))
+             .select("component", F.get("first", F.lit(0)).alias("community_u"), F.get("first", F.lit(1)).alias("community_v")))
+    return (placed.select(*by, "component", F.explode("corners").alias("vertex"))
+            .groupBy(*by, "component", "vertex").agg(F.count("*").alias("triangles")).join(names, "component")
+            .select(*by, "community_u", "community_v", "vertex", "triangles"))

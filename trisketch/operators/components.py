@@ -1,8 +1,10 @@
-"""Connected components of a table of links, by alternating star contractions.
+"""Connected components of a table of links, by contracting the graph until no link is left.
 
-Each step replaces a vertex's links by links to the smallest vertex it sees, first for its larger
-neighbours, then for its smaller ones, until every vertex points at the smallest of its component.
-Only a count and a checksum per step reach Spark's driver.
+In each step every vertex gives way to one of its neighbours or stays: whichever comes first in an order that
+a hash draws anew for the step.  Links then join the vertices that remain.  A component that has shrunk to one vertex has no
+link and costs nothing more, and in expectation at least a fixed share of all other vertices goes in each step, so
+all steps together take little more work than the first.  Going back through the steps then tells where each vertex went.
+Only a test for links left reaches Spark's driver.
 """
 
 from __future__ import annotations
@@ -13,9 +15,18 @@ from pyspark.sql import functions as F
 from trisketch.storage import materialize
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Links (u, v) with ``least``, the smallest of u and its neighbours."""
-    return links.join(links.groupBy("u").agg(F.min("v").alias("least")), "u").withColumn("least", F.least("u", "least"))
+def _contracted(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """What every linked vertex gives way to, as ``vertex`` and ``next``, and the links between those."""
+    ends = F.array(F.struct(F.col("a").alias("vertex"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("vertex"), F.col("a").alias("other")))
+    place = lambda x: F.xxhash64(F.lit(step), x)
+    first = (links.select(F.inline(ends)).select("vertex", "other", place("other").alias("place"))
+             .groupBy("vertex").agg(F.min_by("other", "place").alias("other"), F.min("place").alias("place")))
+    stays = place("vertex") < F.col("place")
+    moves = materialize(first.select("vertex", F.when(stays, F.col("vertex")).otherwise(F.col("other")).alias("next")))
+    for end in ("a", "b"):
+        links = links.join(moves.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("next", end)
+    return moves, materialize(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,14 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``; direction, repeats and loops mean nothing.
     """
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before, mark = None, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-    while mark != before:
-        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
-        larger = materialize(_with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
-        ends = F.array(F.struct("v", "least"), F.struct(F.col("u").alias("v"), "least"))
-        edges = materialize(_with_least(larger).select(F.inline(ends)).where("v > least")
-                            .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
-        before, mark = mark, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-    own = edges.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(own)
+    links = materialize(links.where("a <> b").select("a", "b"))
+    steps = []
+    while not steps or not links.isEmpty():
+        moves, links = _contracted(links, len(steps))
+        steps.append(moves)
+    ends = steps.pop()
+    while steps:
+        later = ends.select(F.col("vertex").alias("next"), F.col("next").alias("end"))
+        ends = materialize(steps.pop().join(later, "next", "left").select("vertex", F.coalesce("end", "next").alias("next")))
+    least = ends.groupBy("next").agg(F.min("vertex").alias("component"))
+    return ends.join(least, "next").select("vertex", "component")
