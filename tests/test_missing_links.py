@@ -6,10 +6,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.test_truss import made_up_graph
 from trisketch.operators import graph as G
+from trisketch.operators import missing_links as M
 from trisketch.operators.missing_links import missing_links
 from trisketch.plans import graph_jobs as J
 
@@ -38,3 +40,13 @@ def test_first_pairs(spark, k, sorted_neighbours):
 def test_job_matches_sql(spark, data_root, mid_dir):
     for tables in (f"{data_root}/odd", mid_dir):
         assert_same(J.missing_link_candidates(spark, tables), tables, J.MISSING_LINK_CANDIDATES_SQL)
+
+
+def test_more_edges_mean_more_tasks_not_larger_ones(spark, small_dir, monkeypatch):
+    ranked_rows, ranked = [], M.ranked
+    monkeypatch.setattr(M, "TASK_ROWS", 300, raising=False)
+    monkeypatch.setattr(M, "ranked", lambda rows, *args: ranked_rows.append(rows) or ranked(rows, *args))
+    found = J.missing_link_candidates(spark, small_dir)
+    per_task = ranked_rows[-1].groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count"), F.sum("count")).first()
+    assert per_task[0] > 8 and per_task[1] < per_task[2] / 4
+    assert_same(found, small_dir, J.MISSING_LINK_CANDIDATES_SQL)
